@@ -1,0 +1,20 @@
+"""DuckDB statements that state what batch plans return.
+
+Each ``sql/<query>.sql`` file computes the answer of the batch plan of the
+same name over the raw tables, registered as views under their table
+names.  Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def load_all() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
