@@ -8,7 +8,7 @@ into a long.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON type names reported by schema_of_variant for integer values.
@@ -33,26 +33,26 @@ def node(v: Column, path: str) -> Column:
 
 def json_type(v: Column, path: str = "$") -> Column:
     """JSON type name of the value at ``path`` (STRING, BIGINT, OBJECT, VOID...)."""
-    return F.schema_of_variant(node(v, path))
+    return F.schema_of_variant(v if path == "$" else node(v, path))
 
 
-def present(v: Column, path: str) -> Column:
+def present(v: Column, path: str = "$") -> Column:
     """The field exists and is not JSON null."""
-    n = node(v, path)
+    n = v if path == "$" else node(v, path)
     return n.isNotNull() & ~F.is_variant_null(n)
 
 
-def text(v: Column, path: str) -> Column:
+def text(v: Column, path: str = "$") -> Column:
     """The value as text: strings as they are, other values as JSON text."""
     return F.try_variant_get(v, path, "string")
 
 
-def string_field(v: Column, path: str) -> Column:
+def string_field(v: Column, path: str = "$") -> Column:
     """The value when it is a JSON string, else null."""
     return F.when(json_type(v, path) == "STRING", text(v, path))
 
 
-def long_field(v: Column, path: str) -> Column:
+def long_field(v: Column, path: str = "$") -> Column:
     """A long from a JSON integer or a string of digits; null otherwise."""
     t = json_type(v, path)
     s = text(v, path)
@@ -61,7 +61,7 @@ def long_field(v: Column, path: str) -> Column:
                   s.try_cast("bigint")))
 
 
-def decimal_field(v: Column, path: str, precision: int = 18, scale: int = 2) -> Column:
+def decimal_field(v: Column, path: str = "$", precision: int = 18, scale: int = 2) -> Column:
     """A decimal from a JSON number or numeric text; null otherwise."""
     t = json_type(v, path)
     numeric = t.isin(INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
@@ -69,6 +69,24 @@ def decimal_field(v: Column, path: str, precision: int = 18, scale: int = 2) ->
                   F.try_variant_get(v, path, f"decimal({precision},{scale})"))
 
 
+def empty_text(v: Column) -> Column:
+    """The value is the JSON string ''."""
+    return (json_type(v) == "STRING") & (text(v) == "")
+
+
 def text_long(s: Column) -> Column:
     """A long from text holding only digits; null otherwise."""
     return F.when(F.regexp_like(s, F.lit(DIGITS)), s.try_cast("bigint"))
+
+
+def parsed_fields(df: DataFrame, text_column: str, build, keep: list[str] | None = None) -> DataFrame:
+    """Parse ``text_column`` once per row and add the columns ``build(v)`` returns.
+
+    ``build`` receives the parsed variant column and returns aliased
+    columns.  They are produced by one generator over a one-element array:
+    a filter on them can then not be pushed below the parse and inlined
+    into every branch, which would re-parse each row for every field.
+    """
+    keep = list(df.columns) if keep is None else keep
+    parsed = df.withColumn("_v", parse(F.col(text_column)))
+    return parsed.select(*keep, F.inline(F.array(F.struct(*build(F.col("_v"))))))

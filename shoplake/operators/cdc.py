@@ -47,10 +47,41 @@ def primary_key(table: Column, row: Column) -> Column:
     return expr
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    v = J.parse(F.col("value"))
-    return messages.withColumn("v", v).withColumn(
-        "is_object", F.col("v").isNotNull() & J.is_object_text(F.col("value")))
+def _row_message_nodes(v: Column) -> list[Column]:
+    return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
+            J.node(v, "$.table").alias("_table"), J.node(v, "$.type").alias("_type"),
+            J.node(v, "$.data").alias("data")]
+
+
+def _statement_message_nodes(v: Column) -> list[Column]:
+    return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
+            J.node(v, "$.table").alias("_table"), J.text(v, "$.type").alias("change_type"),
+            F.try_variant_get(v, "$.data", "array<variant>").alias("rows")]
+
+
+def classify_row_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse row-level change messages once; add table_name, change_type,
+    data, ``routed`` (the router keeps the message) and ``pk``."""
+    parsed = (J.parsed_fields(messages, "value", _row_message_nodes, keep)
+              .withColumn("table_name", J.string_field(F.col("_table")))
+              .withColumn("change_type", J.string_field(F.col("_type"))))
+    table, change, data = F.col("table_name"), F.col("change_type"), F.col("data")
+    routed = (F.col("is_object") & table.isNotNull() & change.isNotNull()
+              & ~change.isin(BOOTSTRAP_MARKERS) & (table != BOOKKEEPING_TABLE)
+              & data.isNotNull() & ~F.is_variant_null(data) & ~J.empty_text(data))
+    return (parsed.withColumn("routed", F.coalesce(routed, F.lit(False)))
+            .withColumn("pk", F.when(F.col("routed"), primary_key(table, data)))
+            .drop("_table", "_type"))
+
+
+def classify_statement_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse statement-level change messages once; add table_name,
+    change_type, rows (array of variant images) and ``no_key``."""
+    parsed = (J.parsed_fields(messages, "value", _statement_message_nodes, keep)
+              .withColumn("table_name", J.string_field(F.col("_table"))).drop("_table"))
+    table = F.col("table_name")
+    no_key = F.coalesce(F.exists("rows", lambda r: primary_key(table, r).isNull()), F.lit(False))
+    return parsed.withColumn("no_key", no_key)
 
 
 def route_row_changes(messages: DataFrame) -> DataFrame:
@@ -59,18 +90,11 @@ def route_row_changes(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, ingest_time, table_name, target, change_type,
     data (variant row image), row (row image as JSON text).
     """
-    v = F.col("v")
-    table = J.string_field(v, "$.table")
-    change = J.string_field(v, "$.type")
-    data = J.node(v, "$.data")
-    has_row = (data.isNotNull() & ~F.is_variant_null(data)
-               & ~((J.json_type(v, "$.data") == "STRING") & (J.text(v, "$.data") == "")))
-    passes = (F.col("is_object") & table.isNotNull() & change.isNotNull()
-              & ~change.isin(BOOTSTRAP_MARKERS) & (table != BOOKKEEPING_TABLE) & has_row)
-    return (_parsed(messages).filter(passes)
-            .select("partition", "offset", "ingest_time", table.alias("table_name"),
-                    target_topic(table).alias("target"), change.alias("change_type"),
-                    data.alias("data"), F.to_json(data).alias("row")))
+    return (classify_row_messages(messages, ["partition", "offset", "ingest_time", "value"])
+            .filter(F.col("routed"))
+            .select("partition", "offset", "ingest_time", "table_name",
+                    target_topic(F.col("table_name")).alias("target"), "change_type",
+                    "data", F.to_json("data").alias("row")))
 
 
 def route_statement_changes(messages: DataFrame) -> DataFrame:
@@ -79,15 +103,13 @@ def route_statement_changes(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, pos, ingest_time, table_name, target,
     change_type, data (variant row image), row (JSON text).
     """
-    v = F.col("v")
-    table = J.string_field(v, "$.table")
-    rows = F.try_variant_get(v, "$.data", "array<variant>")
-    return (_parsed(messages)
-            .filter(F.col("is_object") & table.isNotNull())
-            .select("partition", "offset", "ingest_time", table.alias("table_name"),
-                    target_topic(table).alias("target"),
-                    J.text(v, "$.type").alias("change_type"),
-                    F.posexplode(rows).alias("pos", "data"))
+    return (J.parsed_fields(messages, "value", _statement_message_nodes,
+                            ["partition", "offset", "ingest_time", "value"])
+            .withColumn("table_name", J.string_field(F.col("_table")))
+            .filter(F.col("is_object") & F.col("table_name").isNotNull())
+            .select("partition", "offset", "ingest_time", "table_name",
+                    target_topic(F.col("table_name")).alias("target"), "change_type",
+                    F.posexplode("rows").alias("pos", "data"))
             .select("partition", "offset", F.col("pos").cast("int").alias("pos"), "ingest_time",
                     "table_name", "target", "change_type", "data", F.to_json("data").alias("row")))
 
@@ -116,26 +138,15 @@ def change_rejects(trade_messages: DataFrame, catalog_messages: DataFrame) -> Da
     Columns: source, partition, offset, reason, value.  Works per message,
     with no shuffle: the key check of a statement looks inside its array.
     """
-    def judge(messages: DataFrame, source: str, routed_without_key: Column) -> DataFrame:
-        v = F.col("v")
-        table = J.string_field(v, "$.table")
+    def judge(parsed: DataFrame, source: str, no_key: Column) -> DataFrame:
         reason = (F.when(~F.col("is_object"), F.lit(REASON_BAD_JSON))
-                  .when(table.isNull(), F.lit(REASON_NO_TABLE))
-                  .when(routed_without_key, F.lit(REASON_NO_KEY)))
-        return (_parsed(messages).withColumn("reason", reason)
-                .filter(F.col("reason").isNotNull())
+                  .when(F.col("table_name").isNull(), F.lit(REASON_NO_TABLE))
+                  .when(no_key, F.lit(REASON_NO_KEY)))
+        return (parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
                 .select(F.lit(source).alias("source"), "partition", "offset", "reason", "value"))
 
-    v = F.col("v")
-    table = J.string_field(v, "$.table")
-    change = J.string_field(v, "$.type")
-    data = J.node(v, "$.data")
-    trade_routed = (change.isNotNull() & ~change.isin(BOOTSTRAP_MARKERS) & (table != BOOKKEEPING_TABLE)
-                    & data.isNotNull() & ~F.is_variant_null(data)
-                    & ~((J.json_type(v, "$.data") == "STRING") & (J.text(v, "$.data") == "")))
-    trade_no_key = trade_routed & primary_key(table, data).isNull()
-    rows = F.try_variant_get(v, "$.data", "array<variant>")
-    catalog_no_key = F.coalesce(
-        F.exists(rows, lambda r: primary_key(table, r).isNull()), F.lit(False))
-    return (judge(trade_messages, SOURCE_TRADE, trade_no_key)
-            .unionByName(judge(catalog_messages, SOURCE_CATALOG, catalog_no_key)))
+    keep = ["partition", "offset", "value"]
+    trade = classify_row_messages(trade_messages, keep)
+    catalog = classify_statement_messages(catalog_messages, keep)
+    return (judge(trade, SOURCE_TRADE, F.col("routed") & F.col("pk").isNull())
+            .unionByName(judge(catalog, SOURCE_CATALOG, F.col("no_key"))))

@@ -62,50 +62,52 @@ DIMENSIONS = {
 }
 
 
-def latest_rows(changes: DataFrame, table: str, order: list[str]) -> DataFrame:
-    """The last change per primary key of ``table``, by source position.
+TRADE_ORDER = ["partition", "offset"]
+CATALOG_ORDER = ["partition", "offset", "pos"]
 
-    ``changes`` are routed rows (table_name, data, and the ``order``
-    columns).  Rows without a readable key are skipped.  Uses a grouped
-    ``max`` over (position, image) so each key is reduced map-side.
+
+def key_versions(changes: DataFrame, order: list[str]) -> DataFrame:
+    """First and last change of every (table, primary key), by source position.
+
+    One grouped aggregation serves every entity of a source: dimensions read
+    the last image, facts the first.  ``min_by``/``max_by`` reduce each key
+    map-side, so a heavily changed key never lands whole in one task.
+    Rows without a readable key are skipped.
+
+    Columns: table_name, pk, first (struct of partition, offset,
+    ingest_time, data), last_data.
     """
-    keyed = (changes.filter(F.col("table_name") == table)
-             .withColumn("pk", primary_key(F.col("table_name"), F.col("data")))
+    keyed = (changes.withColumn("pk", primary_key(F.col("table_name"), F.col("data")))
              .filter(F.col("pk").isNotNull()))
-    last = F.max_by(F.col("data"), F.struct(*order)).alias("data")
-    return keyed.groupBy("pk").agg(last)
+    position = F.struct(*order)
+    first = F.min_by(F.struct("partition", "offset", "ingest_time", "data"), position)
+    return keyed.groupBy("table_name", "pk").agg(first.alias("first"),
+                                                 F.max_by("data", position).alias("last_data"))
 
 
-def dimension(changes: DataFrame, table: str, order: list[str] | None = None) -> DataFrame:
-    """Current decoded row per key of a dimension ``table``."""
-    order = order or ["partition", "offset", "pos"]
-    readers = DIMENSIONS[table]
-    data = F.col("data")
-    return latest_rows(changes, table, order).select(
-        *[reader(data).alias(name) for name, reader in readers.items()])
+def dimension(versions: DataFrame, table: str) -> DataFrame:
+    """Current decoded row per key of a dimension ``table`` (from key_versions)."""
+    data = F.col("last_data")
+    return versions.filter(F.col("table_name") == table).select(
+        *[reader(data).alias(name) for name, reader in DIMENSIONS[table].items()])
 
 
-def dim_user(row_changes: DataFrame, as_of: dt.date | str) -> DataFrame:
+def dim_user(trade_versions: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Current user rows with age band (as of ``as_of``) and gender label."""
-    users = dimension(row_changes, "user_info", ["partition", "offset"])
+    users = dimension(trade_versions, "user_info")
     return users.select("id", "gender", "birthday",
                         age_group(F.col("birthday"), as_of).alias("age_group"),
                         gender_name(F.col("gender")).alias("gender_name"))
 
 
-def first_versions(changes: DataFrame, table: str) -> DataFrame:
-    """The first change per primary key of ``table`` (lowest partition, offset).
+def first_versions(versions: DataFrame, table: str) -> DataFrame:
+    """The first change per key of ``table`` (lowest partition, offset).
 
     Facts keep the version they were created with; later updates and
     re-sends never replace it.  Columns: pk, partition, offset,
     ingest_time, data.
     """
-    keyed = (changes.filter(F.col("table_name") == table)
-             .withColumn("pk", primary_key(F.col("table_name"), F.col("data")))
-             .filter(F.col("pk").isNotNull()))
-    first = F.min_by(F.struct("partition", "offset", "ingest_time", "data"),
-                     F.struct("partition", "offset")).alias("first")
-    return keyed.groupBy("pk").agg(first).select("pk", "first.*")
+    return versions.filter(F.col("table_name") == table).select("pk", "first.*")
 
 
 def decode(data: Column, readers: dict) -> list[Column]:

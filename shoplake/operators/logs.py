@@ -21,32 +21,37 @@ REASON_NO_MID = "no_mid"
 REASON_BAD_TS = "bad_ts"
 
 
-def _start_is_launch(v: Column) -> Column:
-    start = J.node(v, "$.start")
-    empty_text = (J.json_type(v, "$.start") == "STRING") & (J.text(v, "$.start") == "")
-    return start.isNotNull() & ~F.is_variant_null(start) & ~empty_text
+def _is_launch(start: Column) -> Column:
+    return start.isNotNull() & ~F.is_variant_null(start) & ~J.empty_text(start)
+
+
+def _log_nodes(v: Column) -> list[Column]:
+    others = [J.text(v, f"$.common.{name}").alias(name) for name in DEVICE_FIELDS if name != "mid"]
+    return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
+            J.node(v, "$.common.mid").alias("_mid"), J.node(v, "$.ts").alias("_ts"),
+            J.node(v, "$.start").alias("_start"), *others]
 
 
 def classify_logs(messages: DataFrame) -> DataFrame:
-    """Parse each message and decide whether it is a log, with the reject reason.
+    """Parse each message once and decide whether it is a log.
 
-    Keeps the broker columns and adds: ``is_object``, ``is_launch``, ``mid``,
-    ``ts``, ``reason`` (null for logs) and the parsed body ``v``.
+    Keeps the broker columns and adds ``is_object``, the device fields,
+    ``ts``, ``is_launch``, ``start_json`` and ``reason`` (null for logs).
+    The parse yields the needed JSON nodes; typed reads run on the nodes.
     """
-    v = F.col("v")
-    mid = J.string_field(v, "$.common.mid")
-    ts = J.long_field(v, "$.ts")
-    parsed = messages.withColumn("v", J.parse(F.col("value")))
-    is_object = v.isNotNull() & J.is_object_text(F.col("value"))
-    return (parsed
-            .withColumn("is_object", is_object)
-            .withColumn("mid", F.when(F.col("is_object"), mid))
-            .withColumn("ts", F.when(F.col("is_object"), ts))
-            .withColumn("is_launch", F.col("is_object") & _start_is_launch(v))
-            .withColumn("reason",
-                        F.when(~F.col("is_object"), F.lit(REASON_BAD_JSON))
-                        .when(F.col("mid").isNull() | (F.col("mid") == ""), F.lit(REASON_NO_MID))
-                        .when(F.col("ts").isNull(), F.lit(REASON_BAD_TS))))
+    obj = F.col("is_object")
+    nodes = J.parsed_fields(messages, "value", _log_nodes)
+    typed = (nodes
+             .withColumn("mid", F.when(obj, J.string_field(F.col("_mid"))))
+             .withColumn("ts", F.when(obj, J.long_field(F.col("_ts"))))
+             .withColumn("is_launch", obj & _is_launch(F.col("_start"))))
+    reason = (F.when(~obj, F.lit(REASON_BAD_JSON))
+              .when(F.col("mid").isNull() | (F.col("mid") == ""), F.lit(REASON_NO_MID))
+              .when(F.col("ts").isNull(), F.lit(REASON_BAD_TS)))
+    return (typed
+            .withColumn("start_json", F.when(F.col("is_launch"), F.to_json(F.col("_start"))))
+            .withColumn("reason", reason)
+            .drop("_mid", "_ts", "_start"))
 
 
 def decode_logs(messages: DataFrame) -> DataFrame:
@@ -55,12 +60,10 @@ def decode_logs(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, ingest_time, mid, uid, ar, ba, ch, md, os,
     vc, ts, is_launch, start_json.  Re-sent messages stay separate rows.
     """
-    v = F.col("v")
-    fields = [J.text(v, f"$.common.{name}").alias(name) for name in DEVICE_FIELDS if name != "mid"]
     return (classify_logs(messages)
             .filter(F.col("reason").isNull())
-            .select("partition", "offset", "ingest_time", "mid", *fields, "ts", "is_launch",
-                    F.when(F.col("is_launch"), F.to_json(J.node(v, "$.start"))).alias("start_json")))
+            .select("partition", "offset", "ingest_time", *DEVICE_FIELDS, "ts", "is_launch",
+                    "start_json"))
 
 
 def log_rejects(messages: DataFrame) -> DataFrame:
@@ -76,13 +79,15 @@ def split_logs(messages: DataFrame) -> DataFrame:
 
     Columns: partition, offset, route, archive_day (UTC date received), value.
     """
-    v = J.parse(F.col("value"))
-    is_object = v.isNotNull() & J.is_object_text(F.col("value"))
-    route = (F.when(~is_object, F.lit("reject"))
-             .when(_start_is_launch(v), F.lit("start"))
+    def nodes(v: Column) -> list[Column]:
+        return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("_object"),
+                J.node(v, "$.start").alias("_start")]
+    route = (F.when(~F.col("_object"), F.lit("reject"))
+             .when(_is_launch(F.col("_start")), F.lit("start"))
              .otherwise(F.lit("common")))
-    return messages.select("partition", "offset", route.alias("route"),
-                           utc_date(F.col("ingest_time")).alias("archive_day"), "value")
+    return (J.parsed_fields(messages, "value", nodes)
+            .select("partition", "offset", route.alias("route"),
+                    utc_date(F.col("ingest_time")).alias("archive_day"), "value"))
 
 
 def flatten_launches(logs: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ ENRICHED_LINE_COLUMNS = LINE_COLUMNS + ["spu_id", "tm_id", "category3_id", "spu_
                                         "tm_name", "category3_name"]
 
 
-def decode_orders(row_changes: DataFrame) -> DataFrame:
-    """First version of each order, decoded.  Keeps partition, offset, ingest_time."""
+def decode_orders(trade_versions: DataFrame) -> DataFrame:
+    """First version of each order, decoded (from key_versions of trade
+    changes).  Keeps partition, offset, ingest_time."""
     d = F.col("data")
     readers = {
         "id": F.col("pk"),
@@ -43,12 +44,13 @@ def decode_orders(row_changes: DataFrame) -> DataFrame:
         "expire_time": parse_utc_datetime(J.text(d, "$.expire_time")),
         "create_time": parse_utc_datetime(J.text(d, "$.create_time")),
     }
-    return (first_versions(row_changes, "order_info")
+    return (first_versions(trade_versions, "order_info")
             .select(*[c.alias(n) for n, c in readers.items()], "partition", "offset", "ingest_time"))
 
 
-def decode_lines(row_changes: DataFrame) -> DataFrame:
-    """First version of each order line, decoded.  Keeps partition, offset, ingest_time."""
+def decode_lines(trade_versions: DataFrame) -> DataFrame:
+    """First version of each order line, decoded (from key_versions of
+    trade changes).  Keeps partition, offset, ingest_time."""
     d = F.col("data")
     readers = {
         "id": F.col("pk"),
@@ -59,7 +61,7 @@ def decode_lines(row_changes: DataFrame) -> DataFrame:
         "sku_name": J.text(d, "$.sku_name"),
         "create_time": parse_utc_datetime(J.text(d, "$.create_time")),
     }
-    return (first_versions(row_changes, "order_detail")
+    return (first_versions(trade_versions, "order_detail")
             .select(*[c.alias(n) for n, c in readers.items()], "partition", "offset", "ingest_time"))
 
 
@@ -182,16 +184,16 @@ def wide_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("l_tm_name").alias("tm_name"), F.col("l_category3_name").alias("category3_name"))
 
 
-def orders_enriched(row_changes: DataFrame, provinces: DataFrame, users: DataFrame) -> DataFrame:
+def orders_enriched(trade_versions: DataFrame, provinces: DataFrame, users: DataFrame) -> DataFrame:
     """Decoded, first-version, flagged and enriched orders."""
-    orders = decode_orders(row_changes)
+    orders = decode_orders(trade_versions)
     return enrich_orders(flag_first_orders(orders), provinces, users)
 
 
-def lines_enriched(row_changes: DataFrame, skus: DataFrame, spus: DataFrame,
+def lines_enriched(trade_versions: DataFrame, skus: DataFrame, spus: DataFrame,
                    trademarks: DataFrame, categories: DataFrame) -> DataFrame:
     """Decoded, first-version, enriched order lines."""
-    return enrich_lines(decode_lines(row_changes), skus, spus, trademarks, categories)
+    return enrich_lines(decode_lines(trade_versions), skus, spus, trademarks, categories)
 
 
 def as_of_date(value: dt.date | str) -> str:

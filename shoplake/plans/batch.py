@@ -19,6 +19,7 @@ from shoplake.sources.tables import (
     APP_LOGS, CATALOG_CHANGES, TOPIC_TABLES, TRADE_CHANGES, read_messages, read_offsets)
 from shoplake.functions.timefmt import format_utc_datetime
 from shoplake.schemas import ORDER_WIDE
+from shoplake.session import stage
 
 # Dashboard defaults: the day shown, the customer age reference day, the
 # top-n period and size, the streaming join bound and the watermark delay
@@ -168,8 +169,41 @@ def cdc_rejects(spark: SparkSession, root: str) -> DataFrame:
                               read_messages(spark, root, CATALOG_CHANGES))
 
 
+def _trade_versions(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.key_versions(_row_changes(spark, root), dimensions.TRADE_ORDER)
+
+
+def _catalog_versions(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.key_versions(_statement_changes(spark, root), dimensions.CATALOG_ORDER)
+
+
+class _Versions:
+    """Key versions of both change sources, staged once per plan.
+
+    Orders, lines, users and the catalog dimensions all read the same
+    parsed and reduced change capture; staging it means each raw message
+    is parsed once however many entities the plan needs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._trade = self._catalog = None
+
+    @property
+    def trade(self) -> DataFrame:
+        if self._trade is None:
+            self._trade = stage(_trade_versions(self.spark, self.root), "trade_versions")
+        return self._trade
+
+    @property
+    def catalog(self) -> DataFrame:
+        if self._catalog is None:
+            self._catalog = stage(_catalog_versions(self.spark, self.root), "catalog_versions")
+        return self._catalog
+
+
 def _dim(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return dimensions.dimension(_statement_changes(spark, root), table)
+    return dimensions.dimension(_catalog_versions(spark, root), table)
 
 
 def dim_province(spark: SparkSession, root: str) -> DataFrame:
@@ -193,60 +227,58 @@ def dim_category3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_user(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return dimensions.dim_user(_row_changes(spark, root), as_of)
+    return dimensions.dim_user(_trade_versions(spark, root), as_of)
 
 
 # ---------------------------------------------------------------- orders
 
-def _orders(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    row_changes = _row_changes(spark, root)
-    statements = _statement_changes(spark, root)
-    return orders.orders_enriched(row_changes, dimensions.dimension(statements, "base_province"),
-                                  dimensions.dim_user(row_changes, as_of))
+def _orders(versions: _Versions, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return orders.orders_enriched(versions.trade, dimensions.dimension(versions.catalog, "base_province"),
+                                  dimensions.dim_user(versions.trade, as_of))
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    statements = _statement_changes(spark, root)
+def _lines(versions: _Versions) -> DataFrame:
+    catalog = versions.catalog
     return orders.lines_enriched(
-        _row_changes(spark, root), dimensions.dimension(statements, "sku_info"),
-        dimensions.dimension(statements, "spu_info"), dimensions.dimension(statements, "base_trademark"),
-        dimensions.dimension(statements, "base_category3"))
+        versions.trade, dimensions.dimension(catalog, "sku_info"),
+        dimensions.dimension(catalog, "spu_info"), dimensions.dimension(catalog, "base_trademark"),
+        dimensions.dimension(catalog, "base_category3"))
 
 
 def order_info_enrich(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _orders(spark, root, as_of).select(*orders.ENRICHED_ORDER_COLUMNS)
+    return _orders(_Versions(spark, root), as_of).select(*orders.ENRICHED_ORDER_COLUMNS)
 
 
 def order_detail_enrich(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(spark, root).select(*orders.ENRICHED_LINE_COLUMNS)
+    return _lines(_Versions(spark, root)).select(*orders.ENRICHED_LINE_COLUMNS)
 
 
 def consumed_users(spark: SparkSession, root: str) -> DataFrame:
-    return orders.consumed_users(orders.decode_orders(_row_changes(spark, root)))
+    return orders.consumed_users(orders.decode_orders(_trade_versions(spark, root)))
 
 
 def join_order_lines_within(spark: SparkSession, root: str,
                             within_seconds: int = JOIN_WITHIN_SECONDS) -> DataFrame:
-    row_changes = _row_changes(spark, root)
-    return orders.lines_within(orders.decode_orders(row_changes), orders.decode_lines(row_changes),
-                               within_seconds)
+    trade = _Versions(spark, root).trade
+    return orders.lines_within(orders.decode_orders(trade), orders.decode_lines(trade), within_seconds)
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    row_changes = _row_changes(spark, root)
-    return orders.orphan_lines(orders.decode_orders(row_changes), orders.decode_lines(row_changes))
+    trade = _Versions(spark, root).trade
+    return orders.orphan_lines(orders.decode_orders(trade), orders.decode_lines(trade))
 
 
 def _allocated(spark: SparkSession, root: str, whole_units: bool = False) -> DataFrame:
-    return allocation.allocate(orders.wide_lines(_orders(spark, root), _lines(spark, root)),
+    versions = _Versions(spark, root)
+    return allocation.allocate(orders.wide_lines(_orders(versions), _lines(versions)),
                                whole_units=whole_units)
 
 
 def _allocated_basic(spark: SparkSession, root: str, whole_units: bool = False) -> DataFrame:
     """Allocation over lines joined to orders, without dimension lookups."""
-    row_changes = _row_changes(spark, root)
-    o = orders.decode_orders(row_changes).select("id", "original_total_amount", "final_total_amount")
-    line = orders.decode_lines(row_changes).select("id", "order_id", "order_price", "sku_num")
+    trade = _Versions(spark, root).trade
+    o = orders.decode_orders(trade).select("id", "original_total_amount", "final_total_amount")
+    line = orders.decode_lines(trade).select("id", "order_id", "order_price", "sku_num")
     joined = line.join(o.withColumnRenamed("id", "_oid"), F.col("order_id") == F.col("_oid"))
     return allocation.allocate(joined.drop("_oid").withColumnRenamed("id", "order_detail_id"),
                                whole_units=whole_units, price="order_price")

@@ -66,3 +66,31 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The configured shared checkpoint folder, or None."""
+    try:
+        return shared_dir(spark)
+    except RuntimeError:
+        return None
+
+
+def stage(df, name: str, spark: SparkSession | None = None):
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    Used where several branches of one plan read the same expensive
+    intermediate (for example parsed change capture), so the raw JSON is
+    parsed once.  The table lives in a fresh per-run folder under
+    ``spark.checkpoint.dir``; reading it back cuts the lineage, so a lost
+    executor re-reads files instead of re-parsing raw input, and gives the
+    planner file statistics and column pruning.  Without a configured
+    shared folder the plan is returned unchanged and each branch
+    recomputes it.
+    """
+    spark = spark or df.sparkSession
+    if checkpoint_dir(spark) is None:
+        return df
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
