@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import jsonpath as J
 from shoplake.functions.timefmt import millis, parse_utc_datetime, utc_date, utc_hour2
+from shoplake.operators.cdc import primary_key
 from shoplake.operators.dimensions import first_versions
 
 ORDER_COLUMNS = ["id", "province_id", "order_status", "user_id", "final_total_amount",
@@ -28,41 +29,63 @@ ENRICHED_LINE_COLUMNS = LINE_COLUMNS + ["spu_id", "tm_id", "category3_id", "spu_
                                         "tm_name", "category3_name"]
 
 
+def order_fields(d: Column) -> list[Column]:
+    """Typed order columns read from a row image (variant)."""
+    return [
+        J.long_field(d, "$.province_id").alias("province_id"),
+        J.text(d, "$.order_status").alias("order_status"),
+        J.long_field(d, "$.user_id").alias("user_id"),
+        J.decimal_field(d, "$.final_total_amount").alias("final_total_amount"),
+        J.decimal_field(d, "$.benefit_reduce_amount").alias("benefit_reduce_amount"),
+        J.decimal_field(d, "$.original_total_amount").alias("original_total_amount"),
+        J.decimal_field(d, "$.feight_fee").alias("feight_fee"),
+        parse_utc_datetime(J.text(d, "$.expire_time")).alias("expire_time"),
+        parse_utc_datetime(J.text(d, "$.create_time")).alias("create_time"),
+    ]
+
+
+def line_fields(d: Column) -> list[Column]:
+    """Typed order-line columns read from a row image (variant)."""
+    return [
+        J.long_field(d, "$.order_id").alias("order_id"),
+        J.long_field(d, "$.sku_id").alias("sku_id"),
+        J.decimal_field(d, "$.order_price").alias("order_price"),
+        J.long_field(d, "$.sku_num").alias("sku_num"),
+        J.text(d, "$.sku_name").alias("sku_name"),
+        parse_utc_datetime(J.text(d, "$.create_time")).alias("create_time"),
+    ]
+
+
 def decode_orders(trade_versions: DataFrame) -> DataFrame:
     """First version of each order, decoded (from key_versions of trade
     changes).  Keeps partition, offset, ingest_time."""
-    d = F.col("data")
-    readers = {
-        "id": F.col("pk"),
-        "province_id": J.long_field(d, "$.province_id"),
-        "order_status": J.text(d, "$.order_status"),
-        "user_id": J.long_field(d, "$.user_id"),
-        "final_total_amount": J.decimal_field(d, "$.final_total_amount"),
-        "benefit_reduce_amount": J.decimal_field(d, "$.benefit_reduce_amount"),
-        "original_total_amount": J.decimal_field(d, "$.original_total_amount"),
-        "feight_fee": J.decimal_field(d, "$.feight_fee"),
-        "expire_time": parse_utc_datetime(J.text(d, "$.expire_time")),
-        "create_time": parse_utc_datetime(J.text(d, "$.create_time")),
-    }
     return (first_versions(trade_versions, "order_info")
-            .select(*[c.alias(n) for n, c in readers.items()], "partition", "offset", "ingest_time"))
+            .select(F.col("pk").alias("id"), *order_fields(F.col("data")),
+                    "partition", "offset", "ingest_time"))
 
 
 def decode_lines(trade_versions: DataFrame) -> DataFrame:
     """First version of each order line, decoded (from key_versions of
     trade changes).  Keeps partition, offset, ingest_time."""
-    d = F.col("data")
-    readers = {
-        "id": F.col("pk"),
-        "order_id": J.long_field(d, "$.order_id"),
-        "sku_id": J.long_field(d, "$.sku_id"),
-        "order_price": J.decimal_field(d, "$.order_price"),
-        "sku_num": J.long_field(d, "$.sku_num"),
-        "sku_name": J.text(d, "$.sku_name"),
-        "create_time": parse_utc_datetime(J.text(d, "$.create_time")),
-    }
     return (first_versions(trade_versions, "order_detail")
-            .select(*[c.alias(n) for n, c in readers.items()], "partition", "offset", "ingest_time"))
+            .select(F.col("pk").alias("id"), *line_fields(F.col("data")),
+                    "partition", "offset", "ingest_time"))
+
+
+def order_rows(row_changes: DataFrame) -> DataFrame:
+    """Every captured order version, decoded (no deduplication; works on streams)."""
+    keyed = row_changes.filter(F.col("table_name") == "order_info").withColumn(
+        "id", primary_key(F.col("table_name"), F.col("data")))
+    return keyed.filter(F.col("id").isNotNull()).select(
+        "id", *order_fields(F.col("data")), "partition", "offset", "ingest_time")
+
+
+def line_rows(row_changes: DataFrame) -> DataFrame:
+    """Every captured order-line version, decoded (no deduplication; works on streams)."""
+    keyed = row_changes.filter(F.col("table_name") == "order_detail").withColumn(
+        "id", primary_key(F.col("table_name"), F.col("data")))
+    return keyed.filter(F.col("id").isNotNull()).select(
+        "id", *line_fields(F.col("data")), "partition", "offset", "ingest_time")
 
 
 def first_order_ids(orders: DataFrame) -> DataFrame:

@@ -376,3 +376,22 @@ def spu_top_n(spark: SparkSession, root: str, start=DEFAULT_PERIOD[0], end=DEFAU
 def trademark_top_n(spark: SparkSession, root: str, start=DEFAULT_PERIOD[0], end=DEFAULT_PERIOD[1],
                     n: int = DEFAULT_TOP_N) -> DataFrame:
     return products.trademark_top_n(order_wide(spark, root), start, end, n)
+
+
+# ---------------------------------------------------------------- snapshots for streams
+
+def catalog_dimensions_as_of(spark: SparkSession, root: str, end) -> tuple[DataFrame, ...]:
+    """(sku, spu, trademark, category) snapshots from catalog changes
+    received no later than ``end``: the dimension rows a micro-batch that
+    ended at ``end`` could see."""
+    messages = read_messages(spark, root, CATALOG_CHANGES).filter(F.col("ingest_time") <= F.lit(end))
+    versions = dimensions.key_versions(cdc.route_statement_changes(messages), dimensions.CATALOG_ORDER)
+    return tuple(dimensions.dimension(versions, t)
+                 for t in ("sku_info", "spu_info", "base_trademark", "base_category3"))
+
+
+def products_as_of(spark: SparkSession, root: str, end) -> DataFrame:
+    """sku_id -> (spu_id, spu_name) as known at ``end``."""
+    sku, spu, _, _ = catalog_dimensions_as_of(spark, root, end)
+    return (sku.select(F.col("id").alias("sku_id"), "spu_id")
+            .join(spu.select(F.col("id").alias("spu_id"), "spu_name"), "spu_id", "left"))
