@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import jsonpath as J
@@ -221,3 +221,57 @@ def lines_enriched(trade_versions: DataFrame, skus: DataFrame, spus: DataFrame,
 
 def as_of_date(value: dt.date | str) -> str:
     return str(value)
+
+
+def decode_payments(trade_versions: DataFrame) -> DataFrame:
+    """First version of each payment: id, order_id, user_id, payment_type,
+    total_amount, payment_time."""
+    d = F.col("data")
+    return (first_versions(trade_versions, "payment_info")
+            .select(F.col("pk").alias("id"), J.long_field(d, "$.order_id").alias("order_id"),
+                    J.long_field(d, "$.user_id").alias("user_id"),
+                    J.text(d, "$.payment_type").alias("payment_type"),
+                    J.decimal_field(d, "$.total_amount").alias("total_amount"),
+                    parse_utc_datetime(J.text(d, "$.payment_time")).alias("payment_time")))
+
+
+def payment_reconcile(payments: DataFrame, orders_df: DataFrame) -> DataFrame:
+    """Per order with payments: number of payments, paid sum, the order's
+    final total (null for an unknown order), difference and whether they match.
+
+    Payments are reduced per order first (map-side), then joined to orders
+    on the order id.
+    """
+    paid = payments.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("total_amount").cast("decimal(18,2)").alias("paid_amount"))
+    o = orders_df.select(F.col("id").alias("_oid"), F.col("final_total_amount").alias("order_amount"))
+    return (paid.join(o, paid["order_id"] == o["_oid"], "left")
+            .select("order_id", "payments", "paid_amount", "order_amount",
+                    (F.col("paid_amount") - F.col("order_amount")).cast("decimal(18,2)").alias("difference"),
+                    F.coalesce(F.col("paid_amount") == F.col("order_amount"), F.lit(False)).alias("matches")))
+
+
+def decode_status_log(trade_versions: DataFrame) -> DataFrame:
+    """First version of each order status change: id, order_id, order_status, operate_time."""
+    d = F.col("data")
+    return (first_versions(trade_versions, "order_status_log")
+            .select(F.col("pk").alias("id"), J.long_field(d, "$.order_id").alias("order_id"),
+                    J.text(d, "$.order_status").alias("order_status"),
+                    parse_utc_datetime(J.text(d, "$.operate_time")).alias("operate_time")))
+
+
+def status_timeline(status_log: DataFrame) -> DataFrame:
+    """Each order's statuses in time order, with when each was left and how
+    many seconds the order spent in it (null for the current status).
+
+    A window per order: an order has a handful of status changes.
+    """
+    w = Window.partitionBy("order_id").orderBy(F.col("operate_time").asc_nulls_last(), "id")
+    nxt = F.lead("operate_time").over(w)
+    return (status_log.filter(F.col("order_id").isNotNull())
+            .select("order_id", "order_status", F.col("operate_time").alias("entered_at"),
+                    nxt.alias("left_at"), F.row_number().over(w).alias("step"))
+            .withColumn("seconds_in_status",
+                        (F.unix_seconds("left_at") - F.unix_seconds("entered_at")).cast("bigint"))
+            .select("order_id", "step", "order_status", "entered_at", "left_at", "seconds_in_status"))

@@ -395,3 +395,16 @@ def products_as_of(spark: SparkSession, root: str, end) -> DataFrame:
     sku, spu, _, _ = catalog_dimensions_as_of(spark, root, end)
     return (sku.select(F.col("id").alias("sku_id"), "spu_id")
             .join(spu.select(F.col("id").alias("spu_id"), "spu_name"), "spu_id", "left"))
+
+
+# ---------------------------------------------------------------- payments and statuses
+
+def payment_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per order with captured payments: paid sum against the order's final total."""
+    trade = _Versions(spark, root).trade
+    return orders.payment_reconcile(orders.decode_payments(trade), orders.decode_orders(trade))
+
+
+def order_status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, its status changes in time order with the time spent in each."""
+    return orders.status_timeline(orders.decode_status_log(_Versions(spark, root).trade))

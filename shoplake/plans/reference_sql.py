@@ -390,6 +390,30 @@ TRADEMARK_TOP_N = _with(ORDER_CTES, """SELECT CAST(row_number() OVER (ORDER BY a
   WHERE create_time >= TIMESTAMP '2026-11-08 00:00:00' AND create_time < TIMESTAMP '2026-11-14 23:59:55'
   GROUP BY ALL) QUALIFY rank <= 10""")
 
+PAYMENT_RECONCILE = _with(ORDER_CTES + f""",
+payments AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pk ORDER BY "partition", "offset") AS rn
+                 FROM trade_keyed WHERE table_name = 'payment_info' AND pk IS NOT NULL) WHERE rn = 1),
+paid AS (
+  SELECT {_jlong('data', '$.order_id')} AS order_id, count(*) AS payments,
+         CAST(sum({_jmoney('data', '$.total_amount')}) AS DECIMAL(18,2)) AS paid_amount
+  FROM payments WHERE {_jlong('data', '$.order_id')} IS NOT NULL GROUP BY 1)""",
+    """SELECT p.order_id, p.payments, p.paid_amount, o.final_total_amount AS order_amount,
+  CAST(p.paid_amount - o.final_total_amount AS DECIMAL(18,2)) AS difference,
+  coalesce(p.paid_amount = o.final_total_amount, false) AS matches
+FROM paid p LEFT JOIN orders_raw o ON p.order_id = o.id""")
+ORDER_STATUS_TIMELINE = _with(CDC_CTES.strip().rstrip(",") + f""",
+status_log AS (
+  SELECT pk AS id, {_jlong('data', '$.order_id')} AS order_id, {_jtext('data', '$.order_status')} AS order_status,
+         {_jtime('data', '$.operate_time')} AS operate_time
+  FROM (SELECT *, row_number() OVER (PARTITION BY pk ORDER BY "partition", "offset") AS rn
+        FROM trade_keyed WHERE table_name = 'order_status_log' AND pk IS NOT NULL) WHERE rn = 1)""",
+    """SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS step, order_status, operate_time AS entered_at,
+  lead(operate_time) OVER w AS left_at,
+  CAST(epoch(lead(operate_time) OVER w) - epoch(operate_time) AS BIGINT) AS seconds_in_status
+FROM status_log WHERE order_id IS NOT NULL
+WINDOW w AS (PARTITION BY order_id ORDER BY operate_time NULLS LAST, id)""")
+
 # Statement per query name.  The exact per-day count is a yardstick for the
 # approximate query, not its answer, so it is kept out.
 CHECK_SQL: dict[str, str] = {
