@@ -93,3 +93,20 @@ def write_text_by_day(df: DataFrame, path: str, day: str, text: str = "value",
          .partitionBy(BATCH, day).text(path))
     else:
         out.write.mode("append").partitionBy(day).text(path)
+
+
+def merge_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: list[str],
+                keep: str = "last") -> None:
+    """Upsert rows into a keyed snapshot table: per key the row with the
+    highest (``keep='last'``) or lowest (``'first'``) ``order`` wins.
+
+    The merged snapshot is staged in a fresh folder and then replaces the
+    table.  Replaying updates already applied leaves the table unchanged.
+    For very large snapshots use ``MERGE INTO`` on a table format instead.
+    """
+    merged = updates
+    if path_exists(spark, path):
+        merged = spark.read.parquet(path).select(*updates.columns).unionByName(updates)
+    staged = run_dir(spark, "merge-keyed")
+    resolve(merged, keys, order, keep).write.parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
