@@ -138,7 +138,7 @@ def change_rejects(trade_messages: DataFrame, catalog_messages: DataFrame) -> Da
     Columns: source, partition, offset, reason, value.  Works per message,
     with no shuffle: the key check of a statement looks inside its array.
     """
-    def judge(parsed: DataFrame, source: str, no_key: Column) -> DataFrame:
+    def classify(parsed: DataFrame, source: str, no_key: Column) -> DataFrame:
         reason = (F.when(~F.col("is_object"), F.lit(REASON_BAD_JSON))
                   .when(F.col("table_name").isNull(), F.lit(REASON_NO_TABLE))
                   .when(no_key, F.lit(REASON_NO_KEY)))
@@ -148,5 +148,5 @@ def change_rejects(trade_messages: DataFrame, catalog_messages: DataFrame) -> Da
     keep = ["partition", "offset", "value"]
     trade = classify_row_messages(trade_messages, keep)
     catalog = classify_statement_messages(catalog_messages, keep)
-    return (judge(trade, SOURCE_TRADE, F.col("routed") & F.col("pk").isNull())
-            .unionByName(judge(catalog, SOURCE_CATALOG, F.col("no_key"))))
+    return (classify(trade, SOURCE_TRADE, F.col("routed") & F.col("pk").isNull())
+            .unionByName(classify(catalog, SOURCE_CATALOG, F.col("no_key"))))

@@ -21,7 +21,7 @@ from shoplake.functions.timefmt import format_utc_datetime
 from shoplake.schemas import ORDER_WIDE
 from shoplake.session import stage
 
-# Dashboard defaults: the day shown, the customer age reference day, the
+# Dashboard defaults: the day shown, the day customer ages are taken at, the
 # top-n period and size, the streaming join bound and the watermark delay
 # used for launch logs.
 DEFAULT_DATE = dt.date(2026, 11, 15)
@@ -192,13 +192,15 @@ class _Versions:
     @property
     def trade(self) -> DataFrame:
         if self._trade is None:
-            self._trade = stage(_trade_versions(self.spark, self.root), "trade_versions")
+            self._trade = stage(_trade_versions(self.spark, self.root), "trade_versions",
+                                partition_by=("table_name",))
         return self._trade
 
     @property
     def catalog(self) -> DataFrame:
         if self._catalog is None:
-            self._catalog = stage(_catalog_versions(self.spark, self.root), "catalog_versions")
+            self._catalog = stage(_catalog_versions(self.spark, self.root), "catalog_versions",
+                                  partition_by=("table_name",))
         return self._catalog
 
 

@@ -76,7 +76,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def stage(df, name: str, spark: SparkSession | None = None):
+def stage(df, name: str, spark: SparkSession | None = None, partition_by: tuple[str, ...] = ()):
     """Write ``df`` once as a table in the shared folder and read it back.
 
     Used where several branches of one plan read the same expensive
@@ -86,11 +86,12 @@ def stage(df, name: str, spark: SparkSession | None = None):
     executor re-reads files instead of re-parsing raw input, and gives the
     planner file statistics and column pruning.  Without a configured
     shared folder the plan is returned unchanged and each branch
-    recomputes it.
+    recomputes it.  ``partition_by`` lets readers of one slice (one source
+    table, say) prune the others' files.
     """
     spark = spark or df.sparkSession
     if checkpoint_dir(spark) is None:
         return df
     path = run_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return spark.read.parquet(path).select(*df.columns)

@@ -39,14 +39,15 @@ def start_dau_dedup(messages: DataFrame, sink: str, checkpoint: str, available_n
 
 
 def start_dau_table(messages: DataFrame, table: str, checkpoint: str, rejects: str | None = None,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, on_batch=None) -> StreamingQuery:
     """Maintain the exact DAU table from a log stream.
 
     Each micro-batch is decoded (rejects go to the quarantine folder,
     replaced per batch), reduced to each device's earliest launch per day
     and merged into the day partitions.  Progress lives in the checkpoint,
     so a restart resumes after the last committed batch, and a batch
-    replayed after a crash merges to the same table.
+    replayed after a crash merges to the same table.  ``on_batch(batch_id)``,
+    if given, is called after each batch's table write (for monitoring).
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -57,6 +58,8 @@ def start_dau_table(messages: DataFrame, table: str, checkpoint: str, rejects: s
         merge_days(spark, first.select(*activity.DAU_COLUMNS), table, "td", ["mid"],
                    ["ts", "th", "uid", "ar", "ba", "ch", "md", "os", "vc"])
         batch.unpersist()
+        if on_batch is not None:
+            on_batch(batch_id)
 
     writer = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="4 seconds")

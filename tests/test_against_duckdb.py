@@ -3,7 +3,7 @@
 import pytest
 
 from shoplake.plans import batch
-from shoplake.plans.reference_sql import CHECK_SQL
+from shoplake.plans.duckdb_checks import CHECK_SQL
 from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_dir
 

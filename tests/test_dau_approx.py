@@ -3,7 +3,7 @@
 import pytest
 
 from shoplake.plans import batch
-from shoplake.plans.reference_sql import EXACT_DAU_PER_DAY
+from shoplake.plans.duckdb_checks import EXACT_DAU_PER_DAY
 from tests.compare import duck
 from tests.conftest import data_dir
 
