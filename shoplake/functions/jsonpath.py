@@ -79,6 +79,20 @@ def text_long(s: Column) -> Column:
     return F.when(F.regexp_like(s, F.lit(DIGITS)), s.try_cast("bigint"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy parsing.
+
+    A raw table stored in few row groups scans as few tasks; it is then
+    redistributed round-robin.  Streams, and scans that already have a task
+    per core, are left alone, so no shuffle is added where the scan is
+    already parallel.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parsed_fields(df: DataFrame, text_column: str, build, keep: list[str] | None = None) -> DataFrame:
     """Parse ``text_column`` once per row and add the columns ``build(v)`` returns.
 
@@ -88,5 +102,6 @@ def parsed_fields(df: DataFrame, text_column: str, build, keep: list[str] | None
     into every branch, which would re-parse each row for every field.
     """
     keep = list(df.columns) if keep is None else keep
-    parsed = df.withColumn("_v", parse(F.col(text_column)))
+    needed = list(dict.fromkeys([*keep, text_column]))
+    parsed = spread(df.select(*needed)).withColumn("_v", parse(F.col(text_column)))
     return parsed.select(*keep, F.inline(F.array(F.struct(*build(F.col("_v"))))))

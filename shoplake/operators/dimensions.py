@@ -64,15 +64,20 @@ DIMENSIONS = {
 
 TRADE_ORDER = ["partition", "offset"]
 CATALOG_ORDER = ["partition", "offset", "pos"]
+# Tables read as facts (first version) and as dimensions (last version).
+FACT_TABLES = ["order_info", "order_detail", "payment_info", "order_status_log"]
 
 
-def key_versions(changes: DataFrame, order: list[str]) -> DataFrame:
+def key_versions(changes: DataFrame, order: list[str], first_for: list[str] | None = None,
+                 last_for: list[str] | None = None) -> DataFrame:
     """First and last change of every (table, primary key), by source position.
 
     One grouped aggregation serves every entity of a source: dimensions read
     the last image, facts the first.  ``min_by``/``max_by`` reduce each key
     map-side, so a heavily changed key never lands whole in one task.
-    Rows without a readable key are skipped.
+    Rows without a readable key are skipped.  ``first_for`` and
+    ``last_for`` restrict which tables keep which image (None keeps both
+    for every table), so a staged copy holds only what readers need.
 
     Columns: table_name, pk, first (struct of partition, offset,
     ingest_time, data), last_data.
@@ -81,8 +86,14 @@ def key_versions(changes: DataFrame, order: list[str]) -> DataFrame:
              .filter(F.col("pk").isNotNull()))
     position = F.struct(*order)
     first = F.min_by(F.struct("partition", "offset", "ingest_time", "data"), position)
-    return keyed.groupBy("table_name", "pk").agg(first.alias("first"),
-                                                 F.max_by("data", position).alias("last_data"))
+    out = keyed.groupBy("table_name", "pk").agg(first.alias("first"),
+                                                F.max_by("data", position).alias("last_data"))
+    table = F.col("table_name")
+    if first_for is not None:
+        out = out.withColumn("first", F.when(table.isin(first_for), F.col("first")))
+    if last_for is not None:
+        out = out.withColumn("last_data", F.when(table.isin(last_for), F.col("last_data")))
+    return out
 
 
 def dimension(versions: DataFrame, table: str) -> DataFrame:

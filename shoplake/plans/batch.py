@@ -170,7 +170,9 @@ def cdc_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trade_versions(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.key_versions(_row_changes(spark, root), dimensions.TRADE_ORDER)
+    """Trade changes per key: facts keep their first image, users their last."""
+    return dimensions.key_versions(_row_changes(spark, root), dimensions.TRADE_ORDER,
+                                   first_for=dimensions.FACT_TABLES, last_for=["user_info"])
 
 
 def _catalog_versions(spark: SparkSession, root: str) -> DataFrame:

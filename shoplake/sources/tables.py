@@ -32,27 +32,9 @@ def _as_instant(df: DataFrame, column: str) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer partitions.
-
-    Parsing message bodies is CPU-heavy.  A raw table stored in few row
-    groups scans as few tasks, so it is redistributed round-robin before
-    parsing.  Large tables already scan as many tasks and are left alone,
-    so no shuffle is added where the scan is parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-# Tables whose size does not grow with the data (the catalog is a few
-# thousand messages); spreading them would only add a shuffle.
-FIXED_SIZE = {CATALOG_CHANGES}
-
-
 def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A message table: topic, partition, offset, key, value, ingest_time."""
-    df = _as_instant(spark.read.parquet(table_path(root, name)), "ingest_time")
-    return df if name in FIXED_SIZE else spread(df)
+    return _as_instant(spark.read.parquet(table_path(root, name)), "ingest_time")
 
 
 def read_offsets(spark: SparkSession, root: str) -> DataFrame:
