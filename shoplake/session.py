@@ -53,8 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        jdir = spark.sparkContext._jsc.getCheckpointDir()
-        found = jdir.get() if jdir.isPresent() else None
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
