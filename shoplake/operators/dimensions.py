@@ -80,14 +80,15 @@ def key_versions(changes: DataFrame, order: list[str], first_for: list[str] | No
     for every table), so a staged copy holds only what readers need.
 
     Columns: table_name, pk, first (struct of partition, offset,
-    ingest_time, data), last_data.
+    ingest_time, data), last_data, last_pos (position of the last change).
     """
     keyed = (changes.withColumn("pk", primary_key(F.col("table_name"), F.col("data")))
              .filter(F.col("pk").isNotNull()))
     position = F.struct(*order)
     first = F.min_by(F.struct("partition", "offset", "ingest_time", "data"), position)
     out = keyed.groupBy("table_name", "pk").agg(first.alias("first"),
-                                                F.max_by("data", position).alias("last_data"))
+                                                F.max_by("data", position).alias("last_data"),
+                                                F.max(position).alias("last_pos"))
     table = F.col("table_name")
     if first_for is not None:
         out = out.withColumn("first", F.when(table.isin(first_for), F.col("first")))
@@ -96,19 +97,25 @@ def key_versions(changes: DataFrame, order: list[str], first_for: list[str] | No
     return out
 
 
-def dimension(versions: DataFrame, table: str) -> DataFrame:
-    """Current decoded row per key of a dimension ``table`` (from key_versions)."""
+def dimension(versions: DataFrame, table: str, with_position: bool = False) -> DataFrame:
+    """Current decoded row per key of a dimension ``table`` (from key_versions).
+
+    ``with_position`` adds ``last_pos``, the source position of the change
+    the row comes from, so a stored snapshot can tell newer rows from older.
+    """
     data = F.col("last_data")
+    extra = [F.col("last_pos")] if with_position else []
     return versions.filter(F.col("table_name") == table).select(
-        *[reader(data).alias(name) for name, reader in DIMENSIONS[table].items()])
+        *[reader(data).alias(name) for name, reader in DIMENSIONS[table].items()], *extra)
 
 
-def dim_user(trade_versions: DataFrame, as_of: dt.date | str) -> DataFrame:
+def dim_user(trade_versions: DataFrame, as_of: dt.date | str, with_position: bool = False) -> DataFrame:
     """Current user rows with age band (as of ``as_of``) and gender label."""
-    users = dimension(trade_versions, "user_info")
+    users = dimension(trade_versions, "user_info", with_position)
+    extra = ["last_pos"] if with_position else []
     return users.select("id", "gender", "birthday",
                         age_group(F.col("birthday"), as_of).alias("age_group"),
-                        gender_name(F.col("gender")).alias("gender_name"))
+                        gender_name(F.col("gender")).alias("gender_name"), *extra)
 
 
 def first_versions(versions: DataFrame, table: str) -> DataFrame:

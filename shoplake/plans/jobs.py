@@ -11,16 +11,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import activity, logs
+from shoplake.operators import activity, dimensions, logs
 from shoplake.plans import batch
 from shoplake.sinks.tables import merge_days, merge_keyed, write_text_by_day, write_topics
 from shoplake.sources.tables import APP_LOGS, read_messages
 
-DIMENSION_QUERIES = {
-    "dim_province": batch.dim_province, "dim_sku": batch.dim_sku, "dim_spu": batch.dim_spu,
-    "dim_trademark": batch.dim_trademark, "dim_category3": batch.dim_category3,
-    "dim_user": batch.dim_user,
-}
+# Snapshot table name -> catalog table it comes from.
+CATALOG_DIMENSIONS = {"dim_province": "base_province", "dim_sku": "sku_info", "dim_spu": "spu_info",
+                      "dim_trademark": "base_trademark", "dim_category3": "base_category3"}
 
 
 def write_order_wide(spark: SparkSession, root: str, target: str) -> None:
@@ -29,16 +27,26 @@ def write_order_wide(spark: SparkSession, root: str, target: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{target}/order_wide"))
 
 
-def write_dimensions(spark: SparkSession, root: str, target: str) -> None:
-    """Every dimension snapshot as a keyed table (upserted by id)."""
-    for name, plan in DIMENSION_QUERIES.items():
-        merge_keyed(spark, plan(spark, root), f"{target}/{name}", ["id"], ["id"])
+def write_dimensions(spark: SparkSession, root: str, target: str, as_of=batch.DEFAULT_AS_OF) -> None:
+    """Every dimension snapshot as a keyed table, upserted by id.
+
+    Rows carry ``last_pos``, the source position of the change they come
+    from; a newer change replaces a stored row, an older or repeated one
+    does not.
+    """
+    versions = batch._Versions(spark, root)
+    for name, table in CATALOG_DIMENSIONS.items():
+        merge_keyed(spark, dimensions.dimension(versions.catalog, table, with_position=True),
+                    f"{target}/{name}", ["id"], ["last_pos"])
+    merge_keyed(spark, dimensions.dim_user(versions.trade, as_of, with_position=True),
+                f"{target}/dim_user", ["id"], ["last_pos"])
 
 
 def write_consumed_users(spark: SparkSession, root: str, target: str) -> None:
     """Customer state keyed by user: a user's recorded first order never changes."""
     users = batch.consumed_users(spark, root)
-    merge_keyed(spark, users, f"{target}/consumed_users", ["user_id"], ["first_order_id"], keep="first")
+    merge_keyed(spark, users, f"{target}/consumed_users", ["user_id"], ["first_order_id"], keep="first",
+                existing_wins=True)
 
 
 def write_dau(spark: SparkSession, root: str, target: str, group: str | None = batch.DAU_GROUP) -> None:
@@ -78,5 +86,7 @@ def write_cdc_topics(spark: SparkSession, root: str, target: str) -> None:
 
 def write_order_facts(spark: SparkSession, root: str, target: str) -> None:
     """Enriched order and line fact tables, keyed by id (first version wins)."""
-    merge_keyed(spark, batch.order_info_enrich(spark, root), f"{target}/dwd_order_info", ["id"], ["id"])
-    merge_keyed(spark, batch.order_detail_enrich(spark, root), f"{target}/dwd_order_detail", ["id"], ["id"])
+    merge_keyed(spark, batch.order_info_enrich(spark, root), f"{target}/dwd_order_info", ["id"], ["id"],
+                existing_wins=True)
+    merge_keyed(spark, batch.order_detail_enrich(spark, root), f"{target}/dwd_order_detail", ["id"], ["id"],
+                existing_wins=True)

@@ -30,3 +30,26 @@ def test_merge_days_is_idempotent_and_keeps_earliest(spark):
     rows = sorted(tuple(r) for r in spark.read.parquet(path).select("td", "mid", "ts", "th").collect())
     assert rows == [(d1, "m", 3, "z"), (d1, "n", 7, "w"), (d2, "m", 9, "y")]
     assert spark.read.parquet(path).filter(F.col("td") == d2).count() == 1
+
+
+def test_keyed_merge_by_change_position(spark):
+    from shoplake.sinks.tables import merge_keyed
+    path = run_dir(spark, "keyed-test")
+    schema = "id long, name string, pos long"
+    merge_keyed(spark, spark.createDataFrame([(1, "new", 5), (2, "b", 1)], schema), path, ["id"], ["pos"])
+    merge_keyed(spark, spark.createDataFrame([(1, "old", 3)], schema), path, ["id"], ["pos"])
+    merge_keyed(spark, spark.createDataFrame([(1, "new", 5)], schema), path, ["id"], ["pos"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "new", 5), (2, "b", 1)]
+    merge_keyed(spark, spark.createDataFrame([(1, "newer", 7)], schema), path, ["id"], ["pos"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "newer", 7), (2, "b", 1)]
+
+
+def test_keyed_merge_existing_wins(spark):
+    from shoplake.sinks.tables import merge_keyed
+    path = run_dir(spark, "state-test")
+    schema = "user_id long, first_order_id long"
+    merge_keyed(spark, spark.createDataFrame([(7, 20)], schema), path, ["user_id"], ["first_order_id"],
+                keep="first", existing_wins=True)
+    merge_keyed(spark, spark.createDataFrame([(7, 10), (8, 30)], schema), path, ["user_id"], ["first_order_id"],
+                keep="first", existing_wins=True)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(7, 20), (8, 30)]
