@@ -89,7 +89,10 @@ def dedup_lines(order_s: DataFrame, line_s: DataFrame, within_seconds: int = JOI
 
     Orders and lines are first reduced to their first arriving version, so
     a later status update never re-enters the join; the joined rows are
-    then deduplicated by line id within the watermark.
+    then deduplicated by line id within the watermark.  All changes of one
+    row share a source partition, which one task reads in offset order,
+    and a shuffle keeps the order of rows coming from one task, so the
+    first version wins even when an update arrives in the same batch.
     """
     o = first_seen(order_s, "id", delay)
     line = first_seen(line_s, "id", delay)
