@@ -18,8 +18,14 @@ DELTA_SECONDS = 5
 
 
 def _instant(value: dt.datetime | str):
-    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
-    return F.to_timestamp(F.lit(text.replace("T", " ").rstrip("Z") + "Z"), "yyyy-MM-dd HH:mm:ssX")
+    """A UTC instant from a datetime (naive means UTC) or 'yyyy-MM-dd HH:mm:ss' text."""
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        text = value.strftime("%Y-%m-%d %H:%M:%S")
+    else:
+        text = str(value).replace("T", " ").rstrip("Z")
+    return F.to_timestamp(F.lit(text + "Z"), "yyyy-MM-dd HH:mm:ssX")
 
 
 def spu_amount_deltas(wide: DataFrame, seconds: int = DELTA_SECONDS) -> DataFrame:

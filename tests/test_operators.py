@@ -268,3 +268,19 @@ def test_late_rows_against_brute_force(spark):
         if earlier and max(earlier) - ts > 26 * 3600 * 1000:
             expected[off] = max(earlier) - ts
     assert got == expected
+
+
+# ---------------------------------------------------------------- products
+
+def test_top_n_bounds_and_ties(spark):
+    from shoplake.operators import products
+    start, end = dt.datetime(2026, 11, 8, tzinfo=UTC), dt.datetime(2026, 11, 15, tzinfo=UTC)
+    rows = [(start, 1, "at start", Decimal("100")), (end, 2, "at end", Decimal("100")),
+            (start + dt.timedelta(seconds=5), 9, "a:b", Decimal("7")),
+            (start + dt.timedelta(days=1), 4, "tied", Decimal("7")),
+            (start + dt.timedelta(days=2), None, None, Decimal("7")),
+            (start + dt.timedelta(days=3), 5, "small", Decimal("1"))]
+    deltas = spark.createDataFrame(rows, "stat_time timestamp, spu_id long, spu_name string, amount decimal(18,2)")
+    for bounds in ((start, end), ("2026-11-08 00:00:00", "2026-11-15 00:00:00")):
+        top = products.spu_top_n(deltas, *bounds, n=3).collect()
+        assert [(r["rank"], r.spu_id, r.spu_name) for r in top] == [(1, 4, "tied"), (2, 9, "a:b"), (3, None, None)]
