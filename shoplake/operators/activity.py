@@ -129,3 +129,33 @@ def dau_approx(launches: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """
     return launches.groupBy("td").agg(
         F.approx_count_distinct("mid", relative_sd).cast("double").alias("dau_estimate"))
+
+
+# Pages of the purchase funnel, in order.
+FUNNEL_PAGES = ["home", "good_detail", "cart", "trade"]
+
+
+def page_funnel(views: DataFrame, pages: list[str] | None = None) -> DataFrame:
+    """Per UTC day, devices reaching each funnel step in order.
+
+    A device reaches step k on a day when it viewed each of the first k
+    pages that day and each one's first view is no earlier than the
+    previous step's.  Per (day, device) only the first view time of each
+    page is kept (map-side reduced), so a device with very many page views
+    never lands whole in one task.  Columns: td, step, page_id, devices.
+    """
+    pages = pages or FUNNEL_PAGES
+    firsts = views.filter(F.col("page_id").isin(pages)).groupBy("td", "mid").agg(
+        *[F.min(F.when(F.col("page_id") == p, F.col("ts"))).alias(f"_p{i}") for i, p in enumerate(pages)])
+    reached = F.col("_p0").isNotNull()
+    flags = [reached]
+    for i in range(1, len(pages)):
+        reached = reached & F.col(f"_p{i}").isNotNull() & (F.col(f"_p{i}") >= F.col(f"_p{i - 1}"))
+        flags.append(reached)
+    counts = firsts.groupBy("td").agg(
+        *[F.count(F.when(flag, F.lit(1))).alias(f"_s{i}") for i, flag in enumerate(flags)])
+    stack = F.expr("stack({n}, {items})".format(
+        n=len(pages), items=", ".join(f"{i + 1}, '{p}', _s{i}" for i, p in enumerate(pages))))
+    return (counts.select("td", stack.alias("step", "page_id", "devices"))
+            .select("td", F.col("step").cast("int").alias("step"), "page_id",
+                    F.col("devices").cast("bigint").alias("devices")))

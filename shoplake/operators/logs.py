@@ -25,14 +25,15 @@ def _is_launch(start: Column) -> Column:
     return start.isNotNull() & ~F.is_variant_null(start) & ~J.empty_text(start)
 
 
-def _log_nodes(v: Column) -> list[Column]:
+def _log_nodes(v: Column, with_page: bool = False) -> list[Column]:
     others = [J.text(v, f"$.common.{name}").alias(name) for name in DEVICE_FIELDS if name != "mid"]
+    page = [J.text(v, "$.page.page_id").alias("page_id")] if with_page else []
     return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
             J.node(v, "$.common.mid").alias("_mid"), J.node(v, "$.ts").alias("_ts"),
-            J.node(v, "$.start").alias("_start"), *others]
+            J.node(v, "$.start").alias("_start"), *others, *page]
 
 
-def classify_logs(messages: DataFrame) -> DataFrame:
+def classify_logs(messages: DataFrame, with_page: bool = False) -> DataFrame:
     """Parse each message once and decide whether it is a log.
 
     Keeps the broker columns and adds ``is_object``, the device fields,
@@ -40,7 +41,7 @@ def classify_logs(messages: DataFrame) -> DataFrame:
     The parse yields the needed JSON nodes; typed reads run on the nodes.
     """
     obj = F.col("is_object")
-    nodes = J.parsed_fields(messages, "value", _log_nodes)
+    nodes = J.parsed_fields(messages, "value", lambda v: _log_nodes(v, with_page))
     typed = (nodes
              .withColumn("mid", F.when(obj, J.string_field(F.col("_mid"))))
              .withColumn("ts", F.when(obj, J.long_field(F.col("_ts"))))
@@ -99,3 +100,10 @@ def flatten_launches(logs: DataFrame) -> DataFrame:
             .select("partition", "offset", "ingest_time", *DEVICE_FIELDS,
                     utc_date_from_millis(F.col("ts")).alias("td"),
                     utc_hour2_from_millis(F.col("ts")).alias("th"), "ts"))
+
+
+def page_views(messages: DataFrame) -> DataFrame:
+    """Page views of decodable logs: mid, ts, td (UTC day), page_id."""
+    return (classify_logs(messages, with_page=True)
+            .filter(F.col("reason").isNull() & F.col("page_id").isNotNull())
+            .select("mid", "ts", utc_date_from_millis(F.col("ts")).alias("td"), "page_id"))

@@ -412,3 +412,8 @@ def payment_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def order_status_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per order, its status changes in time order with the time spent in each."""
     return orders.status_timeline(orders.decode_status_log(_Versions(spark, root).trade))
+
+
+def page_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, devices reaching home, goods detail, cart and trade pages in order."""
+    return activity.page_funnel(logs.page_views(read_messages(spark, root, APP_LOGS)))

@@ -414,6 +414,24 @@ status_log AS (
 FROM status_log WHERE order_id IS NOT NULL
 WINDOW w AS (PARTITION BY order_id ORDER BY operate_time NULLS LAST, id)""")
 
+PAGE_FUNNEL = _with(LOG_CTES + f""",
+views AS (
+  SELECT l.mid, l.ts, {_day('l.ts')} AS td, {_jtext('r.j', '$.page.page_id')} AS page_id
+  FROM logs l JOIN log_reason r USING ("partition", "offset")),
+firsts AS (
+  SELECT td, mid,
+    min(ts) FILTER (WHERE page_id = 'home') AS p0, min(ts) FILTER (WHERE page_id = 'good_detail') AS p1,
+    min(ts) FILTER (WHERE page_id = 'cart') AS p2, min(ts) FILTER (WHERE page_id = 'trade') AS p3
+  FROM views WHERE page_id IN ('home', 'good_detail', 'cart', 'trade') GROUP BY td, mid),
+steps AS (
+  SELECT td, p0 IS NOT NULL AS s1, p0 IS NOT NULL AND p1 >= p0 AS s2,
+    p0 IS NOT NULL AND p1 >= p0 AND p2 >= p1 AS s3, p0 IS NOT NULL AND p1 >= p0 AND p2 >= p1 AND p3 >= p2 AS s4
+  FROM firsts)""",
+    """SELECT td, 1 AS step, 'home' AS page_id, count(*) FILTER (WHERE s1) AS devices FROM steps GROUP BY td
+UNION ALL SELECT td, 2, 'good_detail', count(*) FILTER (WHERE s2) FROM steps GROUP BY td
+UNION ALL SELECT td, 3, 'cart', count(*) FILTER (WHERE s3) FROM steps GROUP BY td
+UNION ALL SELECT td, 4, 'trade', count(*) FILTER (WHERE s4) FROM steps GROUP BY td""")
+
 # Statement per query name.  The exact per-day count is a yardstick for the
 # approximate query, not its answer, so it is kept out.
 CHECK_SQL: dict[str, str] = {
