@@ -25,14 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.flat import text_bytes, text_chunks
+
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 NO_PAIR = np.iinfo(np.int32).max
 #: Words with more symbols are merged one by one, through a queue, so that a text
 #: without any white space doesn't take a round for each of its characters.
 LONG_WORD = 128
-#: Bytes of text that are encoded together.
-CHUNK = 4 << 20
 
 
 def default_model() -> str:
@@ -198,17 +198,16 @@ class Encoded:
         marked = pc.replace_substring(texts, SPACE, " ")
         filled = pc.binary_join_element_wise(pa.scalar(""), marked, " ")
         filled = pc.if_else(pc.equal(marked, ""), "", filled)
-        data = np.frombuffer(b"".join(pc.cast(filled, pa.binary()).to_pylist()), np.uint8)
-        ends = np.cumsum(pc.binary_length(filled).to_numpy().astype(np.int64))
+        data, border = text_bytes(filled)
         begins = np.zeros(len(data) + 1, bool)
-        begins[np.append(0, ends)] = True
+        begins[border] = True
         space = data == 32
         begins[:-1] |= space & ~np.append(False, space[:-1])
         cuts = np.flatnonzero(begins).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
         self.word = coded.indices.to_numpy()
-        self.word_border = np.searchsorted(cuts, np.append(0, ends))
+        self.word_border = np.searchsorted(cuts, border)
         self.ids, self.id_start = model.encode_words(coded.dictionary)
 
     def counts(self) -> np.ndarray:
@@ -238,16 +237,7 @@ class Encoded:
 
     def decoded(self) -> pa.Array:
         """The text that each text's ids stand for, in UTF-8, without the mark of the first word."""
-        return pc.binary_slice(self._joined(self.model.raw, ""), 1)
-
-
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of texts of about ``CHUNK`` bytes; null becomes empty."""
-    texts = pc.fill_null(texts, "")
-    step = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // CHUNK
-    cuts = np.append(np.flatnonzero(np.append(True, step[1:] != step[:-1])), len(texts)) if len(texts) else [0]
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        yield texts.slice(a, b - a)
+        return pa.array([text[1:] for text in self._joined(self.model.raw, "").to_pylist()], pa.binary())
 
 
 def _read(model: str | None) -> bytes:
@@ -266,7 +256,7 @@ def token_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         tables = load(data)
         for batch in batches:
             at = 0
-            for texts in chunks(batch["text"]):
+            for texts in text_chunks(batch["text"]):
                 coded = Encoded(tables, texts)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch["id"].slice(at, len(texts)), "n_tokens": pa.array(coded.counts() + 1, pa.int64()),
@@ -288,7 +278,7 @@ def tokenize(docs: DataFrame, text_col: str = "text", model: str | None = None)
         tables = load(data)
         for batch in batches:
             at = 0
-            for texts in chunks(batch["text"]):
+            for texts in text_chunks(batch["text"]):
                 coded = Encoded(tables, texts)
                 same = pc.equal(pc.cast(coded.decoded(), pa.binary()), pc.cast(texts, pa.binary()))
                 yield pa.RecordBatch.from_pydict(

@@ -6,16 +6,21 @@ settings to every row and whole text, and returns one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, mixing, sharding
+from shoplake.llm import exact_dedup, language, mixing, pieces, sharding, toxicity
 from shoplake.llm.ordering import shuffled
 from shoplake.session import stage
 
 SHARDS = 40
 
 
+def remainder(divisor: int) -> Column:
+    """The remainder of the CRC-32 of the id as text; it deals documents to learning and testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
@@ -50,3 +55,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("finish", "ticket")
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                     "source", "copies", "finish"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each text, learned from four fifths of the documents."""
+    docs = documents(spark, root)
+    model = language.train(docs.filter(remainder(5) != 0).select(
+        "text", "lang", shuffled("doc_id", "text").alias("ticket")))
+    return language.classify(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and digests of every text, encoded and decoded again."""
+    return pieces.token_digests(documents(spark, root)).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each text is toxic, learned from three quarters of the labelled documents."""
+    docs = documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(remainder(4) != 2)
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select("row.doc_id", "score").select(
+        "doc_id", F.coalesce(remainder(4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
