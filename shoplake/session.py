@@ -8,6 +8,8 @@ broadcast has been measured below the threshold.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,20 +47,22 @@ def build_session(master: str | None = None, app_name: str = "shoplake",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
+    """The folder the session shares with its executors.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Jobs that write state or staging tables put them here, never
-    in a machine-local temporary folder.
+    Jobs keep staged tables and state here.  It is read from
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder).  In local
+    mode, where one machine runs everything, a missing setting is replaced
+    by a fresh temporary folder; on a cluster it is an error, because
+    executors could not read a folder of the driver's machine.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that all executors "
+                "share (an object-store or HDFS path, for example)")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplake-"))
         found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs "
-            "that keep state")
     return found.rstrip("/")
 
 
@@ -67,30 +71,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The configured shared checkpoint folder, or None."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        return None
-
-
-def stage(df, name: str, spark: SparkSession | None = None, partition_by: tuple[str, ...] = ()):
+def stage(df, name: str, partition_by: tuple[str, ...] = ()):
     """Write ``df`` once as a table in the shared folder and read it back.
 
     Used where several branches of one plan read the same expensive
     intermediate (for example parsed change capture), so the raw JSON is
-    parsed once.  The table lives in a fresh per-run folder under
-    ``spark.checkpoint.dir``; reading it back cuts the lineage, so a lost
-    executor re-reads files instead of re-parsing raw input, and gives the
-    planner file statistics and column pruning.  Without a configured
-    shared folder the plan is returned unchanged and each branch
-    recomputes it.  ``partition_by`` lets readers of one slice (one source
-    table, say) prune the others' files.
+    parsed once.  The table lives in a fresh per-run folder; reading it back
+    cuts the lineage, so a lost executor re-reads files instead of
+    re-parsing raw input, and gives the planner file statistics and column
+    pruning.  ``partition_by`` lets readers of one slice (one source table,
+    say) prune the others' files.
     """
-    spark = spark or df.sparkSession
-    if checkpoint_dir(spark) is None:
-        return df
+    spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
