@@ -8,10 +8,10 @@ targets at every point of the stream, and all sources reach their target at
 time 1, where the total budget is used up and the stream is cut.
 
 Whole documents are taken, so a source may miss its target by a part of a
-document.  A null text has no tokens; a null source is a source of its own.  Documents without
-tokens have a place in the queue but add nothing.  If no document has a token,
-nothing is taken.  Repeated rows count as separate documents, and equal input
-gives equal output.
+document.  A null text has no tokens; a null source is a source of its own.
+Documents without tokens have a place in the queue but add nothing.  If no
+document has a token, nothing is taken.  Repeated rows count as separate
+documents, and equal input gives equal output.
 """
 
 from __future__ import annotations
@@ -83,8 +83,8 @@ def queue(sized: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("copies", F.when(F.col("source_size") > 0, F.greatest(
             F.lit(0), F.least(F.lit(MAX_EPOCHS), whole))).otherwise(0).cast("int"))
         .withColumn("open", (F.col("copies") <= rounds) & (F.col("copies") < MAX_EPOCHS)), "mix-queue")
-    gaps = placed.groupBy("source_key").agg(
-        (F.first("target") - F.sum(F.col("copies") * F.col("packet"))).alias("gap"))
+    gaps = stage(placed.groupBy("source_key").agg(
+        (F.first("target") - F.sum(F.col("copies") * F.col("packet"))).alias("gap")), "mix-gaps")
     fits = F.col("open") & (F.col("packet") * 4 <= F.col("gap"))
     filling = placed.join(gaps, "source_key").withColumn("fill", F.when(fits, F.col("packet")).otherwise(0))
     more = fits & (F.col("filled") + F.col("packet") <= F.col("gap"))

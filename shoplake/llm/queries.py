@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, language, mixing, pieces, sharding, toxicity
+from shoplake.llm import exact_dedup, language, mixing, near_dedup, pieces, sharding, toxicity
 from shoplake.llm.ordering import shuffled
 from shoplake.session import stage
 
@@ -79,3 +79,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("row.doc_id", "score").select(
         "doc_id", F.coalesce(remainder(4) == 2, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_dedup.near_copies(documents(spark, root)).select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id",
+        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
