@@ -9,10 +9,10 @@ elements.  Bands of registers therefore bring similar documents together in buck
 Buckets are settled without comparing all their pairs.  A pair is compared in three
 steps: the joint likelihood of both sketches rules out pairs that can't be similar enough, and
 for the rest the full shingle sets decide.  First every member of a bucket is compared
-with one hub.  Members in the hub's component need no more comparisons.  Where a
-bucket still holds several components, more hubs follow in later rounds, until
-every pair across components has been compared.  So no link between two members of a bucket is
-lost, and a group of many copies costs one comparison for each copy.
+with one hub.  Members in the hub's component need no more comparisons among each other.
+Where a bucket still holds several components, every pair across them that could be
+similar enough is compared as well.  So no link between members of a bucket is lost, and a
+group of many copies costs about one comparison for each copy.
 
 Two documents of similarity 0.85 miss each other in all bands with a probability
 under one in 100,000.  Texts with equal sets are one node.  Null, empty and blank texts have no
@@ -43,8 +43,8 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 #: Pairs are ruled out when a similarity in reach is e^12 times less likely than the best one.
 DOUBT = 12.0
-#: Hubs of an open bucket in the second round; each later round has four times as many.
-HUBS = 16
+#: Members from which on a bucket is crowded.
+CROWD = 8
 #: Texts that are compared with one copy of a hub's text.
 FAN = 256
 
@@ -107,40 +107,85 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, text_key long, n long, node binary, sketch binary, bands array<long>")
 
 
-def next_pairs(members: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare next, and the members that are left to compare afterwards.
+def star_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's hub, as ``hub_node``, ``node``.
 
-    ``members`` has ``band``, ``node`` and ``component``.  Only buckets with several components count.
-    A bucket's hubs are its smallest node and about ``hubs`` others.
+    The hub is the member with the most company in all its buckets.  In a group of edited
+    copies that is a text close to the common original, so most copies link to it directly.
     """
-    buckets = members.groupBy("band").agg(
-        F.count(F.lit(1)).alias("size"), F.min("node").alias("first"), F.min("component").alias("low"),
-        F.max("component").alias("high")).filter("low != high").select("band", "size", "first")
-    place = F.pmod(F.xxhash64("node", "band"), F.lit(1 << 20)) / float(1 << 20)
-    marked = stage(members.join(buckets, "band").select("band", "node", "component", (
-        (F.col("node") == F.col("first")) | (place * F.col("size") < hubs)).alias("hub")), "members")
-    chosen = marked.filter("hub").select("band", F.col("node").alias("hub_node"), F.col("component").alias("hub_component"))
-    pairs = (marked.join(chosen, "band").filter("component != hub_component")
-             .filter("not hub or node > hub_node").select("hub_node", "node").distinct())
-    return pairs, marked.filter("not hub").select("band", "node")
-
-
-def plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    hubs = (members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("top"))
+            .select("band", F.col("top.node").alias("hub_node")))
+    return members.join(hubs, "band").filter("node != hub_node").select("hub_node", "node").distinct()
+
+
+def rare_shingles(texts: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The rarest shingles of each text that others of these texts have too.
+
+    Shingles are ordered from rare to common.  Two similar texts share at least one of
+    the first ``100 - similarity`` percent of each.  ``behind`` counts a text's shingles from that one on: two
+    texts whose first common shingle it is can't share more.
+    """
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for chunk in text_chunks(batch["text"]):
+                sets = shingle_sets(chunk, words)
+                row = np.repeat(np.arange(at, at + len(chunk)), [len(s) for s in sets])
+                yield pa.RecordBatch.from_pydict(
+                    {"node": batch["node"].take(pa.array(row)), "shingle": np.concatenate(sets).view(np.int64)})
+                at += len(chunk)
+
+    found = stage(texts.select("node", "text").mapInArrow(explode, "node binary, shingle long"), "shingles")
+    shared = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    ordered = found.join(shared, "shingle").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shingles")).join(texts.select("node", "n"), "node")
+    first = F.floor(F.col("n") * (100 - similarity) / 100) + 1 - (F.col("n") - F.size("shingles"))
+    return (ordered.filter(first > 0).select("node", "n", F.size("shingles").alias("all"), F.posexplode(
+        F.slice("shingles", F.lit(1), first.cast("int"))).alias("at", "item"))
+        .select("node", "n", "item.shingle", (F.col("all") - F.col("at")).alias("behind")))
+
+
+def remaining_pairs(members: DataFrame, labels: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Pairs of bucket members that are still in different components and could be similar enough.
+
+    Small buckets give all such pairs.  Members of crowded buckets are paired by the rare shingles
+    that they have in common, so that copies with different edits don't meet.
+    """
+    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    left = stage(labelled.join(several.select("band"), "band"), "members")
+    crowded = left.filter(F.col("size") > CROWD).select("node", "n", "component").distinct()
+    rare = stage(rare_shingles(texts.join(crowded.select("node", "n"), "node"), words, similarity)
+                 .join(crowded.select("node", "component"), "node"), "rare-shingles")
+
+    def across(side: DataFrame, key: str, most: str) -> DataFrame:
+        names = ["node", "component", "n", most]
+        other = side.select(key, *[F.col(c).alias(f"hub_{c}") for c in dict.fromkeys(names)])
+        enough = F.least(most, f"hub_{most}") * (100 + similarity) >= (F.col("n") + F.col("hub_n")) * similarity
+        return (side.join(other, key).filter("node > hub_node and component != hub_component").filter(enough)
+                .select("hub_node", "node"))
+
+    small = left.filter(F.col("size") <= CROWD).select("band", "node", "component", "n")
+    return across(small, "band", "n").unionByName(across(rare, "shingle", "behind")).distinct()
+
+
+def plausible(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """The pairs that the joint likelihood of their sketches doesn't rule out."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("a", "b"))
-                chosen = possible(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
+                chosen = possible(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), similarity)
                 yield batch.select(["hub_node", "node"]).filter(pa.array(chosen))
 
     hubs = nodes.select(F.col("node").alias("hub_node"), F.col("sketch").alias("a"), F.col("n").alias("n_a"))
     others = nodes.select("node", F.col("sketch").alias("b"), F.col("n").alias("n_b"))
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY
+    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * similarity
     return pairs.join(hubs, "hub_node").join(others, "node").filter(near).mapInArrow(keep, "hub_node binary, node binary")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough, as links ``a``, ``b``.
 
     A hub may have very many partners.  They are dealt to groups of about ``FAN``, each with a copy of the
@@ -163,7 +208,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFra
                     hub, hub_set = a, own
                 elif a == hub:
                     shared = int((hub_set[np.minimum(np.searchsorted(hub_set, own), len(hub_set) - 1)] == own).sum())
-                    if 100 * shared >= SIMILARITY * (len(own) + len(hub_set) - shared):
+                    if 100 * shared >= similarity * (len(own) + len(hub_set) - shared):
                         links.append((a, b))
             yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.binary()),
                                               "b": pa.array([b for _, b in links], pa.binary())})
@@ -173,37 +218,30 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFra
             .mapInArrow(compare, "a binary, b binary"))
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
+                similarity: int = SIMILARITY) -> DataFrame:
     """Each row's component of near-duplicates: ``id``, ``text_key``, ``n``, ``node``, ``component``
     (a digest; null for rows without shingles) and ``component_id``, its smallest id."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     drawn = stage(sketches(rows, words), "sketches")
-    full = drawn.filter("n > 0")
-    chosen = full.groupBy("node").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("row"))
-    nodes = full.select("node", "n", "sketch", "bands", F.struct(F.col("id").isNull(), "id", "text_key").alias("row")).join(
-        chosen, ["node", "row"]).dropDuplicates(["node"])
-    members = nodes.select("node", "row", F.explode("bands").alias("band"))
+    nodes = stage(drawn.filter("n > 0").groupBy("node").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("row"), F.first("n").alias("n"),
+        F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "nodes")
+    members = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = stage(members.join(shared, "band").select("band", "node"), "members")
+    members = stage(members.join(shared, "band"), "members")
     near = stage(nodes.join(members.select("node").distinct(), "node").select(
-        "node", "n", "sketch", "row.id", "row.text_key"), "nodes")
+        "node", "n", "sketch", "row.id", "row.text_key"), "near-nodes")
     wanted = near.select("node", F.col("id").alias("wanted_id"), "text_key")
     texts = stage(rows.join(wanted, "text_key").filter(F.col("id").eqNullSafe(F.col("wanted_id")))
                   .dropDuplicates(["node"]).select("node", "text"), "near-texts")
 
-    labels = members.select("node", F.col("node").alias("component")).limit(0)
-    hubs = 0
-    while True:
-        labelled = members.join(labels, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component"))
-        pairs, members = next_pairs(labelled, hubs)
-        found = stage(confirmed(stage(plausible(pairs, near), "pairs"), texts, words), "near-links")
-        if not found.isEmpty():
-            labels = stage(components(found.unionByName(labels.select(
-                F.col("node").alias("a"), F.col("component").alias("b")))), "labels")
-        if members.isEmpty():
-            break
-        hubs = HUBS if hubs == 0 else hubs * 4
+    def links(pairs: DataFrame) -> DataFrame:
+        return confirmed(stage(plausible(pairs, near, similarity), "pairs"), texts, words, similarity)
+
+    first = stage(components(links(star_pairs(members))), "labels")
+    more = links(remaining_pairs(members, first, texts, words, similarity))
+    labels = stage(components(more.unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b")))), "labels")
 
     placed = drawn.select("id", "text_key", "n", "node").join(labels, "node", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "node")))
@@ -213,9 +251,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, words: int = 5) -> DataFrame:
+def drop_near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: that with the smallest id."""
-    found = near_copies(docs, words=words)
+    found = near_copies(docs, words=words, similarity=similarity)
     losers = found.filter("n > 0 and not id <=> component_id").select("id", "text_key").distinct()
-    left = docs.withColumn("_key", F.xxhash64("text"))
-    return left.join(losers, left["doc_id"].eqNullSafe(losers["id"]) & (left["_key"] == losers["text_key"]), "left_anti").drop("_key")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_key"))
+    loses = (F.col("row_key") == F.col("text_key")) & F.col("row_id").eqNullSafe(F.col("id"))
+    return rows.join(losers, loses, "left_anti").select("row.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, language, mixing, near_dedup, pieces, sharding, toxicity
+from shoplake.llm import exact_dedup, language, line_runs, mixing, near_dedup, passages, pieces, sharding, toxicity
 from shoplake.llm.ordering import shuffled
 from shoplake.session import stage
 
@@ -86,3 +86,18 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_dedup.near_copies(documents(spark, root)).select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id",
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each text without the 400-byte strings that occur more than once."""
+    rows, cut = passages.cut_passages(documents(spark, root))
+    cut = cut.select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return rows.join(cut, "key", "left").select(
+        F.col("id").alias("doc_id"), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each text without later copies of line runs that occur more than once in the corpus."""
+    return line_runs.drop_repeated_runs(documents(spark, root).select("doc_id", "text")).select(
+        "row.doc_id", "n_lines", "n_removed", "n_runs", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
