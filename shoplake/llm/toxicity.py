@@ -154,8 +154,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     totals = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return None
-    first = Window.partitionBy("toxic").orderBy(shuffled("doc_id"), "doc_id")
-    chosen = marked.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= PER_LABEL).drop("nth")
+    # About twice the sample is drawn where the labels lie, so that no task sorts all labels of a kind.
+    rate = F.when(F.col("toxic") == 1, 2 * PER_LABEL / totals[1]).otherwise(2 * PER_LABEL / totals[0])
+    drawn = marked.withColumn("draw", F.pmod(shuffled("doc_id"), F.lit(1 << 30))).filter(F.col("draw") < rate * (1 << 30))
+    first = Window.partitionBy("toxic").orderBy("draw", "doc_id")
+    chosen = drawn.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= PER_LABEL).drop("nth", "draw")
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")))
     found = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
