@@ -22,8 +22,13 @@ def parse(text: Column) -> Column:
 
 
 def is_object_text(text: Column) -> Column:
-    """True when JSON text starts an object (use with a successful parse)."""
-    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
+    """True when the text is one JSON object with nothing after it (use with a successful parse).
+
+    The variant parser stops at the end of the first value.  As an array's only item, an object
+    followed by anything else is either invalid or no longer alone.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(alone, F.lit(False))
 
 
 def node(v: Column, path: str) -> Column:
@@ -36,12 +41,6 @@ def json_type(v: Column, path: str = "$") -> Column:
     return F.schema_of_variant(v if path == "$" else node(v, path))
 
 
-def present(v: Column, path: str = "$") -> Column:
-    """The field exists and is not JSON null."""
-    n = v if path == "$" else node(v, path)
-    return n.isNotNull() & ~F.is_variant_null(n)
-
-
 def text(v: Column, path: str = "$") -> Column:
     """The value as text: strings as they are, other values as JSON text."""
     return F.try_variant_get(v, path, "string")
@@ -74,25 +73,6 @@ def empty_text(v: Column) -> Column:
     return (json_type(v) == "STRING") & (text(v) == "")
 
 
-def text_long(s: Column) -> Column:
-    """A long from text holding only digits; null otherwise."""
-    return F.when(F.regexp_like(s, F.lit(DIGITS)), s.try_cast("bigint"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy parsing.
-
-    A raw table stored in few row groups scans as few tasks; it is then
-    redistributed round-robin.  Streams, and scans that already have a task
-    per core, are left alone, so no shuffle is added where the scan is
-    already parallel.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def parsed_fields(df: DataFrame, text_column: str, build, keep: list[str] | None = None) -> DataFrame:
     """Parse ``text_column`` once per row and add the columns ``build(v)`` returns.
 
@@ -103,5 +83,5 @@ def parsed_fields(df: DataFrame, text_column: str, build, keep: list[str] | None
     """
     keep = list(df.columns) if keep is None else keep
     needed = list(dict.fromkeys([*keep, text_column]))
-    parsed = spread(df.select(*needed)).withColumn("_v", parse(F.col(text_column)))
+    parsed = df.select(*needed).withColumn("_v", parse(F.col(text_column)))
     return parsed.select(*keep, F.inline(F.array(F.struct(*build(F.col("_v"))))))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# Days since 1970 of 0001-01-01 and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def utc_date_from_millis(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds; null outside the years 1 to 9999."""
+    days = F.floor(ms / F.lit(MS_PER_DAY))
+    return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).cast("int"))
 
 
 def utc_hour2_from_millis(ms: Column) -> Column:

@@ -29,10 +29,11 @@ def dau_first_launch(launches: DataFrame) -> DataFrame:
     """Keep each device's earliest launch per UTC day.
 
     Takes flattened launch rows (td, mid, ts and device fields).  Ties on
-    ``ts`` resolve deterministically on the remaining fields.
+    ``ts`` resolve deterministically on the remaining fields.  A launch
+    whose clock gives no calendar date counts for no day.
     """
     first = F.min(F.struct("ts", *_OTHER_FIELDS)).alias("first")
-    return (launches.groupBy("td", "mid").agg(first)
+    return (launches.filter(F.col("td").isNotNull()).groupBy("td", "mid").agg(first)
             .select("td", "mid", utc_hour2_from_millis(F.col("first.ts")).alias("th"),
                     F.col("first.ts").alias("ts"),
                     *[F.col(f"first.{f}").alias(f) for f in _OTHER_FIELDS]))

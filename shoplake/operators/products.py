@@ -17,7 +17,7 @@ from shoplake.functions.timefmt import utc_date, window_end
 DELTA_SECONDS = 5
 
 
-def _instant(value: dt.datetime | str):
+def instant(value: dt.datetime | str):
     """A UTC instant from a datetime (naive means UTC) or 'yyyy-MM-dd HH:mm:ss' text."""
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
@@ -57,7 +57,7 @@ def _top_n(grouped: DataFrame, key: str, n: int) -> DataFrame:
 
 def spu_top_n(deltas: DataFrame, start, end, n: int = 10) -> DataFrame:
     """Top ``n`` products by revenue deltas with start < stat_time < end."""
-    kept = deltas.filter((F.col("stat_time") > _instant(start)) & (F.col("stat_time") < _instant(end)))
+    kept = deltas.filter((F.col("stat_time") > instant(start)) & (F.col("stat_time") < instant(end)))
     grouped = kept.groupBy("spu_id", "spu_name").agg(F.sum("amount").cast("decimal(18,2)").alias("amount"))
     return _top_n(grouped, "spu_id", n).select("rank", "spu_id", "spu_name", "amount")
 
@@ -67,8 +67,8 @@ def trademark_top_n(wide: DataFrame, start, end, n: int = 10,
     """Top ``n`` brands (the SKU's brand) by allocated revenue of orders
     created in [start, end - window), the rows whose window end falls
     strictly between ``start`` and ``end``."""
-    lo = _instant(start)
-    hi = _instant(end) - F.make_dt_interval(secs=F.lit(seconds))
+    lo = instant(start)
+    hi = instant(end) - F.make_dt_interval(secs=F.lit(seconds))
     kept = wide.filter((F.col("create_time") >= lo) & (F.col("create_time") < hi))
     grouped = kept.groupBy("tm_id", "tm_name").agg(
         F.sum("final_detail_amount").cast("decimal(18,2)").alias("amount"))

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import activity, allocation, cdc, dimensions, logs, offsets, orders, products, revenue
 from shoplake.sources.tables import (
     APP_LOGS, CATALOG_CHANGES, TOPIC_TABLES, TRADE_CHANGES, read_messages, read_offsets)
-from shoplake.functions.timefmt import format_utc_datetime
+from shoplake.functions.timefmt import format_utc_datetime, utc_date
 from shoplake.schemas import ORDER_WIDE
 from shoplake.session import stage
 
@@ -325,24 +325,54 @@ def encode_records(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- revenue
 
+def _lines_of_days(spark: SparkSession, root: str, first: Column, last: Column,
+                   products_too: bool = False) -> DataFrame:
+    """Allocated lines of the orders created from day ``first`` to day ``last``.
+
+    Other orders are left out before the join, and attributes are looked up only for
+    ``products_too``.
+    """
+    versions = _Versions(spark, root)
+    created = (orders.decode_orders(versions.trade).withColumn("dt", utc_date(F.col("create_time")))
+               .filter(F.col("dt").between(first, last))
+               .select(F.col("id").alias("_oid"), "dt", "create_time", "original_total_amount", "final_total_amount"))
+    lines = orders.decode_lines(versions.trade).select(
+        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "order_price", "sku_num")
+    priced = allocation.allocate(lines.join(created, F.col("order_id") == F.col("_oid")).drop("_oid"), price="order_price")
+    if not products_too:
+        return priced
+    return orders.enrich_lines(priced, *(dimensions.dimension(versions.catalog, t) for t in (
+        "sku_info", "spu_info", "base_trademark", "base_category3")))
+
+
+def _lines_of_day(spark: SparkSession, root: str, date, days_before: int = 0) -> DataFrame:
+    day = F.lit(str(date)).cast("date")
+    return _lines_of_days(spark, root, F.date_sub(day, days_before), day)
+
+
+def _lines_of_period(spark: SparkSession, root: str, start, end) -> DataFrame:
+    return _lines_of_days(spark, root, F.date_sub(utc_date(products.instant(start)), 1),
+                          utc_date(products.instant(end)), products_too=True)
+
+
 def order_amount_total(spark: SparkSession, root: str, date=DEFAULT_DATE) -> DataFrame:
-    return revenue.order_amount_total(order_wide(spark, root), date)
+    return revenue.order_amount_total(_lines_of_day(spark, root, date), date)
 
 
 def order_amount_total_literal(spark: SparkSession, root: str, date=DEFAULT_DATE) -> DataFrame:
-    return revenue.order_amount_total(order_wide(spark, root), date, revenue.MEASURE_LITERAL)
+    return revenue.order_amount_total(_lines_of_day(spark, root, date), date, revenue.MEASURE_LITERAL)
 
 
 def order_amount_by_hour(spark: SparkSession, root: str, date=DEFAULT_DATE) -> DataFrame:
-    return revenue.order_amount_by_hour(order_wide(spark, root), date)
+    return revenue.order_amount_by_hour(_lines_of_day(spark, root, date), date)
 
 
 def order_amount_by_hour_literal(spark: SparkSession, root: str, date=DEFAULT_DATE) -> DataFrame:
-    return revenue.order_amount_by_hour(order_wide(spark, root), date, revenue.MEASURE_LITERAL)
+    return revenue.order_amount_by_hour(_lines_of_day(spark, root, date), date, revenue.MEASURE_LITERAL)
 
 
 def revenue_today_vs_yesterday_by_hour(spark: SparkSession, root: str, date=DEFAULT_DATE) -> DataFrame:
-    return revenue.revenue_today_vs_yesterday_by_hour(order_wide(spark, root), date)
+    return revenue.revenue_today_vs_yesterday_by_hour(_lines_of_day(spark, root, date, days_before=1), date)
 
 
 def revenue_by_province_day(spark: SparkSession, root: str) -> DataFrame:
@@ -374,12 +404,12 @@ def spu_amount_daily(spark: SparkSession, root: str) -> DataFrame:
 def spu_top_n(spark: SparkSession, root: str, start=DEFAULT_PERIOD[0], end=DEFAULT_PERIOD[1],
               n: int = DEFAULT_TOP_N) -> DataFrame:
     """Which products earned the most in the period: the dashboard's top list."""
-    return products.spu_top_n(spu_amount_deltas(spark, root), start, end, n)
+    return products.spu_top_n(products.spu_amount_deltas(_lines_of_period(spark, root, start, end)), start, end, n)
 
 
 def trademark_top_n(spark: SparkSession, root: str, start=DEFAULT_PERIOD[0], end=DEFAULT_PERIOD[1],
                     n: int = DEFAULT_TOP_N) -> DataFrame:
-    return products.trademark_top_n(order_wide(spark, root), start, end, n)
+    return products.trademark_top_n(_lines_of_period(spark, root, start, end), start, end, n)
 
 
 # ---------------------------------------------------------------- snapshots for streams

@@ -50,7 +50,7 @@ def allocate_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     out = []
     latest = None
     for row in frame.itertuples(index=False):
-        line = _cents(row.sku_price) * int(row.sku_num) if row.sku_price is not None else None
+        line = None if pd.isna(row.sku_price) or pd.isna(row.sku_num) else _cents(row.sku_price) * int(row.sku_num)
         orig, paid = _cents(row.original_total_amount), _cents(row.final_total_amount)
         if line is None or orig is None or paid is None:
             share = None
@@ -63,7 +63,7 @@ def allocate_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         first = seen == 0
         run_line += line or 0
         closes = (not closed and orig is not None and run_line == orig and (line != 0 or first))
-        amount = (paid - run_share) if closes else share
+        amount = share if not closes else None if paid is None else paid - run_share
         run_share += share or 0
         closed = closed or closes
         seen += 1

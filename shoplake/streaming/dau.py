@@ -23,7 +23,8 @@ DAU_DELAY = "26 hours"
 def dau_dedup(messages: DataFrame, delay: str = DAU_DELAY) -> DataFrame:
     """Launches deduplicated per (td, mid) within the watermark (streaming)."""
     launches = logs.flatten_launches(logs.decode_logs(messages))
-    return (launches.withColumn("event_time", F.timestamp_millis("ts"))
+    return (launches.filter(F.col("td").isNotNull())
+            .withColumn("event_time", F.timestamp_millis(F.when(F.col("td").isNotNull(), F.col("ts"))))
             .withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["td", "mid"])
             .select(*activity.DAU_COLUMNS))

@@ -231,11 +231,13 @@ def start_line_dedup(order_s: DataFrame, line_s: DataFrame, sink: str, checkpoin
     """Write each joined line once, with product id and name looked up per batch."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()  # read twice; the stateful join must run once
         end = batch.agg(F.max("ingest_time")).first()[0]
         skus = spu_lookup(spark, end).select(F.col("sku_id").alias("_sku_key"), "spu_id", "spu_name")
         out = (batch.join(skus, batch["_sku"] == skus["_sku_key"], "left")
                .select(*WIDE_STREAM_COLUMNS))
         write_batch(out, sink, batch_id)
+        batch.unpersist()
 
     writer = dedup_lines(order_s, line_s).writeStream.foreachBatch(per_batch) \
         .option("checkpointLocation", checkpoint)
