@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import activity, dimensions, logs
 from shoplake.plans import batch
-from shoplake.sinks.tables import merge_days, merge_keyed, write_text_by_day, write_topics
+from shoplake.sinks.tables import merge_days, merge_keyed, write_batch, write_text_by_day, write_topics
 from shoplake.sources.tables import APP_LOGS, read_messages
 
 # Snapshot table name -> catalog table it comes from.
+# These jobs read all messages, so their output is one batch that a re-run replaces.
+WHOLE = 0
 CATALOG_DIMENSIONS = {"dim_province": "base_province", "dim_sku": "sku_info", "dim_spu": "spu_info",
                       "dim_trademark": "base_trademark", "dim_category3": "base_category3"}
 
@@ -59,8 +61,8 @@ def write_dau(spark: SparkSession, root: str, target: str, group: str | None = b
     messages = (batch.source_from_offsets(spark, root, group) if group
                 else read_messages(spark, root, APP_LOGS))
     classified = logs.classify_logs(messages)
-    classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value") \
-        .write.mode("overwrite").parquet(f"{target}/_rejects/app_logs")
+    rejects = classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+    merge_keyed(spark, rejects, f"{target}/_rejects/app_logs", ["partition", "offset"], ["offset"], existing_wins=True)
     first = activity.dau_first_launch(logs.flatten_launches(logs.decode_logs(messages)))
     merge_days(spark, first.select(*activity.DAU_COLUMNS), f"{target}/dau", "td", ["mid"],
                ["ts", "th", "uid", "ar", "ba", "ch", "md", "os", "vc"])
@@ -72,16 +74,18 @@ def write_log_split(spark: SparkSession, root: str, target: str) -> None:
     routed = logs.split_logs(read_messages(spark, root, APP_LOGS))
     write_topics(routed.filter(F.col("route") != "reject").select("partition", "offset", "value",
                                                                   F.col("route").alias("target")),
-                 f"{target}/topics")
-    write_text_by_day(routed, f"{target}/archive", "archive_day")
-    routed.filter(F.col("route") == "reject").write.mode("append").parquet(f"{target}/_rejects/log_split")
+                 f"{target}/topics", batch_id=WHOLE)
+    write_text_by_day(routed, f"{target}/archive", "archive_day", batch_id=WHOLE)
+    write_batch(routed.filter(F.col("route") == "reject"), f"{target}/_rejects/log_split", WHOLE)
 
 
 def write_cdc_topics(spark: SparkSession, root: str, target: str) -> None:
     """Route both change sources to their ODS topics (one folder per target)."""
-    write_topics(batch.maxwell_cdc_router(spark, root).withColumnRenamed("row", "value"), f"{target}/ods")
-    write_topics(batch.canal_cdc_router(spark, root).withColumnRenamed("row", "value"), f"{target}/ods")
-    batch.cdc_rejects(spark, root).write.mode("append").parquet(f"{target}/_rejects/cdc")
+    write_topics(batch.maxwell_cdc_router(spark, root).withColumnRenamed("row", "value"), f"{target}/ods",
+                 batch_id=WHOLE)
+    write_topics(batch.canal_cdc_router(spark, root).withColumnRenamed("row", "value"), f"{target}/ods",
+                 batch_id=WHOLE + 1)
+    write_batch(batch.cdc_rejects(spark, root), f"{target}/_rejects/cdc", WHOLE)
 
 
 def write_order_facts(spark: SparkSession, root: str, target: str) -> None:

@@ -35,8 +35,9 @@ def test_batch_jobs_are_idempotent(spark):
 
 def test_log_split_and_cdc_topics(spark):
     root, target = data_dir("sf0.001"), run_dir(spark, "split-test")
-    jobs.write_log_split(spark, root, target)
-    jobs.write_cdc_topics(spark, root, target)
+    for _ in range(2):
+        jobs.write_log_split(spark, root, target)
+        jobs.write_cdc_topics(spark, root, target)
     topics = spark.read.parquet(f"{target}/topics")
     split = batch.log_split_archive(spark, root)
     assert topics.count() == split.filter(F.col("route") != "reject").count()
