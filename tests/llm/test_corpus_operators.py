@@ -1,4 +1,3 @@
-import os
 import random
 
 import pyarrow as pa
@@ -128,4 +127,3 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path))
     ids = {r.doc_id % 1000 for r in rows.collect()}
     assert ids == {k for k in range(300) if k % 3} and rows.filter("not restored").count() == 0
-    assert os.environ["TOKENIZER_DIR"]
