@@ -9,6 +9,9 @@ of one suffix array over the whole corpus, only suffixes that can matter are sor
 3. For the rest, the texts to the right and to the left of equal anchors are
    sorted by deep-shallow sorting.  A window repeats if another anchor's surroundings agree with
    it on both sides far enough, which the common prefixes of neighbours tell.
+4. An anchor with more than ``BLOCK`` different surroundings, such as a passage that many texts
+   quote, isn't sorted in one place.  Hashes of its windows are counted across the cluster:
+   first what neighbouring windows have in common, then the single windows that this leaves open.
 
 Windows never cross documents.  A null text counts as empty; texts under ``LENGTH`` bytes lose
 nothing.  Repeated rows are copies of each other.
@@ -34,6 +37,8 @@ LENGTH, GRAM = 400, 32
 SPAN = LENGTH - GRAM + 1
 #: Surroundings that are sorted together, and the most of one anchor that are.
 BLOCK = 2048
+#: Neighbouring windows that are first counted together around crowded anchors.
+STEP = 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(5))
 _BYTE = _RANDOM.integers(1, 2**63, 256, np.uint64)
@@ -152,16 +157,93 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(held)
 
 
-def repeated_ranges(seen: DataFrame, texts: DataFrame) -> DataFrame:
-    """Window starts that repeat around each kind of anchor: ``anchor``, ``reach``, ``low``, ``high``."""
+class _Surroundings:
+    """Hashes of stretches around the anchors of a batch, given by their distance from the anchor."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        left, right = batch["left"].to_pylist(), batch["right"].to_pylist()
+        self.before, self.after = (np.array([len(x) for x in side], np.int64) for side in (left, right))
+        text = _matrix([x.rjust(SPAN - 1, b"\0") + y for x, y in zip(left, right)], SPAN - 1 + LENGTH)
+        sums = np.cumsum(_BYTE[text] * _POWER[:text.shape[1]], axis=1, dtype=np.uint64)
+        self.sums = np.pad(sums, ((0, 0), (1, 0)))
+
+    def windows(self, row: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Whether the windows that begin ``before`` bytes ahead of the anchor lie in the text."""
+        return (before <= self.before[row]) & (LENGTH - before <= self.after[row])
+
+    def hashes(self, row: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        before, after = np.minimum(before, self.before[row]), np.minimum(after, self.after[row])
+        a, b = SPAN - 1 - before, SPAN - 1 + after
+        value = (self.sums[row, b] - self.sums[row, a]) * _INVERSE[a]
+        return mixed(value + (before * 1024 + after).astype(np.uint64)).view(np.int64)
+
+
+def _shared_and_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every ``STEP`` neighbouring windows of an anchor: hashes of what all share and of all they cover."""
+    for batch in batches:
+        around = _Surroundings(batch)
+        low = np.arange(0, SPAN, STEP)
+        row, low = np.repeat(np.arange(len(batch)), len(low)), np.tile(low, len(batch))
+        high = np.minimum(low + STEP, SPAN) - 1
+        real = np.maximum(low, LENGTH - around.after[row]) <= np.minimum(high, around.before[row])
+        row, low, high = row[real], low[real], high[real]
+        yield pa.RecordBatch.from_pydict({
+            "anchor": batch["anchor"].take(pa.array(row)), "reach": batch["reach"].take(pa.array(row)),
+            "first": pa.array(low.astype(np.int32)), "shared": pa.array(around.hashes(row, low, LENGTH - high)),
+            "whole": pa.array(around.hashes(row, high, LENGTH - low))})
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each window in the groups of ``STEP`` that ``firsts`` lists."""
+    for batch in batches:
+        around = _Surroundings(batch)
+        firsts = batch["firsts"].to_pylist()
+        row = np.repeat(np.arange(len(batch)), [len(x) * STEP for x in firsts])
+        before = (np.array([x for some in firsts for x in some], np.int64)[:, None] + np.arange(STEP)).ravel()
+        real = (before < SPAN) & around.windows(row, before)
+        row, before = row[real], before[real]
+        yield pa.RecordBatch.from_pydict({
+            "anchor": batch["anchor"].take(pa.array(row)), "reach": batch["reach"].take(pa.array(row)),
+            "before": pa.array(before.astype(np.int32)), "window": pa.array(around.hashes(row, before, LENGTH - before))})
+
+
+def crowded_ranges(sides: DataFrame) -> DataFrame:
+    """Repeated window starts around anchors of any number of surroundings, without gathering an anchor's rows.
+
+    Neighbouring windows that cover the same text as another anchor's all repeat.  Those that share
+    nothing in full with another anchor's can't.  Only the windows in between are counted one by one.
+    """
+    sides = stage(sides, "crowded-sides")
+    groups = stage(sides.mapInArrow(_shared_and_whole, "anchor long, reach long, first int, shared long, whole long"), "window-groups")
+    kinds = groups.groupBy("first", "shared", "whole").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("anchor", "reach")).alias("one"))
+    all_repeat = groups.join(kinds.filter("times > 1"), ["first", "shared", "whole"], "left_semi").select(
+        "anchor", "reach", (1 - F.least(F.col("first") + STEP, F.lit(SPAN))).alias("low"), (-F.col("first")).alias("high"))
+    open_groups = kinds.groupBy("first", "shared").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    firsts = (kinds.join(open_groups, ["first", "shared"], "left_semi")
+              .groupBy("one.anchor", "one.reach").agg(F.collect_list("first").alias("firsts")))
+    windows = stage(sides.join(firsts, ["anchor", "reach"]).mapInArrow(
+        _single_windows, "anchor long, reach long, before int, window long"), "single-windows")
+    again = windows.groupBy("before", "window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    some_repeat = windows.join(again, ["before", "window"], "left_semi").select(
+        "anchor", "reach", (-F.col("before")).alias("low"), (-F.col("before")).alias("high"))
+    return all_repeat.unionByName(some_repeat)
+
+
+def repeated_ranges(seen: DataFrame, texts: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Window starts that repeat around each kind of anchor: ``anchor``, ``reach``, ``low``, ``high``.
+
+    Anchors with up to ``block`` kinds of surroundings are sorted, the others counted.
+    """
     kinds = stage(seen.groupBy("anchor", "reach").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "at")).alias("place")), "anchor-kinds")
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    sides = (kinds.join(several, "anchor").select("anchor", "reach", "place.key", "place.at").join(texts, "key")
-             .select("anchor", "reach", F.expr(f"substring(bytes, greatest(at - {SPAN - 1}, 0) + 1, least(at, {SPAN - 1}))").alias("left"),
+    sides = (kinds.join(several, "anchor").select("anchor", "reach", "kinds", "place.key", "place.at").join(texts, "key")
+             .select("anchor", "reach", "kinds", F.expr(f"substring(bytes, greatest(at - {SPAN - 1}, 0) + 1, least(at, {SPAN - 1}))").alias("left"),
                      F.expr(f"substring(bytes, at + 1, {LENGTH})").alias("right")))
-    compared = (sides.repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_compare, "anchor long, reach long, low int, high int"))
+    compared = (sides.filter(F.col("kinds") <= block).drop("kinds").repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(_compare, "anchor long, reach long, low int, high int")
+                .unionByName(crowded_ranges(sides.filter(F.col("kinds") > block).drop("kinds"))))
     whole = kinds.filter("times > 1").select("anchor", "reach", F.lit(1 - SPAN).alias("low"), F.lit(0).alias("high"))
     return whole.unionByName(compared.join(kinds.filter("times > 1"), ["anchor", "reach"], "left_anti"))
 
@@ -185,7 +267,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
-def cut_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+def cut_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """All rows as ``id``, ``key``, ``n_bytes``, ``sha256`` and, for each distinct text that may lose
     something, ``key``, ``n_removed``, ``n_spans`` and the bytes ``kept``."""
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
@@ -195,7 +278,7 @@ def cut_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     seen = stage(all_anchors.join(again.select("anchor"), "anchor"), "repeated-anchors")
     texts = stage(rows.groupBy("key").agg(F.first("text").cast("binary").alias("bytes"))
                   .join(seen.select("key").distinct(), "key"), "suspect-texts")
-    ranges = repeated_ranges(seen, texts)
+    ranges = repeated_ranges(seen, texts, block)
     marks = (seen.distinct().join(ranges, ["anchor", "reach"]).groupBy("key")
              .agg(F.collect_list(F.col("at") + F.col("low")).alias("lows"), F.collect_list(F.col("at") + F.col("high")).alias("highs")))
     cut = texts.join(marks, "key").mapInArrow(_cut, "key long, n_removed long, n_spans long, kept binary")

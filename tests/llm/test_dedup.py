@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shoplake.llm import exact_dedup, line_runs, near_dedup, passages
 from shoplake.llm.suffix_sort import sort_strings
@@ -77,7 +78,8 @@ def test_strings_are_sorted_with_their_common_prefixes():
         assert n == (-1 if g != h else next((k for k in range(64) if a[k] != b[k]), 64))
 
 
-def test_passages_match_every_window(spark):
+@pytest.mark.parametrize("block", [passages.BLOCK, 2])
+def test_passages_match_every_window(spark, block):
     shared, rows = prose(77, 110), odd_rows()[:15]
     rows += [(50 + k, prose(200 + k, 40 + 30 * k) + shared[k:len(shared) - k] + prose(300 + k, 50), *[None] * 9) for k in range(8)]
     rows += [(70, "ab" * 700, *[None] * 9), (71, "tail " + "ab" * 230, *[None] * 9), (72, prose(9, 60) * 3, *[None] * 9)]
@@ -91,7 +93,7 @@ def test_passages_match_every_window(spark):
             if seen[text[k:k + 400]] > 1:
                 gone[k:k + 400] = True
         wanted[doc_id] = np.frombuffer(text, np.uint8)[~gone].tobytes()
-    scanned, cut = passages.cut_passages(table(spark, rows))
+    scanned, cut = passages.cut_passages(table(spark, rows), block=block)
     kept = {r.key: bytes(r.kept) for r in cut.collect()}
     found = {r.id: kept.get(r.key, texts[r.id]) for r in scanned.collect()}
     assert found == wanted
