@@ -27,7 +27,7 @@ def _is_launch(start: Column) -> Column:
 
 def _log_nodes(v: Column, with_page: bool = False) -> list[Column]:
     others = [J.text(v, f"$.common.{name}").alias(name) for name in DEVICE_FIELDS if name != "mid"]
-    page = [J.text(v, "$.page.page_id").alias("page_id")] if with_page else []
+    page = [J.node(v, "$.page").alias("page")] if with_page else []
     return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
             J.node(v, "$.common.mid").alias("_mid"), J.node(v, "$.ts").alias("_ts"),
             J.node(v, "$.start").alias("_start"), *others, *page]
@@ -105,5 +105,25 @@ def flatten_launches(logs: DataFrame) -> DataFrame:
 def page_views(messages: DataFrame) -> DataFrame:
     """Page views of decodable logs: mid, ts, td (UTC day), page_id."""
     return (classify_logs(messages, with_page=True)
+            .withColumn("page_id", J.text(F.col("page"), "$.page_id"))
             .filter(F.col("reason").isNull() & F.col("page_id").isNotNull())
             .select("mid", "ts", utc_date_from_millis(F.col("ts")).alias("td"), "page_id"))
+
+
+def page_logs(messages: DataFrame) -> DataFrame:
+    """All decodable logs with the page they show, if any, and a digest of the message body.
+
+    Columns: digest, partition, offset, mid, ts, is_launch, page_id.
+    """
+    return (classify_logs(messages, with_page=True).filter(F.col("reason").isNull())
+            .select(F.unhex(F.sha2("value", 256)).alias("digest"), "partition", "offset", "mid", "ts", "is_launch",
+                    J.string_field(F.col("page"), "$.page_id").alias("page_id")))
+
+
+def item_views(messages: DataFrame) -> DataFrame:
+    """Views of item detail pages: day, sku_id, mid, ts."""
+    page = F.col("page")
+    return (classify_logs(messages, with_page=True)
+            .filter(F.col("reason").isNull() & (J.string_field(page, "$.page_id") == "good_detail")
+                    & (J.string_field(page, "$.item_type") == "sku_id"))
+            .select(utc_date_from_millis(F.col("ts")).alias("day"), J.long_field(page, "$.item").alias("sku_id"), "mid", "ts"))

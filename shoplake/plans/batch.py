@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import activity, allocation, cdc, dimensions, logs, offsets, orders, products, revenue
+from shoplake.operators import (
+    activity, allocation, cdc, dimensions, items, logs, offsets, orders, products, revenue, visits)
 from shoplake.sources.tables import (
     APP_LOGS, CATALOG_CHANGES, TOPIC_TABLES, TRADE_CHANGES, read_messages, read_offsets)
 from shoplake.functions.timefmt import format_utc_datetime, utc_date
@@ -325,16 +326,16 @@ def encode_records(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- revenue
 
-def _lines_of_days(spark: SparkSession, root: str, first: Column, last: Column,
+def _lines_of_days(spark: SparkSession, root: str, first: Column | None = None, last: Column | None = None,
                    products_too: bool = False) -> DataFrame:
-    """Allocated lines of the orders created from day ``first`` to day ``last``.
+    """Allocated lines of the orders created from day ``first`` to day ``last``, or of all orders.
 
     Other orders are left out before the join, and attributes are looked up only for
     ``products_too``.
     """
     versions = _Versions(spark, root)
     created = (orders.decode_orders(versions.trade).withColumn("dt", utc_date(F.col("create_time")))
-               .filter(F.col("dt").between(first, last))
+               .filter(F.lit(True) if first is None else F.col("dt").between(first, last))
                .select(F.col("id").alias("_oid"), "dt", "create_time", "original_total_amount", "final_total_amount"))
     lines = orders.decode_lines(versions.trade).select(
         F.col("id").alias("order_detail_id"), "order_id", "sku_id", "order_price", "sku_num")
@@ -447,3 +448,25 @@ def order_status_timeline(spark: SparkSession, root: str) -> DataFrame:
 def page_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day, devices reaching home, goods detail, cart and trade pages in order."""
     return activity.page_funnel(logs.page_views(read_messages(spark, root, APP_LOGS)))
+
+
+# ---------------------------------------------------------------- visits and items
+
+def app_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every device's visits: length, launches, page views, entry and exit page."""
+    return visits.sessions(visits.first_deliveries(logs.page_logs(read_messages(spark, root, APP_LOGS))))
+
+
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per first day and number of days later, how many of the new devices come back."""
+    return visits.retention(_dau(spark, root))
+
+
+def item_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and item, detail page views against orders, units and revenue."""
+    return items.conversion(logs.item_views(read_messages(spark, root, APP_LOGS)), _lines_of_days(spark, root))
+
+
+def sku_price_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's periods of constant list price, with what was sold in each."""
+    return items.sales_per_price(items.price_periods(_statement_changes(spark, root)), _lines_of_days(spark, root))

@@ -432,6 +432,63 @@ UNION ALL SELECT td, 2, 'good_detail', count(*) FILTER (WHERE s2) FROM steps GRO
 UNION ALL SELECT td, 3, 'cart', count(*) FILTER (WHERE s3) FROM steps GROUP BY td
 UNION ALL SELECT td, 4, 'trade', count(*) FILTER (WHERE s4) FROM steps GROUP BY td""")
 
+APP_SESSIONS = _with(LOG_CTES + f""",
+first_sent AS (
+  SELECT "partition", "offset", mid, ts, is_launch,
+    CASE WHEN {_jtype('j', '$.page.page_id')} = 'VARCHAR' THEN {_jtext('j', '$.page.page_id')} END AS page_id
+  FROM log_reason WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") = 1),
+paused AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts, "partition", "offset") > 1800000, true) AS begins
+  FROM first_sent),
+visits AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY mid ORDER BY ts, "partition", "offset"
+    ROWS UNBOUNDED PRECEDING) AS visit
+  FROM paused)""",
+    """SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) FILTER (WHERE is_launch) AS launches,
+  count(page_id) AS page_views,
+  first(page_id ORDER BY ts, "partition", "offset") FILTER (WHERE page_id IS NOT NULL) AS entry_page,
+  last(page_id ORDER BY ts, "partition", "offset") FILTER (WHERE page_id IS NOT NULL) AS exit_page
+FROM visits GROUP BY mid, visit""")
+
+DEVICE_RETENTION = _with(LOG_CTES + """,
+cohorts AS (SELECT mid, min(td) AS cohort_day FROM dau GROUP BY mid),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY cohort_day)""",
+    """SELECT cohort_day, CAST(td - cohort_day AS INTEGER) AS day_number, count(*) AS devices, cohort_size,
+  count(*) / cohort_size AS retention
+FROM dau JOIN cohorts USING (mid) JOIN sizes USING (cohort_day) GROUP BY cohort_day, td, cohort_size""")
+
+ITEM_CONVERSION = _with(LOG_CTES + "," + ORDER_CTES + f""",
+seen AS (
+  SELECT DISTINCT {_day('ts')} AS day, {_jlong('j', '$.page.item')} AS sku_id, mid, ts FROM log_reason
+  WHERE reason IS NULL AND {_jtext('j', '$.page.page_id')} = 'good_detail' AND {_jtext('j', '$.page.item_type')} = 'sku_id'),
+viewed AS (
+  SELECT day, sku_id, count(*) AS views, count(DISTINCT mid) AS viewers FROM seen WHERE sku_id IS NOT NULL GROUP BY ALL),
+sold AS (
+  SELECT dt AS day, sku_id, count(DISTINCT order_id) AS orders, sum(sku_num) AS units, sum(final_detail_amount) AS revenue
+  FROM wide WHERE dt IS NOT NULL AND sku_id IS NOT NULL GROUP BY ALL)""",
+    """SELECT day, sku_id, coalesce(views, 0) AS views, coalesce(viewers, 0) AS viewers, coalesce(orders, 0) AS orders,
+  CAST(coalesce(units, 0) AS BIGINT) AS units, CAST(coalesce(revenue, 0) AS DECIMAL(18,2)) AS revenue
+FROM viewed FULL JOIN sold USING (day, sku_id)""")
+
+SKU_PRICE_PERIODS = _with(ORDER_CTES + f""",
+prices AS (
+  SELECT pk AS sku_id, {_jmoney('data', '$.price')} AS price, ingest_time,
+    row_number() OVER (PARTITION BY pk ORDER BY ingest_time, "partition", "offset", pos) AS n
+  FROM catalog_keyed WHERE table_name = 'sku_info' AND pk IS NOT NULL),
+starts AS (
+  SELECT a.* FROM prices a LEFT JOIN prices b ON a.sku_id = b.sku_id AND a.n = b.n + 1
+  WHERE b.n IS NULL OR a.price IS DISTINCT FROM b.price),
+periods AS (
+  SELECT sku_id, CAST(row_number() OVER (PARTITION BY sku_id ORDER BY n) AS INTEGER) AS period, price,
+    ingest_time AS valid_from, lead(ingest_time) OVER (PARTITION BY sku_id ORDER BY n) AS valid_to
+  FROM starts)""",
+    """SELECT p.*, count(w.order_detail_id) AS lines, CAST(coalesce(sum(w.sku_num), 0) AS BIGINT) AS units,
+  CAST(coalesce(sum(w.final_detail_amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM periods p LEFT JOIN wide w ON w.sku_id = p.sku_id AND (p.period = 1 OR w.create_time >= p.valid_from)
+  AND w.create_time < coalesce(p.valid_to, TIMESTAMP '9999-01-01')
+GROUP BY ALL""")
+
 # Statement per query name.  The exact per-day count is a yardstick for the
 # approximate query, not its answer, so it is kept out.
 CHECK_SQL: dict[str, str] = {
