@@ -9,7 +9,7 @@ of one suffix array over the whole corpus, only suffixes that can matter are sor
 3. For the rest, the texts to the right and to the left of equal anchors are
    sorted by deep-shallow sorting.  A window repeats if another anchor's surroundings agree with
    it on both sides far enough, which the common prefixes of neighbours tell.
-4. An anchor with more than ``BLOCK`` different surroundings, such as a passage that many texts
+4. An anchor with more than ``CROWD`` different surroundings, such as a passage that many texts
    quote, isn't sorted in one place.  Hashes of its windows are counted across the cluster:
    first what neighbouring windows have in common, then the single windows that this leaves open.
 
@@ -35,9 +35,11 @@ from shoplake.session import stage
 LENGTH, GRAM = 400, 32
 #: Places that an anchor can have in a window.
 SPAN = LENGTH - GRAM + 1
-#: Surroundings that are sorted together, and the most of one anchor that are.
+#: Surroundings that are sorted together.
 BLOCK = 2048
-#: Neighbouring windows that are first counted together around crowded anchors.
+#: The most surroundings of one anchor that one task sorts; they take about 25 MB.
+CROWD = 32_768
+#: Neighbouring windows that are compared, or first counted, together.
 STEP = 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(5))
@@ -109,23 +111,25 @@ def repeated_starts(group: np.ndarray, left: np.ndarray, right: np.ndarray,
 
     ``left`` (read away from the anchor) and ``right`` are the surroundings of the anchors of each ``group``.
     """
-    steps = np.arange(SPAN)
-    key = np.zeros((len(group), SPAN), np.int64)
-    for strings, needed in ((left, steps), (right, LENGTH - steps)):
-        order, shared = sort_strings(strings, group)
-        parted = (shared[:, None] < needed) | (shared[:, None] < 0)
-        classes = np.empty_like(key)
-        classes[order] = np.cumsum(parted, axis=0)
-        key = key * (len(group) + 1) + classes
-    inside = (steps <= n_left[:, None]) & (LENGTH - steps <= n_right[:, None])
-    key = np.where(inside, key, -1 - np.arange(len(group))[:, None])
-    order = np.argsort(key, axis=0)
-    ranked = np.take_along_axis(key, order, 0)
-    same = np.zeros_like(inside)
-    same[1:] = ranked[1:] == ranked[:-1]
-    same[:-1] |= same[1:]
-    out = np.empty_like(same)
-    np.put_along_axis(out, order, same, 0)
+    sides = sort_strings(left, group), sort_strings(right, group)
+    out = np.empty((len(group), SPAN), bool)
+    for steps in np.array_split(np.arange(SPAN), SPAN // STEP):
+        key = np.zeros((len(group), len(steps)), np.int64)
+        for (order, shared), needed in zip(sides, (steps, LENGTH - steps)):
+            parted = (shared[:, None] < needed) | (shared[:, None] < 0)
+            classes = np.empty_like(key)
+            classes[order] = np.cumsum(parted, axis=0)
+            key = key * (len(group) + 1) + classes
+        inside = (steps <= n_left[:, None]) & (LENGTH - steps <= n_right[:, None])
+        key = np.where(inside, key, -1 - np.arange(len(group))[:, None])
+        order = np.argsort(key, axis=0)
+        ranked = np.take_along_axis(key, order, 0)
+        same = np.zeros_like(inside)
+        same[1:] = ranked[1:] == ranked[:-1]
+        same[:-1] |= same[1:]
+        part = np.empty_like(same)
+        np.put_along_axis(part, order, same, 0)
+        out[:, steps] = part
     return out
 
 
@@ -178,9 +182,14 @@ class _Surroundings:
         return mixed(value + (before * 1024 + after).astype(np.uint64)).view(np.int64)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most 1,024, which keeps their hashes small."""
+    return (batch.slice(a, 1024) for batch in batches for a in range(0, len(batch), 1024))
+
+
 def _shared_and_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every ``STEP`` neighbouring windows of an anchor: hashes of what all share and of all they cover."""
-    for batch in batches:
+    for batch in _pieces(batches):
         around = _Surroundings(batch)
         low = np.arange(0, SPAN, STEP)
         row, low = np.repeat(np.arange(len(batch)), len(low)), np.tile(low, len(batch))
@@ -195,7 +204,7 @@ def _shared_and_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of each window in the groups of ``STEP`` that ``firsts`` lists."""
-    for batch in batches:
+    for batch in _pieces(batches):
         around = _Surroundings(batch)
         firsts = batch["firsts"].to_pylist()
         row = np.repeat(np.arange(len(batch)), [len(x) * STEP for x in firsts])
@@ -213,7 +222,6 @@ def crowded_ranges(sides: DataFrame) -> DataFrame:
     Neighbouring windows that cover the same text as another anchor's all repeat.  Those that share
     nothing in full with another anchor's can't.  Only the windows in between are counted one by one.
     """
-    sides = stage(sides, "crowded-sides")
     groups = stage(sides.mapInArrow(_shared_and_whole, "anchor long, reach long, first int, shared long, whole long"), "window-groups")
     kinds = groups.groupBy("first", "shared", "whole").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("anchor", "reach")).alias("one"))
@@ -230,20 +238,34 @@ def crowded_ranges(sides: DataFrame) -> DataFrame:
     return all_repeat.unionByName(some_repeat)
 
 
-def repeated_ranges(seen: DataFrame, texts: DataFrame, block: int = BLOCK) -> DataFrame:
+def _around(at: str) -> list[str]:
+    """SQL for the ``left`` and ``right`` surroundings of an anchor ``at`` a place of ``bytes``."""
+    return [f"substring(bytes, greatest({at} - {SPAN - 1}, 0) + 1, least({at}, {SPAN - 1})) AS left",
+            f"substring(bytes, {at} + 1, {LENGTH}) AS right"]
+
+
+def suspect_texts(rows: DataFrame, seen: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each distinct text with repeated anchors: ``key``, ``bytes`` and what lies ``around`` the ``crowded`` kinds in it.
+
+    Cutting these surroundings out here spares the texts another shuffle.
+    """
+    places = crowded.groupBy("place.key").agg(F.collect_list(F.struct("anchor", "reach", "place.at")).alias("places"))
+    return (rows.groupBy("key").agg(F.first("text").cast("binary").alias("bytes"))
+            .join(seen.select("key").distinct().join(places, "key", "left"), "key")
+            .select("key", "bytes", F.expr(
+                f"transform(places, p -> struct(p.anchor, p.reach, {', '.join(_around('p.at'))}))").alias("around")))
+
+
+def repeated_ranges(kinds: DataFrame, few: DataFrame, texts: DataFrame) -> DataFrame:
     """Window starts that repeat around each kind of anchor: ``anchor``, ``reach``, ``low``, ``high``.
 
-    Anchors with up to ``block`` kinds of surroundings are sorted, the others counted.
+    The surroundings of the ``few`` kinds are sorted, those of crowded anchors counted.
     """
-    kinds = stage(seen.groupBy("anchor", "reach").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "at")).alias("place")), "anchor-kinds")
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    sides = (kinds.join(several, "anchor").select("anchor", "reach", "kinds", "place.key", "place.at").join(texts, "key")
-             .select("anchor", "reach", "kinds", F.expr(f"substring(bytes, greatest(at - {SPAN - 1}, 0) + 1, least(at, {SPAN - 1}))").alias("left"),
-                     F.expr(f"substring(bytes, at + 1, {LENGTH})").alias("right")))
-    compared = (sides.filter(F.col("kinds") <= block).drop("kinds").repartition("anchor").sortWithinPartitions("anchor")
+    sides = (few.select("anchor", "reach", "place.key", "place.at").join(texts.select("key", "bytes"), "key")
+             .selectExpr("anchor", "reach", *_around("at")))
+    compared = (sides.repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_compare, "anchor long, reach long, low int, high int")
-                .unionByName(crowded_ranges(sides.filter(F.col("kinds") > block).drop("kinds"))))
+                .unionByName(crowded_ranges(texts.select(F.inline("around")))))
     whole = kinds.filter("times > 1").select("anchor", "reach", F.lit(1 - SPAN).alias("low"), F.lit(0).alias("high"))
     return whole.unionByName(compared.join(kinds.filter("times > 1"), ["anchor", "reach"], "left_anti"))
 
@@ -268,18 +290,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+                 crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
     """All rows as ``id``, ``key``, ``n_bytes``, ``sha256`` and, for each distinct text that may lose
-    something, ``key``, ``n_removed``, ``n_spans`` and the bytes ``kept``."""
+    something, ``key``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
+
+    Surroundings of anchors that have more than ``crowd`` kinds of them are counted instead of sorted.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     scanned = stage(anchor_table(rows), "anchors")
     all_anchors = scanned.select("key", F.inline("anchors"))
     again = all_anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
     seen = stage(all_anchors.join(again.select("anchor"), "anchor"), "repeated-anchors")
-    texts = stage(rows.groupBy("key").agg(F.first("text").cast("binary").alias("bytes"))
-                  .join(seen.select("key").distinct(), "key"), "suspect-texts")
-    ranges = repeated_ranges(seen, texts, block)
+    kinds = stage(seen.groupBy("anchor", "reach").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "at")).alias("place")), "anchor-kinds")
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    few, crowded = (kinds.join(several.filter(size), "anchor") for size in (F.col("kinds") <= crowd, F.col("kinds") > crowd))
+    texts = stage(suspect_texts(rows, seen, crowded), "suspect-texts")
+    ranges = repeated_ranges(kinds, few, texts)
     marks = (seen.distinct().join(ranges, ["anchor", "reach"]).groupBy("key")
              .agg(F.collect_list(F.col("at") + F.col("low")).alias("lows"), F.collect_list(F.col("at") + F.col("high")).alias("highs")))
-    cut = texts.join(marks, "key").mapInArrow(_cut, "key long, n_removed long, n_spans long, kept binary")
+    cut = texts.select("key", "bytes").join(marks, "key").mapInArrow(_cut, "key long, n_removed long, n_spans long, kept binary")
     return scanned.select("id", "key", "n_bytes", "sha256"), cut
