@@ -61,6 +61,9 @@ DIMENSIONS = {
     "user_info": {"id": _long("id"), "gender": _text("gender"), "birthday": _date("birthday")},
 }
 
+# Dimension name -> catalog table it comes from.
+CATALOG_DIMENSIONS = {"province": "base_province", "sku": "sku_info", "spu": "spu_info",
+                      "trademark": "base_trademark", "category3": "base_category3"}
 
 TRADE_ORDER = ["partition", "offset"]
 CATALOG_ORDER = ["partition", "offset", "pos"]
@@ -128,5 +131,18 @@ def first_versions(versions: DataFrame, table: str) -> DataFrame:
     return versions.filter(F.col("table_name") == table).select("pk", "first.*")
 
 
-def decode(data: Column, readers: dict) -> list[Column]:
-    return [reader(data).alias(name) for name, reader in readers.items()]
+def stack_dimensions(tables: dict[str, DataFrame]) -> DataFrame:
+    """Dimension tables under each other, one row per (dimension, id), with their shared columns.
+
+    Cells that a dimension has no column for are null.
+    """
+    shared = {"spu_id": "long", "tm_id": "long", "category3_id": "long", "area_code": "string",
+              "iso_code": "string", "age_group": "string", "gender_name": "string"}
+    stacked = None
+    for dimension_name, table in tables.items():
+        label = [F.col(c) for c in ("name", f"{dimension_name}_name") if c in table.columns]
+        part = table.select(
+            F.lit(dimension_name).alias("dimension"), "id", (label or [F.lit(None).cast("string")])[0].alias("name"),
+            *[F.col(c) if c in table.columns else F.lit(None).cast(kind).alias(c) for c, kind in shared.items()])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import activity, dimensions, logs
 from shoplake.plans import batch
-from shoplake.sinks.tables import merge_days, merge_keyed, write_batch, write_text_by_day, write_topics
+from shoplake.sinks.snapshots import merge_keyed
+from shoplake.sinks.tables import merge_days, write_batch, write_text_by_day, write_topics
 from shoplake.sources.tables import APP_LOGS, read_messages
 
-# Snapshot table name -> catalog table it comes from.
 # These jobs read all messages, so their output is one batch that a re-run replaces.
 WHOLE = 0
-CATALOG_DIMENSIONS = {"dim_province": "base_province", "dim_sku": "sku_info", "dim_spu": "spu_info",
-                      "dim_trademark": "base_trademark", "dim_category3": "base_category3"}
 
 
 def write_order_wide(spark: SparkSession, root: str, target: str) -> None:
@@ -37,9 +35,9 @@ def write_dimensions(spark: SparkSession, root: str, target: str, as_of=batch.DE
     does not.
     """
     versions = batch._Versions(spark, root)
-    for name, table in CATALOG_DIMENSIONS.items():
+    for name, table in dimensions.CATALOG_DIMENSIONS.items():
         merge_keyed(spark, dimensions.dimension(versions.catalog, table, with_position=True),
-                    f"{target}/{name}", ["id"], ["last_pos"])
+                    f"{target}/dim_{name}", ["id"], ["last_pos"])
     merge_keyed(spark, dimensions.dim_user(versions.trade, as_of, with_position=True),
                 f"{target}/dim_user", ["id"], ["last_pos"])
 

@@ -93,28 +93,3 @@ def write_text_by_day(df: DataFrame, path: str, day: str, text: str = "value",
          .partitionBy(BATCH, day).text(path))
     else:
         out.write.mode("append").partitionBy(day).text(path)
-
-
-def merge_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: list[str],
-                keep: str = "last", existing_wins: bool = False) -> None:
-    """Upsert rows into a keyed snapshot table: per key the row with the
-    highest (``keep='last'``) or lowest (``'first'``) ``order`` wins; with
-    ``existing_wins`` a key already in the table keeps its stored row.
-
-    The merged snapshot is staged in a fresh folder and then replaces the
-    table.  Replaying updates already applied leaves the table unchanged.
-    For very large snapshots use ``MERGE INTO`` on a table format instead.
-    """
-    merged = updates.withColumn("_new", F.lit(1))
-    if path_exists(spark, path):
-        merged = (spark.read.parquet(path).select(*updates.columns).withColumn("_new", F.lit(0))
-                  .unionByName(merged))
-    if existing_wins:
-        w = Window.partitionBy(*keys).orderBy(F.col("_new"), *[
-            F.col(c).asc() if keep == "first" else F.col(c).desc() for c in order])
-        kept = merged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    else:
-        kept = resolve(merged, keys, [*order, "_new"], keep)
-    staged = run_dir(spark, "merge-keyed")
-    kept.drop("_new").write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import batch, jobs
 from shoplake.session import run_dir
+from shoplake.sinks.snapshots import read_snapshot
 from shoplake.sources.stream import read_message_files
 from shoplake.sources.tables import APP_LOGS, TRADE_CHANGES, read_messages
 from shoplake.streaming import routers
@@ -26,8 +27,8 @@ def test_batch_jobs_are_idempotent(spark):
     wide = spark.read.parquet(f"{target}/order_wide")
     assert rows(wide, "order_detail_id", "final_detail_amount") == rows(
         batch.order_wide(spark, root), "order_detail_id", "final_detail_amount")
-    assert rows(spark.read.parquet(f"{target}/dim_sku"), "id", "price") == rows(batch.dim_sku(spark, root), "id", "price")
-    assert rows(spark.read.parquet(f"{target}/consumed_users"), "user_id", "first_order_id") == rows(
+    assert rows(read_snapshot(spark, f"{target}/dim_sku"), "id", "price") == rows(batch.dim_sku(spark, root), "id", "price")
+    assert rows(read_snapshot(spark, f"{target}/consumed_users"), "user_id", "first_order_id") == rows(
         batch.consumed_users(spark, root), "user_id", "first_order_id")
     assert rows(spark.read.parquet(f"{target}/dau"), "td", "mid", "ts") == rows(
         batch.dau_daily(spark, root), "td", "mid", "ts")
