@@ -59,3 +59,17 @@ ORDER_WIDE = StructType([
     StructField("tm_name", StringType()),
     StructField("category3_name", StringType()),
 ])
+
+# Stored dimension snapshots; ``last_pos`` is the source position of the change a row comes from.
+_CATALOG_POSITION = "last_pos struct<partition: int, offset: long, pos: int>"
+DIMENSION_TABLES = {
+    "province": "id long, name string, region_id long, area_code string, iso_code string, "
+                f"iso_code_3166_2 string, {_CATALOG_POSITION}",
+    "user": "id long, gender string, birthday date, age_group string, gender_name string, "
+            "last_pos struct<partition: int, offset: long>",
+    "sku": "id long, spu_id long, price decimal(18,2), sku_name string, sku_desc string, weight double, tm_id long, "
+           f"category3_id long, sku_default_img string, create_time timestamp, {_CATALOG_POSITION}",
+    "spu": f"id long, spu_name string, description string, category3_id long, tm_id long, {_CATALOG_POSITION}",
+    "trademark": f"id long, name string, {_CATALOG_POSITION}",
+    "category3": f"id long, name string, category2_id long, {_CATALOG_POSITION}",
+}

@@ -20,12 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplake.operators import cdc, orders, products
-from shoplake.sinks.tables import read_batches, resolve, write_batch
-from shoplake.streaming import allocation_state
+from shoplake.sinks.tables import read_batches, resolve, write_batch, write_topics
+from shoplake.streaming import allocation_state, first_version_state
+from shoplake.streaming.dimensions import read_dimension
 
-# The per-order state function runs in Python workers; ship its module's
+# The per-order state functions run in Python workers; ship their modules'
 # code with the task so executors need no installed copy of this package.
 pyspark.cloudpickle.register_pickle_by_value(allocation_state)
+pyspark.cloudpickle.register_pickle_by_value(first_version_state)
+
+ORDER_FACT_TOPIC = "DWD_ORDER_INFO"
 
 JOIN_WITHIN_SECONDS = 10
 DELAY = "1 minute"
@@ -146,6 +150,24 @@ def start_allocation(order_s: DataFrame, line_s: DataFrame, allocated_path: str,
 
 # ---------------------------------------------------------------- first orders
 
+def record_first_orders(batch: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """Flag a batch's orders and record the first order of each user new to the state.
+
+    State rows are written under the batch id, so a replay rewrites the same rows.
+    """
+    spark = batch.sparkSession
+    known = read_batches(spark, state_path, before=batch_id)
+    firsts = orders.first_order_ids(batch)
+    if known is not None:
+        firsts = firsts.join(known.select("user_id"), "user_id", "left_anti")
+    write_batch(firsts.select("user_id", F.lit("1").alias("if_consumed"), "first_order_id"),
+                state_path, batch_id)
+    state = read_batches(spark, state_path, before=batch_id + 1)
+    if state is None:
+        return batch.withColumn("if_first_order", F.lit("0"))
+    return orders.flag_first_orders(batch, state)
+
+
 def start_first_orders(order_s: DataFrame, output_path: str, state_path: str, checkpoint: str,
                        available_now: bool = True, every: str = "4 seconds") -> StreamingQuery:
     """Flag first orders across batches, remembering customers in a state table.
@@ -159,19 +181,9 @@ def start_first_orders(order_s: DataFrame, output_path: str, state_path: str, ch
     its first captured version.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        known = read_batches(spark, state_path, before=batch_id)
-        firsts = orders.first_order_ids(batch)
-        if known is not None:
-            firsts = firsts.join(known.select("user_id"), "user_id", "left_anti")
-        write_batch(firsts.select("user_id", F.lit("1").alias("if_consumed"), "first_order_id"),
-                    state_path, batch_id)
-        state = read_batches(spark, state_path).filter(F.col("batch_id") <= batch_id)
-        marks = state.select(F.col("first_order_id").alias("_first"))
-        flagged = (batch.join(marks, batch["id"] == marks["_first"], "left")
-                   .withColumn("if_first_order", F.when(F.col("_first").isNotNull(), "1").otherwise("0"))
-                   .select("id", "user_id", "create_time", "if_first_order", "partition", "offset"))
+        flagged = record_first_orders(batch, state_path, batch_id).select(
+            "id", "user_id", "create_time", "if_first_order", "partition", "offset")
         write_batch(flagged, output_path, batch_id)
         batch.unpersist()
 
@@ -186,26 +198,54 @@ def read_first_orders(spark: SparkSession, output_path: str) -> DataFrame:
                                                                 "if_first_order")
 
 
+# ---------------------------------------------------------------- order facts
+
+def start_order_facts(messages: DataFrame, dimensions_path: str, output: str, checkpoint: str,
+                      available_now: bool = True, every: str = "4 seconds") -> StreamingQuery:
+    """Enrich each order once, in its first version, and publish it.
+
+    Keyed state remembers which orders have passed, so updates and re-sent
+    orders add nothing.  Province and customer attributes come from the
+    newest snapshots at each batch; an order never waits for them.
+    Writes ``facts``, ``consumed_users`` and ``topics`` under ``output``, by batch id.
+    """
+    changes = cdc.route_row_changes(messages).filter(F.col("table_name") == "order_info").select(
+        cdc.primary_key(F.col("table_name"), F.col("data")).alias("id"), "partition", "offset", "row")
+    firsts = changes.filter(F.col("id").isNotNull()).groupBy("id").applyInPandasWithState(
+        first_version_state.first_version, first_version_state.FIRST_VERSION, "passed boolean", "append",
+        GroupStateTimeout.NoTimeout)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = (batch.withColumn("data", F.parse_json("row"))
+               .select("id", *orders.order_fields(F.col("data"))).persist())
+        flagged = record_first_orders(new, f"{output}/consumed_users", batch_id)
+        facts = orders.enrich_orders(flagged, read_dimension(spark, dimensions_path, "province"),
+                                     read_dimension(spark, dimensions_path, "user"))
+        facts = facts.select(*orders.ENRICHED_ORDER_COLUMNS).persist()
+        write_batch(facts, f"{output}/facts", batch_id)
+        write_topics(facts.select(F.to_json(F.struct("*")).alias("value"), F.lit(ORDER_FACT_TOPIC).alias("target")),
+                     f"{output}/topics", batch_id=batch_id)
+        facts.unpersist()
+        new.unpersist()
+
+    writer = firsts.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, every).start()
+
+
 # ---------------------------------------------------------------- dimension refresh
 
-def start_dim_refresh(line_s: DataFrame, output_path: str, checkpoint: str,
-                      dimensions_at: Callable[[SparkSession, object], tuple[DataFrame, ...]],
+def start_dim_refresh(line_s: DataFrame, output_path: str, checkpoint: str, dimensions_path: str,
                       available_now: bool = True, every: str = "5 seconds") -> StreamingQuery:
     """Enrich each batch of lines with the dimension rows current at that batch.
 
-    ``dimensions_at(spark, batch_end)`` returns (sku, spu, trademark,
-    category) snapshots as of the batch's last ingest time; it is called
-    every batch, so an item added after the job started is seen from the
-    next batch on.
+    The snapshots under ``dimensions_path`` are read again in every batch, so
+    an item added after the job started is seen from the next batch on.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        end = batch.agg(F.max("ingest_time")).first()[0]
-        if end is not None:
-            sku, spu, tm, cat = dimensions_at(spark, end)
-            write_batch(orders.enrich_lines(batch, sku, spu, tm, cat), output_path, batch_id)
-        batch.unpersist()
+        tables = [read_dimension(batch.sparkSession, dimensions_path, name)
+                  for name in ("sku", "spu", "trademark", "category3")]
+        write_batch(orders.enrich_lines(batch, *tables), output_path, batch_id)
 
     writer = line_s.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()
