@@ -6,13 +6,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-FIRST_VERSION = "id long, row string"
+FIRST_VERSION = "table_name string, id long, partition int, offset long, ingest_micros long, row string"
 
 
 def first_version(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """The row image with the lowest source position, once per key, whatever versions follow."""
+    """The row with the lowest source position, once per table and id, whatever versions follow."""
     rows = pd.concat(list(frames))
     if not state.exists:
         state.update((True,))
-        first = rows.sort_values(["partition", "offset"]).head(1)
-        yield pd.DataFrame({"id": [key[0]], "row": first["row"].tolist()})
+        yield rows.sort_values(["partition", "offset"]).head(1)

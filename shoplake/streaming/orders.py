@@ -53,6 +53,40 @@ def line_stream(messages: DataFrame) -> DataFrame:
     return orders.line_rows(cdc.route_row_changes(messages))
 
 
+def first_versions(messages: DataFrame, tables: list[str]) -> DataFrame:
+    """The first version of each row of ``tables`` by source position, once, from a trade change stream.
+
+    Keyed state remembers which rows have passed, so the order in which
+    files or tasks deliver a batch doesn't matter.
+    """
+    changes = cdc.route_row_changes(messages).filter(F.col("table_name").isin(tables)).select(
+        "table_name", cdc.primary_key(F.col("table_name"), F.col("data")).alias("id"), "partition", "offset",
+        F.unix_micros("ingest_time").alias("ingest_micros"), "row")
+    return changes.filter(F.col("id").isNotNull()).groupBy("table_name", "id").applyInPandasWithState(
+        first_version_state.first_version, first_version_state.FIRST_VERSION, "passed boolean", "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def row_images(versions: DataFrame) -> DataFrame:
+    """Stored first versions as routed changes, ready for ``order_rows`` and ``line_rows``."""
+    return versions.select("table_name", "partition", "offset",
+                           F.timestamp_micros("ingest_micros").alias("ingest_time"), F.parse_json("row").alias("data"))
+
+
+def start_first_versions(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                         every: str = "4 seconds") -> StreamingQuery:
+    """Log each order and order line once, in its first version; the join streams read this log."""
+    writer = (first_versions(messages, ["order_info", "order_detail"]).writeStream.format("parquet")
+              .partitionBy("table_name").option("path", path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, every).start()
+
+
+def read_first_versions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The logged orders and order lines as two streams."""
+    log = row_images(spark.readStream.schema(first_version_state.FIRST_VERSION).parquet(path))
+    return orders.order_rows(log), orders.line_rows(log)
+
+
 def join_streams(order_s: DataFrame, line_s: DataFrame, within_seconds: int = JOIN_WITHIN_SECONDS,
                  delay: str = DELAY, watermarked: bool = False) -> DataFrame:
     """Interval join of order and line streams on creation time.
@@ -91,12 +125,11 @@ def dedup_lines(order_s: DataFrame, line_s: DataFrame, within_seconds: int = JOI
                 delay: str = DELAY) -> DataFrame:
     """Each joined line once, carrying the first version of its order.
 
-    Orders and lines are first reduced to their first arriving version, so
-    a later status update never re-enters the join; the joined rows are
-    then deduplicated by line id within the watermark.  All changes of one
-    row share a source partition, which one task reads in offset order,
-    and a shuffle keeps the order of rows coming from one task, so the
-    first version wins even when an update arrives in the same batch.
+    Feed it from ``read_first_versions``: then each order and line arrives
+    once, in its first version by source position.  Other inputs are reduced
+    to the version that arrives first, so a later status update never
+    re-enters the join.  Joined rows are deduplicated by line id within the
+    watermark.
     """
     o = first_seen(order_s, "id", delay)
     line = first_seen(line_s, "id", delay)
@@ -209,16 +242,11 @@ def start_order_facts(messages: DataFrame, dimensions_path: str, output: str, ch
     newest snapshots at each batch; an order never waits for them.
     Writes ``facts``, ``consumed_users`` and ``topics`` under ``output``, by batch id.
     """
-    changes = cdc.route_row_changes(messages).filter(F.col("table_name") == "order_info").select(
-        cdc.primary_key(F.col("table_name"), F.col("data")).alias("id"), "partition", "offset", "row")
-    firsts = changes.filter(F.col("id").isNotNull()).groupBy("id").applyInPandasWithState(
-        first_version_state.first_version, first_version_state.FIRST_VERSION, "passed boolean", "append",
-        GroupStateTimeout.NoTimeout)
+    firsts = first_versions(messages, ["order_info"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = (batch.withColumn("data", F.parse_json("row"))
-               .select("id", *orders.order_fields(F.col("data"))).persist())
+        new = orders.order_rows(row_images(batch)).persist()
         flagged = record_first_orders(new, f"{output}/consumed_users", batch_id)
         facts = orders.enrich_orders(flagged, read_dimension(spark, dimensions_path, "province"),
                                      read_dimension(spark, dimensions_path, "user"))
