@@ -61,10 +61,13 @@ def _sliding(values: np.ndarray, best: np.ufunc, idle: int) -> np.ndarray:
     return best(back[:len(values)], ahead[SPAN - 1:][:len(values)])
 
 
-def find_anchors(data: np.ndarray, border: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchors of all windows: their places, hashes and hashes of all text in reach."""
-    for a in range(0, len(data), CHUNK):
-        low, high = max(a - SPAN, 0), min(a + CHUNK + 2 * LENGTH, len(data))
+def find_anchors(data: np.ndarray, border: np.ndarray, chunk: int = CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Anchors of all windows: their places, hashes and hashes of all text in reach.
+
+    Windows are taken in steps of ``chunk``.  An anchor that windows of two steps share is found by both.
+    """
+    for a in range(0, len(data), chunk):
+        low, high = max(a - SPAN, 0), min(a + chunk + 2 * LENGTH, len(data))
         part = data[low:high]
         if len(part) < LENGTH:
             continue
@@ -73,7 +76,7 @@ def find_anchors(data: np.ndarray, border: np.ndarray) -> Iterator[tuple[np.ndar
         value = mixed((sums[GRAM:] - sums[:-GRAM]) * _INVERSE[:grams])
         place = np.arange(low, low + grams)
         text = np.searchsorted(border, place, side="right")
-        whole = (place + LENGTH <= border[text]) & (place >= a) & (place < a + CHUNK)
+        whole = (place + LENGTH <= border[text]) & (place >= a) & (place < a + chunk)
         lowest = np.where(whole, _sliding(value, np.minimum, 2**64 - 1), np.uint64(0))
         chosen = np.flatnonzero(value == _sliding(lowest[::-1], np.maximum, 0)[::-1])
         at, text = place[chosen], text[chosen]
@@ -82,15 +85,19 @@ def find_anchors(data: np.ndarray, border: np.ndarray) -> Iterator[tuple[np.ndar
         yield at, value[chosen], mixed(reach + (right - at).astype(np.uint64) * np.uint64(1 << 20) + (at - left).astype(np.uint64))
 
 
-def anchor_table(rows: DataFrame) -> DataFrame:
-    """``id``, ``key``, ``n_bytes``, ``sha256`` and the ``anchors`` of each row of ``id``, ``key``, ``text``."""
+def anchor_table(rows: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """``id``, ``key``, ``n_bytes``, ``sha256`` and the ``anchors`` of each row of ``id``, ``key``, ``text``.
+
+    Each place is listed once, so that an anchor counts as repeated only if it is found in two places.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in text_chunks(batch["text"]):
+            for texts in text_chunks(batch["text"], chunk):
                 data, border = text_bytes(texts)
-                found = [np.concatenate(x) for x in zip(*find_anchors(data, border))] or [np.zeros(0, np.uint64)] * 3
-                at, value, reach = found[0].astype(np.int64), found[1].view(np.int64), found[2].view(np.int64)
+                found = [np.concatenate(x) for x in zip(*find_anchors(data, border, chunk))] or [np.zeros(0, np.uint64)] * 3
+                at, once = np.unique(found[0].astype(np.int64), return_index=True)
+                value, reach = found[1][once].view(np.int64), found[2][once].view(np.int64)
                 text = np.searchsorted(border, at, side="right") - 1
                 anchors = pa.StructArray.from_arrays(
                     [pa.array(value), pa.array(reach), pa.array((at - border[text]).astype(np.int32))], ["anchor", "reach", "at"])
@@ -290,14 +297,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
+                 crowd: int = CROWD, chunk: int = CHUNK) -> tuple[DataFrame, DataFrame]:
     """All rows as ``id``, ``key``, ``n_bytes``, ``sha256`` and, for each distinct text that may lose
     something, ``key``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     Surroundings of anchors that have more than ``crowd`` kinds of them are counted instead of sorted.
+    Texts are scanned in steps of ``chunk`` bytes, at most ``CHUNK``.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    scanned = stage(anchor_table(rows), "anchors")
+    scanned = stage(anchor_table(rows, chunk), "anchors")
     all_anchors = scanned.select("key", F.inline("anchors"))
     again = all_anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
     seen = stage(all_anchors.join(again.select("anchor"), "anchor"), "repeated-anchors")

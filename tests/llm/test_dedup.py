@@ -78,8 +78,8 @@ def test_strings_are_sorted_with_their_common_prefixes():
         assert n == (-1 if g != h else next((k for k in range(64) if a[k] != b[k]), 64))
 
 
-@pytest.mark.parametrize("crowd", [passages.CROWD, 2])
-def test_passages_match_every_window(spark, crowd):
+@pytest.mark.parametrize(("crowd", "chunk"), [(passages.CROWD, passages.CHUNK), (2, passages.CHUNK), (passages.CROWD, 500)])
+def test_passages_match_every_window(spark, crowd, chunk):
     shared, rows = prose(77, 110), odd_rows()[:15]
     rows += [(50 + k, prose(200 + k, 40 + 30 * k) + shared[k:len(shared) - k] + prose(300 + k, 50), *[None] * 9) for k in range(8)]
     rows += [(70, "ab" * 700, *[None] * 9), (71, "tail " + "ab" * 230, *[None] * 9), (72, prose(9, 60) * 3, *[None] * 9)]
@@ -93,7 +93,7 @@ def test_passages_match_every_window(spark, crowd):
             if seen[text[k:k + 400]] > 1:
                 gone[k:k + 400] = True
         wanted[doc_id] = np.frombuffer(text, np.uint8)[~gone].tobytes()
-    scanned, cut = passages.cut_passages(table(spark, rows), crowd=crowd)
+    scanned, cut = passages.cut_passages(table(spark, rows), crowd=crowd, chunk=chunk)
     kept = {r.key: bytes(r.kept) for r in cut.collect()}
     found = {r.id: kept.get(r.key, texts[r.id]) for r in scanned.collect()}
     assert found == wanted
