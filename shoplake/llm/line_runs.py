@@ -8,6 +8,9 @@ class whose suffixes agree in ``RUN`` lines is an interval of the suffix array w
 common prefix of that length.  Its first suffix stays; the lines at the others are
 deleted.  Overlapping and adjoining intervals make up the maximal repeated runs.
 
+A single line is a run too if it has ``LONG`` words or is a whole document.  Short lines in
+longer documents, such as headings, stay unless their neighbours repeat with them.
+
 The first copy is the one with the smallest id (null ids last) and line.  Lines are separated by
 ``\\n`` and compared as they are.  A null text stays null and an empty one is one empty line.  Rows with equal id
 and text are treated alike, as one document.
@@ -22,6 +25,12 @@ from shoplake.session import stage
 
 #: Lines that must repeat together.
 RUN = 2
+#: Words from which on a line counts as a run by itself.
+LONG = 50
+#: Scripts written without spaces; each of their characters counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: Matches a line of ``LONG`` words, and reads no further than these.
+_LONG_LINE = (rf"\A(?:[\x20\x09-\x0D]*+(?:[\x00-\x08\x0E-\x1F\x21-\x7F[^\x00-\x7F{_UNSPACED}]]++|[{_UNSPACED}])){{{LONG}}}+")
 
 
 def _lines(text: str) -> Column:
@@ -46,18 +55,30 @@ def repeated_suffixes(lines: DataFrame, run: int) -> DataFrame:
         length += step
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """All places of the lines that repeat and are a run by themselves (``alone``) in one place at least."""
+    names = lines.groupBy("name").agg(F.count(F.lit(1)).alias("times"), F.max("alone").alias("any")).filter("times > 1 and any")
+    return lines.join(names.select("name"), "name", "left_semi")
+
+
 def later_copies(docs: DataFrame, run: int = RUN) -> DataFrame:
     """The lines to delete from each document: ``doc``, ``lines`` (sorted) and ``runs``, how many runs they form.
 
     ``docs`` has ``doc`` (a key of id and text), ``id`` and ``text``.
     """
-    lines = stage(docs.select("doc", "id", F.posexplode(_lines("text")).alias("line", "text"))
-                  .select("doc", "id", "line", F.xxhash64("text").alias("name")).distinct(), "line-ids")
-    suffixes = stage(repeated_suffixes(lines, run), "suffixes")
+    # A word takes two bytes at least, with the space after it or in an unspaced script.
+    long = (F.octet_length("text") >= 2 * LONG - 1) & F.col("text").rlike(_LONG_LINE)
+    lines = stage(docs.select("doc", "id", (~F.contains("text", F.lit("\n"))).alias("whole"),
+                              F.posexplode(_lines("text")).alias("line", "text"))
+                  .select("doc", "id", "line", F.xxhash64("text").alias("name"), (F.col("whole") | long).alias("alone"))
+                  .distinct(), "line-ids")
+    columns = ["doc", "id", "line", "name"]
+    suffixes = stage(repeated_suffixes(lines.select(columns), run).select(*columns, F.lit(run).alias("length"), F.lit(True).alias("alone"))
+                     .unionByName(repeated_lines(lines).select(*columns, F.lit(1).alias("length"), "alone")), "suffixes")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "doc", "line")
-    first = suffixes.groupBy("name").agg(F.min(place).alias("first"))
-    later = suffixes.join(first, "name").filter(place != F.col("first"))
-    gone = later.select("doc", F.explode(F.sequence("line", F.col("line") + run - 1)).alias("line")).distinct()
+    first = suffixes.groupBy("length", "name").agg(F.min(place).alias("first"))
+    later = suffixes.filter("alone").join(first, ["length", "name"]).filter(~place.eqNullSafe(F.col("first")))
+    gone = later.select("doc", F.explode(F.sequence("line", F.col("line") + F.col("length") - 1)).alias("line")).distinct()
     before = F.lag("line").over(Window.partitionBy("doc").orderBy("line"))
     return gone.withColumn("begins", F.when(before == F.col("line") - 1, 0).otherwise(1)).groupBy("doc").agg(
         F.sort_array(F.collect_list("line")).alias("lines"), F.sum("begins").alias("runs"))

@@ -101,10 +101,17 @@ def test_passages_match_every_window(spark, crowd, chunk):
 
 
 def test_later_copies_of_line_runs_go(spark):
-    rows = odd_rows()[:15]
+    long, unspaced = prose(90, 50), "".join(map(chr, range(0x4E00, 0x4E32)))
+    rows = [*odd_rows()[:15], *[(k, text, *[None] * 9) for k, text in enumerate([
+        "one", "there", f"a1\n{long}\n{unspaced}\nb1\nhead", f"a2\n{long}\nb2\n{unspaced}\nhead\nc2",
+        f"a3\n{long[:-9]}\nb3\n{prose(91, 49)}", f"a4\n{prose(91, 49)}\nb4", "head", "head\na5"], 20)]]
     seen, wanted = set(), {}
     for doc_id, text, *_ in rows:
-        lines, gone = (text or "").split("\n"), set()
+        lines, gone = [] if text is None else text.split("\n"), set()
+        for k, line in enumerate(lines):
+            if len(lines) == 1 or len(line.split()) >= 50 or line == unspaced:
+                gone |= {k} if line in seen else set()
+            seen.add(line)
         for k in range(len(lines) - 1):
             pair = tuple(lines[k:k + 2])
             gone |= {k, k + 1} if pair in seen else set()
@@ -113,6 +120,8 @@ def test_later_copies_of_line_runs_go(spark):
     found = {r.row.doc_id: r.kept for r in line_runs.drop_repeated_runs(table(spark, rows)).collect()}
     assert found == wanted
     assert found[14] == "there"
+    assert [found[k] for k in (20, 21, 23, 26, 27)] == ["", "", "a2\nb2\nhead\nc2", "", "head\na5"]
+    assert found[25] == rows[20][1]
     assert line_runs.drop_repeated_runs(table(spark), 3).count() == len(odd_rows())
 
 
