@@ -60,6 +60,31 @@ def test_rows_are_levelled_and_shards_rewritten(spark, tmp_path):
     assert sorted(str(r.text) for r in after.collect()) == sorted(str(r[1]) for r in rows)
 
 
+def test_capacities_are_kept():
+    moves = sharding.plan_transfers([50, 10, 20], [5000, 1000, 2000], capacities=[40, 45])
+    assert sum(t.last - t.first for t in moves) == 80
+    assert [sum(t.last - t.first for t in moves if t.shard == k) for k in range(2)] == [40, 40]
+    assert sum(t.last - t.first for t in moves if t.old != t.shard) == 10 + 20
+    with pytest.raises(ValueError):
+        sharding.plan_transfers([50, 10], [1, 1], capacities=[30, 29])
+
+
+def test_shards_grow_and_shrink(spark, tmp_path):
+    rows = [*odd_rows(), *[(k, f"text {k}", *[None] * 9) for k in range(100, 180)]]
+    docs = table(spark, rows).withColumn("shard", F.expr("nullif(pmod(xxhash64(doc_id), 7), 6)").cast("int"))
+    docs.write.partitionBy("shard").parquet(f"{tmp_path}/7")
+    sharding.write_shards(spark.read.parquet(f"{tmp_path}/7"), f"{tmp_path}/4", 4)
+    with pytest.raises(ValueError):
+        sharding.rewrite_shards(spark.read.parquet(f"{tmp_path}/7"), f"{tmp_path}/7", 4)
+    shrunk = spark.read.parquet(f"{tmp_path}/4")
+    assert sorted(r["count"] for r in shrunk.groupBy("shard").count().collect()) == [24, 24, 25, 25]
+    assert sorted(str(r.text) for r in shrunk.collect()) == sorted(str(r[1]) for r in rows)
+    sharding.rewrite_shards(shrunk, f"{tmp_path}/4", 9)
+    grown = spark.read.parquet(f"{tmp_path}/4")
+    assert sorted(r["count"] for r in grown.groupBy("shard").count().collect()) == [10] + [11] * 8
+    assert sorted(str(r.text) for r in grown.collect()) == sorted(str(r[1]) for r in rows)
+
+
 def test_sources_reach_their_targets(spark):
     rows = [(k, prose(k, 20 + k % 30), None, f"s{k % 5}" if k % 31 else None) for k in range(600)]
     docs = table(spark, rows)
