@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, language, line_runs, mixing, near_dedup, passages, pieces, sharding, toxicity
+from shoplake.llm import (
+    decontamination, exact_dedup, language, line_runs, mixing, near_dedup, passages, pieces, search, sharding, toxicity, whitening)
 from shoplake.llm.ordering import shuffled
 from shoplake.session import stage
 
@@ -101,3 +102,39 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each text without later copies of line runs that occur more than once in the corpus."""
     return line_runs.drop_repeated_runs(documents(spark, root).select("doc_id", "text")).select(
         "row.doc_id", "n_lines", "n_removed", "n_runs", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each text lie in passages of benchmark items, and which items these are."""
+    found = decontamination.find_leaks(documents(spark, root).select("doc_id", "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    names = F.array_join(F.array_sort(F.array_distinct(F.col("items").cast("array<string>"))), ",")
+    covered = F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["last"] - run["first"] + 1)
+    return found.select("row.doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the leading components of all embeddings, scaled to unit spread.
+
+    Entries become whole numbers first, so that sums and deviations are exact; a deviation too large for a
+    long is null.
+    """
+    vectors = whitening.usable(spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding"), "embedding")
+    vectors = stage(vectors.select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(c.cast("double") * 1024).cast("long") + 100_000).alias("x")), "embeddings")
+    found = whitening.fit(vectors, "x")
+    error = whitening.identity_error(vectors, "x", found)
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in found.sums]).cast("array<long>")
+    apart = F.zip_with("row.x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(found.n).cast("long")), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    shares = F.array(*[F.lit(float(v / found.trace)) for v in found.values]).cast("array<double>")
+    return (whitening.whiten(vectors, "x", found)
+            .select("row.vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that are closest to each benchmark item by their words."""
+    return search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet")).select(
+        F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
