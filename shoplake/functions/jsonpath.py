@@ -1,7 +1,7 @@
 """Typed access to fields of parsed JSON (Spark variants).
 
-Raw message bodies are parsed once with ``try_parse_json``; unparsable text
-gives a null variant.  Field readers check the JSON type of a value before
+Raw message bodies are parsed once with ``try_parse_json``; text that isn't one
+JSON object gives a null variant.  Field readers check the JSON type of a value before
 converting it, because a plain variant cast would turn ``1.5`` or ``true``
 into a long.
 """
@@ -16,19 +16,19 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 DIGITS = r"^[0-9]+$"
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text to a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+def sealed(text: Column) -> Column:
+    """Text and its hash as one JSON array, parsed; null when that isn't valid JSON.
 
+    The parser stops at the end of the first value, whatever follows.  Only if the hash comes second
+    has it read the whole text as one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
-def is_object_text(text: Column) -> Column:
-    """True when the text is one JSON object with nothing after it (use with a successful parse).
 
-    The variant parser stops at the end of the first value.  As an array's only item, an object
-    followed by anything else is either invalid or no longer alone.
-    """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(alone, F.lit(False))
+def whole_object(seal: Column, text: Column) -> Column:
+    """The value of a ``sealed`` text if that is one JSON object with nothing after it, else null."""
+    whole = F.try_variant_get(seal, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(whole & F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")), node(seal, "$[0]"))
 
 
 def node(v: Column, path: str) -> Column:
@@ -76,12 +76,13 @@ def empty_text(v: Column) -> Column:
 def parsed_fields(df: DataFrame, text_column: str, build, keep: list[str] | None = None) -> DataFrame:
     """Parse ``text_column`` once per row and add the columns ``build(v)`` returns.
 
-    ``build`` receives the parsed variant column and returns aliased
-    columns.  They are produced by one generator over a one-element array:
+    ``build`` receives the parsed variant column, null where the text isn't one
+    JSON object, and returns aliased columns.  They are produced by one generator over a one-element array:
     a filter on them can then not be pushed below the parse and inlined
     into every branch, which would re-parse each row for every field.
     """
     keep = list(df.columns) if keep is None else keep
     needed = list(dict.fromkeys([*keep, text_column]))
-    parsed = df.select(*needed).withColumn("_v", parse(F.col(text_column)))
+    parsed = (df.select(*needed).withColumn("_seal", sealed(F.col(text_column)))
+              .withColumn("_v", whole_object(F.col("_seal"), F.col(text_column))))
     return parsed.select(*keep, F.inline(F.array(F.struct(*build(F.col("_v"))))))

@@ -48,13 +48,13 @@ def primary_key(table: Column, row: Column) -> Column:
 
 
 def _row_message_nodes(v: Column) -> list[Column]:
-    return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
+    return [v.isNotNull().alias("is_object"),
             J.node(v, "$.table").alias("_table"), J.node(v, "$.type").alias("_type"),
             J.node(v, "$.data").alias("data")]
 
 
 def _statement_message_nodes(v: Column) -> list[Column]:
-    return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
+    return [v.isNotNull().alias("is_object"),
             J.node(v, "$.table").alias("_table"), J.text(v, "$.type").alias("change_type"),
             F.try_variant_get(v, "$.data", "array<variant>").alias("rows")]
 

@@ -65,12 +65,32 @@ DIMENSIONS = {
 CATALOG_DIMENSIONS = {"province": "base_province", "sku": "sku_info", "spu": "spu_info",
                       "trademark": "base_trademark", "category3": "base_category3"}
 
+# Fields of the trade tables that facts and dimensions read; the others needn't travel.
+TRADE_FIELDS = {
+    "order_info": ["province_id", "order_status", "user_id", "final_total_amount", "benefit_reduce_amount",
+                   "original_total_amount", "feight_fee", "expire_time", "create_time"],
+    "order_detail": ["order_id", "sku_id", "order_price", "sku_num", "sku_name", "create_time"],
+    "payment_info": ["order_id", "user_id", "payment_type", "total_amount", "payment_time"],
+    "order_status_log": ["order_id", "order_status", "operate_time"],
+    "user_info": ["id", "gender", "birthday"],
+}
+
 TRADE_ORDER = ["partition", "offset"]
 CATALOG_ORDER = ["partition", "offset", "pos"]
 # Tables read as facts (first version) and as dimensions (last version).
 FACT_TABLES = ["order_info", "order_detail", "payment_info", "order_status_log"]
 
 
+def slim_images(changes: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
+    """Changes of the tables in ``fields``, with only these fields left in their row images."""
+    image = None
+    for table, names in fields.items():
+        part = F.to_variant_object(F.struct(*[J.node(F.col("data"), f"$.{name}").alias(name) for name in names]))
+        image = F.when(F.col("table_name") == table, part) if image is None else image.when(F.col("table_name") == table, part)
+    return (changes.filter(F.col("table_name").isin(list(fields)))
+            .withColumn("pk", primary_key(F.col("table_name"), F.col("data"))).withColumn("data", image))
+
+
 def key_versions(changes: DataFrame, order: list[str], first_for: list[str] | None = None,
                  last_for: list[str] | None = None) -> DataFrame:
     """First and last change of every (table, primary key), by source position.
@@ -80,24 +100,22 @@ def key_versions(changes: DataFrame, order: list[str], first_for: list[str] | No
     map-side, so a heavily changed key never lands whole in one task.
     Rows without a readable key are skipped.  ``first_for`` and
     ``last_for`` restrict which tables keep which image (None keeps both
-    for every table), so a staged copy holds only what readers need.
+    for every table); the other image is blanked before the shuffle.
 
     Columns: table_name, pk, first (struct of partition, offset,
     ingest_time, data), last_data, last_pos (position of the last change).
     """
-    keyed = (changes.withColumn("pk", primary_key(F.col("table_name"), F.col("data")))
-             .filter(F.col("pk").isNotNull()))
+    table, data = F.col("table_name"), F.col("data")
+    keyed = changes if "pk" in changes.columns else changes.withColumn("pk", primary_key(table, data))
     position = F.struct(*order)
-    first = F.min_by(F.struct("partition", "offset", "ingest_time", "data"), position)
-    out = keyed.groupBy("table_name", "pk").agg(first.alias("first"),
-                                                F.max_by("data", position).alias("last_data"),
-                                                F.max(position).alias("last_pos"))
-    table = F.col("table_name")
-    if first_for is not None:
-        out = out.withColumn("first", F.when(table.isin(first_for), F.col("first")))
-    if last_for is not None:
-        out = out.withColumn("last_data", F.when(table.isin(last_for), F.col("last_data")))
-    return out
+    first = F.struct("partition", "offset", "ingest_time", "data")
+    keyed = keyed.filter(F.col("pk").isNotNull()).select(
+        "table_name", "pk", position.alias("_pos"),
+        (first if first_for is None else F.when(table.isin(first_for), first)).alias("_first"),
+        (data if last_for is None else F.when(table.isin(last_for), data)).alias("_last"))
+    return keyed.groupBy("table_name", "pk").agg(
+        F.min_by("_first", "_pos").alias("first"), F.max_by("_last", "_pos").alias("last_data"),
+        F.max("_pos").alias("last_pos"))
 
 
 def dimension(versions: DataFrame, table: str, with_position: bool = False) -> DataFrame:

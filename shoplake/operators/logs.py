@@ -28,7 +28,7 @@ def _is_launch(start: Column) -> Column:
 def _log_nodes(v: Column, with_page: bool = False) -> list[Column]:
     others = [J.text(v, f"$.common.{name}").alias(name) for name in DEVICE_FIELDS if name != "mid"]
     page = [J.node(v, "$.page").alias("page")] if with_page else []
-    return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("is_object"),
+    return [v.isNotNull().alias("is_object"),
             J.node(v, "$.common.mid").alias("_mid"), J.node(v, "$.ts").alias("_ts"),
             J.node(v, "$.start").alias("_start"), *others, *page]
 
@@ -81,7 +81,7 @@ def split_logs(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, route, archive_day (UTC date received), value.
     """
     def nodes(v: Column) -> list[Column]:
-        return [(v.isNotNull() & J.is_object_text(F.col("value"))).alias("_object"),
+        return [v.isNotNull().alias("_object"),
                 J.node(v, "$.start").alias("_start")]
     route = (F.when(~F.col("_object"), F.lit("reject"))
              .when(_is_launch(F.col("_start")), F.lit("start"))

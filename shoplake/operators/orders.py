@@ -114,23 +114,43 @@ def consumed_users(orders: DataFrame) -> DataFrame:
                                           "first_order_id")
 
 
+def add_province(orders: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Add the province's name and codes; null for an unknown province."""
+    prov = provinces.select(F.col("id").alias("_prov_id"), F.col("name").alias("province_name"),
+                            F.col("area_code").alias("province_area_code"),
+                            F.col("iso_code").alias("province_iso_code"))
+    return orders.join(prov, F.col("province_id") == F.col("_prov_id"), "left").drop("_prov_id")
+
+
+def add_customer(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the customer's age band and gender; null for an unknown customer."""
+    usr = users.select(F.col("id").alias("_user_id"), F.col("age_group").alias("user_age_group"),
+                       F.col("gender_name").alias("user_gender"))
+    return orders.join(usr, F.col("user_id") == F.col("_user_id"), "left").drop("_user_id")
+
+
 def enrich_orders(orders: DataFrame, provinces: DataFrame, users: DataFrame) -> DataFrame:
     """Add creation day and hour, province and customer attributes.
 
     ``orders`` must carry ``if_first_order``.  Both lookups are left joins:
     unknown keys give null attributes and no order is dropped.
     """
-    prov = provinces.select(F.col("id").alias("_prov_id"), F.col("name").alias("province_name"),
-                            F.col("area_code").alias("province_area_code"),
-                            F.col("iso_code").alias("province_iso_code"))
-    usr = users.select(F.col("id").alias("_user_id"), F.col("age_group").alias("user_age_group"),
-                       F.col("gender_name").alias("user_gender"))
-    return (orders
-            .withColumn("create_date", utc_date(F.col("create_time")))
-            .withColumn("create_hour", utc_hour2(F.col("create_time")))
-            .join(prov, F.col("province_id") == F.col("_prov_id"), "left")
-            .join(usr, F.col("user_id") == F.col("_user_id"), "left")
-            .drop("_prov_id", "_user_id"))
+    dated = (orders.withColumn("create_date", utc_date(F.col("create_time")))
+             .withColumn("create_hour", utc_hour2(F.col("create_time"))))
+    return add_customer(add_province(dated, provinces), users)
+
+
+def add_product_keys(lines: DataFrame, skus: DataFrame) -> DataFrame:
+    """Add the item's product, brand and category keys."""
+    sku = skus.select(F.col("id").alias("_sku_id"), "spu_id", "tm_id", "category3_id")
+    return lines.join(sku, F.col("sku_id") == F.col("_sku_id"), "left").drop("_sku_id")
+
+
+def add_name(lines: DataFrame, names: DataFrame, key: str, name: str) -> DataFrame:
+    """Add column ``name`` from a dimension with ``id`` and a name column, looked up by ``key``."""
+    label = name if name in names.columns else "name"
+    found = names.select(F.col("id").alias("_name_id"), F.col(label).alias(name))
+    return lines.join(found, F.col(key) == F.col("_name_id"), "left").drop("_name_id")
 
 
 def enrich_lines(lines: DataFrame, skus: DataFrame, spus: DataFrame, trademarks: DataFrame,
@@ -140,16 +160,8 @@ def enrich_lines(lines: DataFrame, skus: DataFrame, spus: DataFrame, trademarks:
     Brand and category come from the SKU row, even where its SPU names
     another.  All lookups are left joins.
     """
-    sku = skus.select(F.col("id").alias("_sku_id"), "spu_id", "tm_id", "category3_id")
-    spu = spus.select(F.col("id").alias("_spu_id"), "spu_name")
-    tm = trademarks.select(F.col("id").alias("_tm_id"), F.col("name").alias("tm_name"))
-    cat = categories.select(F.col("id").alias("_cat_id"), F.col("name").alias("category3_name"))
-    return (lines
-            .join(sku, F.col("sku_id") == F.col("_sku_id"), "left")
-            .join(spu, F.col("spu_id") == F.col("_spu_id"), "left")
-            .join(tm, F.col("tm_id") == F.col("_tm_id"), "left")
-            .join(cat, F.col("category3_id") == F.col("_cat_id"), "left")
-            .drop("_sku_id", "_spu_id", "_tm_id", "_cat_id"))
+    keyed = add_name(add_product_keys(lines, skus), spus, "spu_id", "spu_name")
+    return add_name(add_name(keyed, trademarks, "tm_id", "tm_name"), categories, "category3_id", "category3_name")
 
 
 def join_order_lines(orders: DataFrame, lines: DataFrame, within_seconds: int | None = None) -> DataFrame:

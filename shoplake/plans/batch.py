@@ -170,10 +170,10 @@ def cdc_rejects(spark: SparkSession, root: str) -> DataFrame:
                               read_messages(spark, root, CATALOG_CHANGES))
 
 
-def _trade_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Trade changes per key: facts keep their first image, users their last."""
-    return dimensions.key_versions(_row_changes(spark, root), dimensions.TRADE_ORDER,
-                                   first_for=dimensions.FACT_TABLES, last_for=["user_info"])
+def _trade_versions(spark: SparkSession, root: str, *tables: str) -> DataFrame:
+    """Changes of the trade ``tables`` per key: facts keep their first image, users their last."""
+    changes = dimensions.slim_images(_row_changes(spark, root), {t: dimensions.TRADE_FIELDS[t] for t in tables})
+    return dimensions.key_versions(changes, dimensions.TRADE_ORDER, first_for=dimensions.FACT_TABLES, last_for=["user_info"])
 
 
 def _catalog_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -181,21 +181,21 @@ def _catalog_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 class _Versions:
-    """Key versions of both change sources, staged once per plan.
+    """Key versions of the trade ``tables`` and of the catalog, staged once per plan.
 
     Orders, lines, users and the catalog dimensions all read the same
     parsed and reduced change capture; staging it means each raw message
     is parsed once however many entities the plan needs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, *tables: str):
+        self.spark, self.root, self.tables = spark, root, tables
         self._trade = self._catalog = None
 
     @property
     def trade(self) -> DataFrame:
         if self._trade is None:
-            self._trade = stage(_trade_versions(self.spark, self.root), "trade_versions",
+            self._trade = stage(_trade_versions(self.spark, self.root, *self.tables), "trade_versions",
                                 partition_by=("table_name",))
         return self._trade
 
@@ -206,9 +206,16 @@ class _Versions:
                                   partition_by=("table_name",))
         return self._catalog
 
+    def dimension(self, table: str) -> DataFrame:
+        return dimensions.dimension(self.catalog, table)
+
+
+ORDERS, LINES, USERS = "order_info", "order_detail", "user_info"
+
 
 def _dim(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return dimensions.dimension(_catalog_versions(spark, root), table)
+    changes = _statement_changes(spark, root).filter(F.col("table_name") == table)
+    return dimensions.dimension(dimensions.key_versions(changes, dimensions.CATALOG_ORDER, first_for=[]), table)
 
 
 def dim_province(spark: SparkSession, root: str) -> DataFrame:
@@ -232,56 +239,53 @@ def dim_category3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_user(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return dimensions.dim_user(_trade_versions(spark, root), as_of)
+    return dimensions.dim_user(_trade_versions(spark, root, USERS), as_of)
 
 
 # ---------------------------------------------------------------- orders
 
 def _orders(versions: _Versions, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return orders.orders_enriched(versions.trade, dimensions.dimension(versions.catalog, "base_province"),
+    return orders.orders_enriched(versions.trade, versions.dimension("base_province"),
                                   dimensions.dim_user(versions.trade, as_of))
 
 
 def _lines(versions: _Versions) -> DataFrame:
-    catalog = versions.catalog
-    return orders.lines_enriched(
-        versions.trade, dimensions.dimension(catalog, "sku_info"),
-        dimensions.dimension(catalog, "spu_info"), dimensions.dimension(catalog, "base_trademark"),
-        dimensions.dimension(catalog, "base_category3"))
+    return orders.lines_enriched(versions.trade, *map(versions.dimension, (
+        "sku_info", "spu_info", "base_trademark", "base_category3")))
 
 
 def order_info_enrich(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _orders(_Versions(spark, root), as_of).select(*orders.ENRICHED_ORDER_COLUMNS)
+    return _orders(_Versions(spark, root, ORDERS, USERS), as_of).select(*orders.ENRICHED_ORDER_COLUMNS)
 
 
 def order_detail_enrich(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(_Versions(spark, root)).select(*orders.ENRICHED_LINE_COLUMNS)
+    return _lines(_Versions(spark, root, LINES)).select(*orders.ENRICHED_LINE_COLUMNS)
 
 
 def consumed_users(spark: SparkSession, root: str) -> DataFrame:
-    return orders.consumed_users(orders.decode_orders(_trade_versions(spark, root)))
+    return orders.consumed_users(orders.decode_orders(_trade_versions(spark, root, ORDERS)))
 
 
 def join_order_lines_within(spark: SparkSession, root: str,
                             within_seconds: int = JOIN_WITHIN_SECONDS) -> DataFrame:
-    trade = _Versions(spark, root).trade
+    trade = _Versions(spark, root, ORDERS, LINES).trade
     return orders.lines_within(orders.decode_orders(trade), orders.decode_lines(trade), within_seconds)
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    trade = _Versions(spark, root).trade
+    trade = _Versions(spark, root, ORDERS, LINES).trade
     return orders.orphan_lines(orders.decode_orders(trade), orders.decode_lines(trade))
 
 
 def _allocated(spark: SparkSession, root: str, whole_units: bool = False) -> DataFrame:
-    versions = _Versions(spark, root)
+    versions = _Versions(spark, root, ORDERS, LINES, USERS)
     return allocation.allocate(orders.wide_lines(_orders(versions), _lines(versions)),
                                whole_units=whole_units)
 
 
 def _allocated_basic(spark: SparkSession, root: str, whole_units: bool = False) -> DataFrame:
     """Allocation over lines joined to orders, without dimension lookups."""
-    trade = _Versions(spark, root).trade
+    trade = _Versions(spark, root, ORDERS, LINES).trade
     o = orders.decode_orders(trade).select("id", "original_total_amount", "final_total_amount")
     line = orders.decode_lines(trade).select("id", "order_id", "order_price", "sku_num")
     joined = line.join(o.withColumnRenamed("id", "_oid"), F.col("order_id") == F.col("_oid"))
@@ -326,24 +330,26 @@ def encode_records(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- revenue
 
+def _priced(versions: _Versions, created: DataFrame, *columns: str) -> DataFrame:
+    """Allocated lines of the orders ``created``, with day, time, totals and the named ``columns`` of the order."""
+    created = created.select(F.col("id").alias("_oid"), utc_date(F.col("create_time")).alias("dt"), "create_time",
+                             "original_total_amount", "final_total_amount", *columns)
+    lines = orders.decode_lines(versions.trade).select(
+        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "order_price", "sku_num")
+    return allocation.allocate(lines.join(created, F.col("order_id") == F.col("_oid")).drop("_oid"), price="order_price")
+
+
 def _lines_of_days(spark: SparkSession, root: str, first: Column | None = None, last: Column | None = None,
-                   products_too: bool = False) -> DataFrame:
+                   versions: _Versions | None = None) -> DataFrame:
     """Allocated lines of the orders created from day ``first`` to day ``last``, or of all orders.
 
-    Other orders are left out before the join, and attributes are looked up only for
-    ``products_too``.
+    Other orders are left out before the join.
     """
-    versions = _Versions(spark, root)
-    created = (orders.decode_orders(versions.trade).withColumn("dt", utc_date(F.col("create_time")))
-               .filter(F.lit(True) if first is None else F.col("dt").between(first, last))
-               .select(F.col("id").alias("_oid"), "dt", "create_time", "original_total_amount", "final_total_amount"))
-    lines = orders.decode_lines(versions.trade).select(
-        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "order_price", "sku_num")
-    priced = allocation.allocate(lines.join(created, F.col("order_id") == F.col("_oid")).drop("_oid"), price="order_price")
-    if not products_too:
-        return priced
-    return orders.enrich_lines(priced, *(dimensions.dimension(versions.catalog, t) for t in (
-        "sku_info", "spu_info", "base_trademark", "base_category3")))
+    versions = versions or _Versions(spark, root, ORDERS, LINES)
+    created = orders.decode_orders(versions.trade)
+    if first is not None:
+        created = created.filter(utc_date(F.col("create_time")).between(first, last))
+    return _priced(versions, created)
 
 
 def _lines_of_day(spark: SparkSession, root: str, date, days_before: int = 0) -> DataFrame:
@@ -351,9 +357,15 @@ def _lines_of_day(spark: SparkSession, root: str, date, days_before: int = 0) ->
     return _lines_of_days(spark, root, F.date_sub(day, days_before), day)
 
 
-def _lines_of_period(spark: SparkSession, root: str, start, end) -> DataFrame:
-    return _lines_of_days(spark, root, F.date_sub(utc_date(products.instant(start)), 1),
-                          utc_date(products.instant(end)), products_too=True)
+def _products(lines: DataFrame, versions: _Versions) -> DataFrame:
+    """Lines with their product's id and name."""
+    return orders.add_name(orders.add_product_keys(lines, versions.dimension("sku_info")),
+                           versions.dimension("spu_info"), "spu_id", "spu_name")
+
+
+def _lines_of_period(versions: _Versions, start, end) -> DataFrame:
+    return _lines_of_days(versions.spark, versions.root, F.date_sub(utc_date(products.instant(start)), 1),
+                          utc_date(products.instant(end)), versions)
 
 
 def order_amount_total(spark: SparkSession, root: str, date=DEFAULT_DATE) -> DataFrame:
@@ -377,25 +389,35 @@ def revenue_today_vs_yesterday_by_hour(spark: SparkSession, root: str, date=DEFA
 
 
 def revenue_by_province_day(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.revenue_by_province_day(order_wide(spark, root))
+    versions = _Versions(spark, root, ORDERS, LINES)
+    placed = orders.add_province(orders.decode_orders(versions.trade), versions.dimension("base_province"))
+    return revenue.revenue_by_province_day(_priced(versions, placed, "province_name"))
 
 
 def revenue_first_vs_repeat(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.revenue_first_vs_repeat(order_wide(spark, root))
+    versions = _Versions(spark, root, ORDERS, LINES)
+    flagged = orders.flag_first_orders(orders.decode_orders(versions.trade))
+    return revenue.revenue_first_vs_repeat(_priced(versions, flagged, "if_first_order", "user_id"))
 
 
-def revenue_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.revenue_by_age_gender(order_wide(spark, root))
+def revenue_by_age_gender(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    versions = _Versions(spark, root, ORDERS, LINES, USERS)
+    placed = orders.add_customer(orders.decode_orders(versions.trade), dimensions.dim_user(versions.trade, as_of))
+    return revenue.revenue_by_age_gender(_priced(versions, placed, "user_age_group", "user_gender"))
 
 
 def revenue_by_category3(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.revenue_by_category3(order_wide(spark, root))
+    versions = _Versions(spark, root, ORDERS, LINES)
+    keyed = orders.add_product_keys(_lines_of_days(spark, root, versions=versions), versions.dimension("sku_info"))
+    return revenue.revenue_by_category3(
+        orders.add_name(keyed, versions.dimension("base_category3"), "category3_id", "category3_name"))
 
 
 # ---------------------------------------------------------------- products
 
 def spu_amount_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return products.spu_amount_deltas(order_wide(spark, root))
+    versions = _Versions(spark, root, ORDERS, LINES)
+    return products.spu_amount_deltas(_products(_lines_of_days(spark, root, versions=versions), versions))
 
 
 def spu_amount_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -405,12 +427,17 @@ def spu_amount_daily(spark: SparkSession, root: str) -> DataFrame:
 def spu_top_n(spark: SparkSession, root: str, start=DEFAULT_PERIOD[0], end=DEFAULT_PERIOD[1],
               n: int = DEFAULT_TOP_N) -> DataFrame:
     """Which products earned the most in the period: the dashboard's top list."""
-    return products.spu_top_n(products.spu_amount_deltas(_lines_of_period(spark, root, start, end)), start, end, n)
+    versions = _Versions(spark, root, ORDERS, LINES)
+    lines = _products(_lines_of_period(versions, start, end), versions)
+    return products.spu_top_n(products.spu_amount_deltas(lines), start, end, n)
 
 
 def trademark_top_n(spark: SparkSession, root: str, start=DEFAULT_PERIOD[0], end=DEFAULT_PERIOD[1],
                     n: int = DEFAULT_TOP_N) -> DataFrame:
-    return products.trademark_top_n(_lines_of_period(spark, root, start, end), start, end, n)
+    versions = _Versions(spark, root, ORDERS, LINES)
+    keyed = orders.add_product_keys(_lines_of_period(versions, start, end), versions.dimension("sku_info"))
+    lines = orders.add_name(keyed, versions.dimension("base_trademark"), "tm_id", "tm_name")
+    return products.trademark_top_n(lines, start, end, n)
 
 
 # ---------------------------------------------------------------- snapshots for streams
@@ -436,13 +463,13 @@ def products_as_of(spark: SparkSession, root: str, end) -> DataFrame:
 
 def payment_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per order with captured payments: paid sum against the order's final total."""
-    trade = _Versions(spark, root).trade
+    trade = _Versions(spark, root, "payment_info", ORDERS).trade
     return orders.payment_reconcile(orders.decode_payments(trade), orders.decode_orders(trade))
 
 
 def order_status_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per order, its status changes in time order with the time spent in each."""
-    return orders.status_timeline(orders.decode_status_log(_Versions(spark, root).trade))
+    return orders.status_timeline(orders.decode_status_log(_trade_versions(spark, root, "order_status_log")))
 
 
 def page_funnel(spark: SparkSession, root: str) -> DataFrame:

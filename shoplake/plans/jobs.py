@@ -34,7 +34,7 @@ def write_dimensions(spark: SparkSession, root: str, target: str, as_of=batch.DE
     from; a newer change replaces a stored row, an older or repeated one
     does not.
     """
-    versions = batch._Versions(spark, root)
+    versions = batch._Versions(spark, root, batch.USERS)
     for name, table in dimensions.CATALOG_DIMENSIONS.items():
         merge_keyed(spark, dimensions.dimension(versions.catalog, table, with_position=True),
                     f"{target}/dim_{name}", ["id"], ["last_pos"])

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pandas as pd
 
-from shoplake.operators import activity, logs
+from shoplake.operators import activity, cdc, logs
 from shoplake.streaming.allocation_state import allocate_group
 
 
@@ -43,3 +43,14 @@ def test_stream_allocation_of_null_values_is_null():
                          "original_total_amount": [10.0, 10.0], "final_total_amount": [None, None]})
     found = next(allocate_group((1,), iter([rows]), _State()))
     assert found["final_detail_amount"].isna().all() and list(found["closes_order"]) == [False, True]
+
+
+def test_a_closing_bracket_hides_nothing_after_it(spark):
+    log = '{"common":{"mid":"m1"},"start":{},"ts":1793500000000}'
+    change = '{"database":"shop","table":"order_info","type":"insert","data":{"id":1}}'
+    statement = '{"database":"shop","table":"spu_info","type":"INSERT","data":[{"id":"1"}]}'
+    tails = ["", "]", "] junk", "}", ",1", "]]", "\n"]
+    bad = dict.fromkeys([1, 2, 3, 4, 5], "bad_json")
+    assert {r.offset: r.reason for r in logs.log_rejects(_messages(spark, [log + t for t in tails])).collect()} == bad
+    found = cdc.change_rejects(_messages(spark, [change + t for t in tails]), _messages(spark, [statement + t for t in tails])).collect()
+    assert {(r.source, r.offset): r.reason for r in found} == {(s, k): v for s in ("trade", "catalog") for k, v in bad.items()}
