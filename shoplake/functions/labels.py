@@ -12,12 +12,13 @@ AGE_LABELS = {"young": "under_20", "middle": "20_to_30", "old": "over_30"}
 GENDER_LABELS = {"male": "male", "female": "female"}
 
 
-def age_years(birthday: Column, as_of: dt.date | str) -> Column:
+def age_years(birthday: Column, as_of: Column | dt.date | str) -> Column:
     """Whole 365-day periods from ``birthday`` to ``as_of``."""
-    return F.floor(F.datediff(F.lit(str(as_of)).cast("date"), birthday) / F.lit(365)).cast("int")
+    day = as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("date")
+    return F.floor(F.datediff(day, birthday) / F.lit(365)).cast("int")
 
 
-def age_group(birthday: Column, as_of: dt.date | str, labels: dict | None = None) -> Column:
+def age_group(birthday: Column, as_of: Column | dt.date | str, labels: dict | None = None) -> Column:
     """Band of the age: below 20, 20 to 30 inclusive, above 30; null without a birthday."""
     labels = labels or AGE_LABELS
     age = age_years(birthday, as_of)

@@ -33,12 +33,12 @@ def from_cents(cents: Column) -> Column:
 
 
 def allocate(wide: DataFrame, whole_units: bool = False, order_key: str = "order_id",
-             line_key: str = "order_detail_id", price: str = "sku_price",
+             line_key: str | list[str] = "order_detail_id", price: str = "sku_price",
              quantity: str = "sku_num", original: str = "original_total_amount",
              paid: str = "final_total_amount") -> DataFrame:
     """Add ``final_detail_amount`` (decimal(18,2)) and ``closes_order``.
 
-    With ``whole_units`` each proportional share is cut to whole currency
+    Lines are taken in the order of ``line_key``.  With ``whole_units`` each proportional share is cut to whole currency
     units after rounding to the cent; the closing line still takes the
     remainder, so complete orders still sum to the paid total.
     """

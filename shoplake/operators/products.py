@@ -57,8 +57,12 @@ def _top_n(grouped: DataFrame, key: str, n: int) -> DataFrame:
 
 def spu_top_n(deltas: DataFrame, start, end, n: int = 10) -> DataFrame:
     """Top ``n`` products by revenue deltas with start < stat_time < end."""
-    kept = deltas.filter((F.col("stat_time") > instant(start)) & (F.col("stat_time") < instant(end)))
-    grouped = kept.groupBy("spu_id", "spu_name").agg(F.sum("amount").cast("decimal(18,2)").alias("amount"))
+    return best_products(deltas.filter((F.col("stat_time") > instant(start)) & (F.col("stat_time") < instant(end))), n)
+
+
+def best_products(amounts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` products with the largest sum of ``amount``."""
+    grouped = amounts.groupBy("spu_id", "spu_name").agg(F.sum("amount").cast("decimal(18,2)").alias("amount"))
     return _top_n(grouped, "spu_id", n).select("rank", "spu_id", "spu_name", "amount")
 
 

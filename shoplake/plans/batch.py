@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import (
-    activity, allocation, cdc, dimensions, items, logs, offsets, orders, products, revenue, visits)
+    activity, allocation, audience, cdc, customers, dimensions, drift, history, items, leaderboards, logs, offsets, orders,
+    products, revenue, visits)
 from shoplake.sources.tables import (
     APP_LOGS, CATALOG_CHANGES, TOPIC_TABLES, TRADE_CHANGES, read_messages, read_offsets)
+from shoplake.functions.labels import age_group, gender_name
 from shoplake.functions.timefmt import format_utc_datetime, utc_date
 from shoplake.schemas import ORDER_WIDE
 from shoplake.session import stage
@@ -335,7 +337,7 @@ def _priced(versions: _Versions, created: DataFrame, *columns: str) -> DataFrame
     created = created.select(F.col("id").alias("_oid"), utc_date(F.col("create_time")).alias("dt"), "create_time",
                              "original_total_amount", "final_total_amount", *columns)
     lines = orders.decode_lines(versions.trade).select(
-        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "order_price", "sku_num")
+        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "order_price", "sku_num", "sku_name")
     return allocation.allocate(lines.join(created, F.col("order_id") == F.col("_oid")).drop("_oid"), price="order_price")
 
 
@@ -440,25 +442,6 @@ def trademark_top_n(spark: SparkSession, root: str, start=DEFAULT_PERIOD[0], end
     return products.trademark_top_n(lines, start, end, n)
 
 
-# ---------------------------------------------------------------- snapshots for streams
-
-def catalog_dimensions_as_of(spark: SparkSession, root: str, end) -> tuple[DataFrame, ...]:
-    """(sku, spu, trademark, category) snapshots from catalog changes
-    received no later than ``end``: the dimension rows a micro-batch that
-    ended at ``end`` could see."""
-    messages = read_messages(spark, root, CATALOG_CHANGES).filter(F.col("ingest_time") <= F.lit(end))
-    versions = dimensions.key_versions(cdc.route_statement_changes(messages), dimensions.CATALOG_ORDER)
-    return tuple(dimensions.dimension(versions, t)
-                 for t in ("sku_info", "spu_info", "base_trademark", "base_category3"))
-
-
-def products_as_of(spark: SparkSession, root: str, end) -> DataFrame:
-    """sku_id -> (spu_id, spu_name) as known at ``end``."""
-    sku, spu, _, _ = catalog_dimensions_as_of(spark, root, end)
-    return (sku.select(F.col("id").alias("sku_id"), "spu_id")
-            .join(spu.select(F.col("id").alias("spu_id"), "spu_name"), "spu_id", "left"))
-
-
 # ---------------------------------------------------------------- payments and statuses
 
 def payment_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -497,3 +480,69 @@ def item_conversion(spark: SparkSession, root: str) -> DataFrame:
 def sku_price_periods(spark: SparkSession, root: str) -> DataFrame:
     """Each item's periods of constant list price, with what was sold in each."""
     return items.sales_per_price(items.price_periods(_statement_changes(spark, root)), _lines_of_days(spark, root))
+
+
+# ---------------------------------------------------------------- history and drift
+
+def dimension_history(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All versions of a dimension table's rows, with the time each was valid."""
+    if table == USERS:
+        return history.periods(_row_changes(spark, root), table, dimensions.TRADE_ORDER)
+    return history.periods(_statement_changes(spark, root), table, dimensions.CATALOG_ORDER)
+
+
+def order_wide_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table with province, customer and product attributes as they were when the order was placed."""
+    versions, time = _Versions(spark, root, ORDERS, LINES), F.col("create_time")
+    flagged = orders.flag_first_orders(orders.decode_orders(versions.trade))
+    rows = _priced(versions, flagged, "order_status", "user_id", "province_id", "benefit_reduce_amount", "feight_fee", "if_first_order")
+    old = {table: dimension_history(spark, root, table) for table in (*dimensions.CATALOG_DIMENSIONS.values(), USERS)}
+    rows = history.add_valid(rows, old["base_province"], "province_id", time, province_name="name", province_area_code="area_code")
+    rows = history.add_valid(rows, old[USERS], "user_id", time, _birthday="birthday", user_gender=gender_name(F.col("gender")))
+    rows = history.add_valid(rows, old["sku_info"], "sku_id", time, spu_id="spu_id", tm_id="tm_id", category3_id="category3_id")
+    rows = history.add_valid(rows, old["spu_info"], "spu_id", time, spu_name="spu_name")
+    rows = history.add_valid(rows, old["base_trademark"], "tm_id", time, tm_name="name")
+    rows = history.add_valid(rows, old["base_category3"], "category3_id", time, category3_name="name")
+    return (rows.withColumn("user_age_group", age_group(F.col("_birthday"), F.col("dt"))).withColumnRenamed("order_price", "sku_price")
+            .select(*ORDER_WIDE.fieldNames()))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """New fields and changed types in the messages of all topics."""
+    messages = [read_messages(spark, root, name).select("topic", "value", "ingest_time") for name in TOPIC_TABLES.values()]
+    return drift.schema_drift(messages[0].unionByName(messages[1]).unionByName(messages[2]))
+
+
+# ---------------------------------------------------------------- audiences, rankings, customers
+
+def active_devices_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active devices for every day, the latter two estimated from day summaries."""
+    return audience.active_devices_rolling(stage(audience.day_summaries(_dau(spark, root)), "device-days"))
+
+
+def spu_leaderboards(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The top products of every hour, day, week and month, with their ranks in the period before."""
+    return leaderboards.leaderboards(stage(leaderboards.period_sums(spu_amount_deltas(spark, root)), "spu-sums"), n)
+
+
+def order_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Each order credited to the device and channel that its customer used last before it."""
+    return customers.order_channel(orders.decode_orders(_Versions(spark, root, ORDERS).trade),
+                                   logs.decode_logs(read_messages(spark, root, APP_LOGS)))
+
+
+def customer_profile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per customer: who they are, how they use the app and what they buy."""
+    versions = _Versions(spark, root, ORDERS, LINES, USERS)
+    placed = orders.decode_orders(versions.trade)
+    lines = orders.add_product_keys(_priced(versions, placed, "user_id"), versions.dimension("sku_info"))
+    return customers.customer_profile(dimensions.dim_user(versions.trade, as_of), placed,
+                                      logs.decode_logs(read_messages(spark, root, APP_LOGS)), lines)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that orders contain together more often than by chance."""
+    versions = _Versions(spark, root, ORDERS, LINES)
+    known = orders.decode_orders(versions.trade).select(F.col("id").alias("order_id"))
+    lines = orders.decode_lines(versions.trade).select("order_id", "sku_id").join(known, "order_id", "left_semi")
+    return customers.bought_together(stage(orders.add_product_keys(lines, versions.dimension("sku_info")).select("order_id", "spu_id"), "baskets"))

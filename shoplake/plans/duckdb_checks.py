@@ -489,6 +489,98 @@ FROM periods p LEFT JOIN wide w ON w.sku_id = p.sku_id AND (p.period = 1 OR w.cr
   AND w.create_time < coalesce(p.valid_to, TIMESTAMP '9999-01-01')
 GROUP BY ALL""")
 
+def _valid(alias: str, table: str, key: str) -> str:
+    """Joins the version of a dimension row that was valid when order ``o`` was placed."""
+    placed = "coalesce(o.create_time, TIMESTAMP '0001-01-01')"
+    return (f"LEFT JOIN versions {alias} ON {alias}.table_name = '{table}' AND {alias}.pk = {key} "
+            f"AND ({alias}.n = 1 OR {alias}.since <= {placed}) AND ({alias}.until IS NULL OR {placed} < {alias}.until)")
+
+
+ORDER_WIDE_AS_OF = _with(ORDER_CTES + """,
+versions AS (
+  SELECT table_name, pk, data, ingest_time AS since, row_number() OVER w AS n, lead(ingest_time) OVER w AS until
+  FROM (SELECT table_name, pk, data, ingest_time, "partition", "offset", pos FROM catalog_keyed UNION ALL
+        SELECT table_name, pk, data, ingest_time, "partition", "offset", 0 FROM trade_keyed WHERE table_name = 'user_info')
+  WHERE pk IS NOT NULL
+  WINDOW w AS (PARTITION BY table_name, pk ORDER BY ingest_time, "partition", "offset", pos))""",
+    f"""SELECT w.* EXCLUDE (age) FROM (
+  SELECT w.* REPLACE ({_jtext('p.data', '$.name')} AS province_name, {_jtext('p.data', '$.area_code')} AS province_area_code,
+      CASE WHEN age < 20 THEN 'under_20' WHEN age <= 30 THEN '20_to_30' WHEN age > 30 THEN 'over_30' END AS user_age_group,
+      CASE WHEN u.pk IS NOT NULL THEN CASE WHEN {_jtext('u.data', '$.gender')} = 'M' THEN 'male' ELSE 'female' END END AS user_gender,
+      {_jlong('s.data', '$.spu_id')} AS spu_id, {_jlong('s.data', '$.tm_id')} AS tm_id,
+      {_jlong('s.data', '$.category3_id')} AS category3_id, {_jtext('x.data', '$.spu_name')} AS spu_name,
+      {_jtext('t.data', '$.tm_name')} AS tm_name, {_jtext('c.data', '$.name')} AS category3_name),
+    a.age
+  FROM wide w JOIN orders o ON o.id = w.order_id
+  {_valid('p', 'base_province', 'o.province_id')} {_valid('u', 'user_info', 'o.user_id')} {_valid('s', 'sku_info', 'w.sku_id')}
+  {_valid('x', 'spu_info', _jlong('s.data', '$.spu_id'))} {_valid('t', 'base_trademark', _jlong('s.data', '$.tm_id'))}
+  {_valid('c', 'base_category3', _jlong('s.data', '$.category3_id'))}
+  CROSS JOIN LATERAL (SELECT CAST(floor(date_diff('day', CAST(TRY_STRPTIME({_jtext('u.data', '$.birthday')}, '%Y-%m-%d') AS DATE),
+    w.dt) / 365) AS INTEGER) AS age) a) w""")
+
+SCHEMA_DRIFT = _with("""all_messages AS (
+  SELECT topic, ingest_time, value FROM app_logs UNION ALL SELECT topic, ingest_time, value FROM trade_changes
+  UNION ALL SELECT topic, ingest_time, value FROM catalog_changes),
+bodies AS (
+  SELECT topic, CAST(ingest_time AS DATE) AS day, row_number() OVER () AS message, CAST(value AS JSON) AS j,
+    CASE WHEN json_type(value, '$.table') = 'VARCHAR' THEN json_extract_string(value, '$.table') END AS table_name
+  FROM all_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+found AS (
+  SELECT DISTINCT topic, table_name, day, message, replace(regexp_replace(regexp_replace(t.fullkey, '[[][0-9]+[]]', '[]', 'g'), '^[$][.]?', ''), '"', '') AS path,
+    CASE t.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS json_type
+  FROM bodies, json_tree(bodies.j) t WHERE t.type <> 'NULL'),
+seen AS (
+  SELECT topic, table_name, path, json_type, min(day) AS first_day, max(day) AS last_day, count(*) AS messages FROM found GROUP BY ALL)""",
+    """SELECT topic, table_name, path, json_type, CASE
+  WHEN first_day = min(first_day) OVER (PARTITION BY topic, table_name) THEN 'initial'
+  WHEN first_day > min(first_day) OVER (PARTITION BY topic, table_name, path) THEN 'new_type' ELSE 'new_field' END AS change,
+  first_day, last_day, messages
+FROM seen QUALIFY path <> ''""")
+
+SPU_LEADERBOARDS = _with(ORDER_CTES + """,
+grains AS (SELECT unnest(['hour', 'day', 'week', 'month']) AS grain),
+sums AS (
+  SELECT grain, CAST(date_trunc(grain, stat_time - INTERVAL 5 SECOND) AS TIMESTAMP) AS period_start, spu_id, max(spu_name) AS spu_name,
+    CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount
+  FROM deltas, grains GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY grain, period_start ORDER BY amount DESC, spu_id NULLS LAST) AS INTEGER) AS rank FROM sums)""",
+    """SELECT r.grain, r.period_start, r.rank, r.spu_id, r.spu_name, r.amount, b.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked b ON r.grain = b.grain AND r.spu_id IS NOT DISTINCT FROM b.spu_id
+  AND r.period_start = b.period_start + CAST('1 ' || b.grain AS INTERVAL)
+WHERE r.rank <= 10""")
+
+ORDER_CHANNEL = _with(LOG_CTES + "," + ORDER_CTES + """,
+touches AS (
+  SELECT *, TRY_CAST(uid AS BIGINT) AS user_id FROM logs WHERE regexp_full_match(uid, '[0-9]+'))""",
+    """SELECT o.id AS order_id, o.user_id, o.create_time, o.final_total_amount AS amount, t.mid, t.ch, t.ts AS touch_ts
+FROM orders o LEFT JOIN touches t ON t.user_id = o.user_id AND t.ts <= epoch_ms(o.create_time)
+QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY t.ts DESC NULLS LAST, t."partition" DESC, t."offset" DESC) = 1""")
+
+CUSTOMER_PROFILE = _with(LOG_CTES + "," + ORDER_CTES + f""",
+used AS (
+  SELECT TRY_CAST(uid AS BIGINT) AS user_id, count(DISTINCT mid) AS devices, count(DISTINCT {_day('ts')}) AS active_days, max(ts) AS last_seen_ts
+  FROM logs WHERE regexp_full_match(uid, '[0-9]+') GROUP BY 1),
+bought AS (
+  SELECT user_id, count(*) AS orders, sum(final_total_amount) AS spent, max(create_time) AS last_order_time FROM orders GROUP BY 1),
+favourite AS (
+  SELECT user_id, category3_id FROM wide WHERE category3_id IS NOT NULL GROUP BY user_id, category3_id
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY coalesce(sum(final_detail_amount), 0) DESC, category3_id) = 1),
+ids AS (
+  SELECT id AS user_id FROM dim_user UNION SELECT user_id FROM used UNION SELECT user_id FROM bought)""",
+    """SELECT i.user_id, u.age_group, u.gender_name, coalesce(l.devices, 0) AS devices, coalesce(l.active_days, 0) AS active_days, l.last_seen_ts,
+  coalesce(b.orders, 0) AS orders, CAST(coalesce(b.spent, 0) AS DECIMAL(18,2)) AS spent, b.last_order_time, f.category3_id AS top_category3_id
+FROM ids i LEFT JOIN dim_user u ON u.id = i.user_id LEFT JOIN used l ON l.user_id = i.user_id LEFT JOIN bought b ON b.user_id = i.user_id
+  LEFT JOIN favourite f ON f.user_id = i.user_id WHERE i.user_id IS NOT NULL""")
+
+BOUGHT_TOGETHER = _with(ORDER_CTES + """,
+held AS (SELECT DISTINCT order_id, spu_id FROM wide WHERE spu_id IS NOT NULL),
+single AS (SELECT spu_id, count(*) AS n FROM held GROUP BY 1)""",
+    """SELECT a.spu_id AS spu_a, b.spu_id AS spu_b, count(*) AS orders, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+  count(*) * (SELECT count(DISTINCT order_id) FROM held) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.spu_id < b.spu_id JOIN single x ON x.spu_id = a.spu_id JOIN single y ON y.spu_id = b.spu_id
+GROUP BY a.spu_id, b.spu_id""")
+
 # Statement per query name.  The exact per-day count is a yardstick for the
 # approximate query, not its answer, so it is kept out.
 CHECK_SQL: dict[str, str] = {

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import activity, dimensions, logs
+from shoplake.functions.timefmt import utc_date
+from shoplake.operators import activity, audience, dimensions, leaderboards, logs
 from shoplake.plans import batch
 from shoplake.sinks.snapshots import merge_keyed
 from shoplake.sinks.tables import merge_days, write_batch, write_text_by_day, write_topics
@@ -92,3 +93,32 @@ def write_order_facts(spark: SparkSession, root: str, target: str) -> None:
                 existing_wins=True)
     merge_keyed(spark, batch.order_detail_enrich(spark, root), f"{target}/dwd_order_detail", ["id"], ["id"],
                 existing_wins=True)
+
+
+def write_order_wide_as_of(spark: SparkSession, root: str, target: str) -> None:
+    """All versions of the dimensions with their validity, and the wide table with attributes as of order time."""
+    for name, table in {**dimensions.CATALOG_DIMENSIONS, "user": batch.USERS}.items():
+        batch.dimension_history(spark, root, table).write.mode("overwrite").parquet(f"{target}/history_{name}")
+    (batch.order_wide_as_of(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt").parquet(f"{target}/order_wide_as_of"))
+
+
+def write_day_summaries(spark: SparkSession, target: str, days: list[str] | None = None) -> None:
+    """A summary of the active devices of each day of the DAU table, or of those ``days`` that late launches changed."""
+    dau = spark.read.parquet(f"{target}/dau")
+    if days is not None:
+        dau = dau.filter(F.col("td").isin([F.lit(d).cast("date") for d in days]))
+    (audience.day_summaries(dau).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("td").parquet(f"{target}/device_days"))
+
+
+def write_spu_sums(spark: SparkSession, root: str, target: str) -> None:
+    """Product revenue per hour, day, week and month."""
+    leaderboards.store_sums(batch.spu_amount_deltas(spark, root), f"{target}/spu_sums", WHOLE)
+
+
+def write_order_channels(spark: SparkSession, root: str, target: str) -> None:
+    """Orders and their amount per day of creation and install channel."""
+    (batch.order_channel(spark, root).groupBy(utc_date(F.col("create_time")).alias("dt"), "ch")
+     .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
+     .write.mode("overwrite").parquet(f"{target}/order_channels"))

@@ -53,6 +53,12 @@ def start_user_dimension(messages: DataFrame, path: str, checkpoint: str, as_of:
                   path, checkpoint, available_now, every)
 
 
+def read_products(spark: SparkSession, path: str) -> DataFrame:
+    """Each item's product from the newest snapshots: ``sku_id``, ``spu_id``, ``spu_name``."""
+    names = read_dimension(spark, path, "spu").select(F.col("id").alias("spu_id"), "spu_name")
+    return read_dimension(spark, path, "sku").select(F.col("id").alias("sku_id"), "spu_id").join(names, "spu_id", "left")
+
+
 def read_dimension(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The newest snapshot of one dimension; empty before its first change arrives."""
     return read_snapshot(spark, f"{path}/{name}", DIMENSION_TABLES[name]).drop("last_pos")

@@ -11,8 +11,6 @@ the batch id, so a replay writes them once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyspark.cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplake.operators import cdc, orders, products
+from shoplake.sinks.buckets import BucketTable, by_range
 from shoplake.sinks.tables import read_batches, resolve, write_batch, write_topics
 from shoplake.streaming import allocation_state, first_version_state
-from shoplake.streaming.dimensions import read_dimension
+from shoplake.streaming.dimensions import read_dimension, read_products
 
 # The per-order state functions run in Python workers; ship their modules'
 # code with the task so executors need no installed copy of this package.
@@ -156,22 +155,19 @@ def allocate_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_allocation(order_s: DataFrame, line_s: DataFrame, allocated_path: str, deltas_path: str,
-                     checkpoint: str, spu_lookup: Callable[[SparkSession, object], DataFrame],
-                     available_now: bool = True, every: str = "5 seconds") -> StreamingQuery:
+                     checkpoint: str, dimensions_path: str, available_now: bool = True, every: str = "5 seconds") -> StreamingQuery:
     """Join, deduplicate and allocate lines; commit allocated lines and
     product deltas per micro-batch together with the batch id.
 
-    ``spu_lookup(spark, batch_end)`` returns (sku_id -> spu_id, spu_name)
-    rows as known at the batch's last ingest time; it is re-read every batch.  A replayed batch overwrites its own partitions,
-    so the allocation output and the deltas are written exactly once.
+    Products come from the newest snapshots under ``dimensions_path``, read again in every batch.  A replayed
+    batch overwrites its own partitions, so the allocation output and the deltas are written exactly once.
     """
     allocated = allocate_stream(dedup_lines(order_s, line_s))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        end = batch.agg(F.max("ingest_time")).first()[0]
-        skus = spu_lookup(spark, end).select(F.col("sku_id").alias("_sku"), "spu_id", "spu_name")
+        skus = read_products(spark, dimensions_path).withColumnRenamed("sku_id", "_sku")
         enriched = batch.join(skus, batch["sku_id"] == skus["_sku"], "left").drop("_sku", "ingest_time")
         write_batch(enriched, allocated_path, batch_id)
         write_batch(products.spu_amount_deltas(enriched), deltas_path, batch_id)
@@ -183,22 +179,26 @@ def start_allocation(order_s: DataFrame, line_s: DataFrame, allocated_path: str,
 
 # ---------------------------------------------------------------- first orders
 
+def consumed_users(spark: SparkSession, path: str) -> BucketTable:
+    """The customers who have ordered, with their first order, in buckets of neighbouring user ids."""
+    return BucketTable(spark, path, "user_id long, if_consumed string, first_order_id long", by_range("user_id", 100_000))
+
+
 def record_first_orders(batch: DataFrame, state_path: str, batch_id: int) -> DataFrame:
     """Flag a batch's orders and record the first order of each user new to the state.
 
-    State rows are written under the batch id, so a replay rewrites the same rows.
+    Only buckets with users of the batch are read, and only those with new users written: mostly the
+    newest.  A replay starts from the state before the batch and records the same rows.
     """
-    spark = batch.sparkSession
-    known = read_batches(spark, state_path, before=batch_id)
-    firsts = orders.first_order_ids(batch)
-    if known is not None:
-        firsts = firsts.join(known.select("user_id"), "user_id", "left_anti")
-    write_batch(firsts.select("user_id", F.lit("1").alias("if_consumed"), "first_order_id"),
-                state_path, batch_id)
-    state = read_batches(spark, state_path, before=batch_id + 1)
-    if state is None:
-        return batch.withColumn("if_first_order", F.lit("0"))
-    return orders.flag_first_orders(batch, state)
+    table = consumed_users(batch.sparkSession, state_path)
+    firsts = orders.first_order_ids(batch).persist()
+    asked = table.touched(firsts)
+    new = (firsts.join(table.read(asked, before=batch_id), "user_id", "left_anti")
+           .select("user_id", F.lit("1").alias("if_consumed"), "first_order_id"))
+    grown = table.touched(new)
+    table.replace(table.read(grown, before=batch_id).unionByName(new), grown, batch_id)
+    firsts.unpersist()
+    return orders.flag_first_orders(batch, table.read(asked))
 
 
 def start_first_orders(order_s: DataFrame, output_path: str, state_path: str, checkpoint: str,
@@ -208,8 +208,8 @@ def start_first_orders(order_s: DataFrame, output_path: str, state_path: str, ch
     Per batch: each user not yet in the state gets the batch's earliest
     order (smallest create_time, id) as first order and is recorded with
     that order id; every order is '1' exactly when it is its user's
-    recorded first order.  State rows and output rows are written under the
-    batch id, so a replay rewrites the same rows.  The output table is an
+    recorded first order.  Output rows are written under the batch id, so a
+    replay rewrites the same rows.  The output table is an
     append log of versions; ``read_first_orders`` resolves each order to
     its first captured version.
     """
@@ -240,7 +240,7 @@ def start_order_facts(messages: DataFrame, dimensions_path: str, output: str, ch
     Keyed state remembers which orders have passed, so updates and re-sent
     orders add nothing.  Province and customer attributes come from the
     newest snapshots at each batch; an order never waits for them.
-    Writes ``facts``, ``consumed_users`` and ``topics`` under ``output``, by batch id.
+    Writes ``facts`` and ``topics`` under ``output``, by batch id, and keeps ``consumed_users`` there.
     """
     firsts = first_versions(messages, ["order_info"])
 
@@ -293,19 +293,12 @@ def start_pairs(order_s: DataFrame, line_s: DataFrame, sink: str, checkpoint: st
     return _trigger(writer, available_now, "5 seconds").start()
 
 
-def start_line_dedup(order_s: DataFrame, line_s: DataFrame, sink: str, checkpoint: str,
-                     spu_lookup: Callable[[SparkSession, object], DataFrame],
+def start_line_dedup(order_s: DataFrame, line_s: DataFrame, sink: str, checkpoint: str, dimensions_path: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Write each joined line once, with product id and name looked up per batch."""
+    """Write each joined line once, with its product from the newest snapshots."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()  # read twice; the stateful join must run once
-        end = batch.agg(F.max("ingest_time")).first()[0]
-        skus = spu_lookup(spark, end).select(F.col("sku_id").alias("_sku_key"), "spu_id", "spu_name")
-        out = (batch.join(skus, batch["_sku"] == skus["_sku_key"], "left")
-               .select(*WIDE_STREAM_COLUMNS))
-        write_batch(out, sink, batch_id)
-        batch.unpersist()
+        skus = read_products(batch.sparkSession, dimensions_path).withColumnRenamed("sku_id", "_sku_key")
+        write_batch(batch.join(skus, F.col("_sku") == F.col("_sku_key"), "left").select(*WIDE_STREAM_COLUMNS), sink, batch_id)
 
     writer = dedup_lines(order_s, line_s).writeStream.foreachBatch(per_batch) \
         .option("checkpointLocation", checkpoint)
