@@ -11,6 +11,10 @@ deleted.  Overlapping and adjoining intervals make up the maximal repeated runs.
 A single line is a run too if it has ``LONG`` words or is a whole document.  Short lines in
 longer documents, such as headings, stay unless their neighbours repeat with them.
 
+Longer common prefixes would delete no further line: whatever repeats in ``RUN`` + 1 lines repeats in its
+first and in its last ``RUN`` too.  So the doubling ends there.  Lines and documents are named by 128-bit
+digests, so that different ones don't meet by chance in a corpus of any size.
+
 The first copy is the one with the smallest id (null ids last) and line.  Lines are separated by
 ``\\n`` and compared as they are.  A null text stays null and an empty one is one empty line.  Rows with equal id
 and text are treated alike, as one document.
@@ -37,6 +41,11 @@ def _lines(text: str) -> Column:
     return F.split(F.col(text), "\n")
 
 
+def _name(*parts: Column | str) -> Column:
+    """A 128-bit digest of some texts or digests."""
+    return F.unhex(F.md5(F.concat(*parts)))
+
+
 def repeated_suffixes(lines: DataFrame, run: int) -> DataFrame:
     """Suffixes that agree with another one in their first ``run`` lines.
 
@@ -51,7 +60,7 @@ def repeated_suffixes(lines: DataFrame, run: int) -> DataFrame:
         step = min(length, run - length)
         follower = again.select("doc", (F.col("line") - step).alias("line"), F.col("name").alias("after"))
         lines = stage(again.join(follower, ["doc", "line"]).select(
-            "doc", "id", "line", F.xxhash64("name", "after").alias("name")), "suffixes")
+            "doc", "id", "line", _name("name", "after").alias("name")), "suffixes")
         length += step
 
 
@@ -70,7 +79,7 @@ def later_copies(docs: DataFrame, run: int = RUN) -> DataFrame:
     long = (F.octet_length("text") >= 2 * LONG - 1) & F.col("text").rlike(_LONG_LINE)
     lines = stage(docs.select("doc", "id", (~F.contains("text", F.lit("\n"))).alias("whole"),
                               F.posexplode(_lines("text")).alias("line", "text"))
-                  .select("doc", "id", "line", F.xxhash64("text").alias("name"), (F.col("whole") | long).alias("alone"))
+                  .select("doc", "id", "line", _name(F.col("text").cast("binary")).alias("name"), (F.col("whole") | long).alias("alone"))
                   .distinct(), "line-ids")
     columns = ["doc", "id", "line", "name"]
     suffixes = stage(repeated_suffixes(lines.select(columns), run).select(*columns, F.lit(run).alias("length"), F.lit(True).alias("alone"))
@@ -87,7 +96,7 @@ def later_copies(docs: DataFrame, run: int = RUN) -> DataFrame:
 def drop_repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
     """``docs`` as struct ``row``, with ``kept``, the text without later copies of repeated runs,
     ``n_lines``, ``n_removed`` and ``n_runs``."""
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").alias("id"), "text")
+    rows = docs.select(F.struct("*").alias("row"), _name(F.to_json(F.struct("doc_id")).cast("binary"), F.coalesce(F.concat(F.lit("="), "text"), F.lit("")).cast("binary")).alias("doc"), F.col("doc_id").alias("id"), "text")
     marked = rows.join(later_copies(rows.select("doc", "id", "text"), run), "doc", "left")
     n_lines = F.coalesce(F.size(_lines("text")), F.lit(0))
     left = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), "lines")

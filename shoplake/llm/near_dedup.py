@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import components
@@ -252,9 +252,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """One row of ``docs`` for each group of near-duplicates: that with the smallest id."""
-    found = near_copies(docs, words=words, similarity=similarity)
-    losers = found.filter("n > 0 and not id <=> component_id").select("id", "text_key").distinct()
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest id.
+
+    Where ids are null or repeat, the text decides among equal ids, and of equal rows one stays.  Rows without
+    shingles all stay.
+    """
+    found = stage(near_copies(docs, words=words, similarity=similarity).filter("n > 0").groupBy("component", "id", "text_key")
+                  .agg(F.count(F.lit(1)).alias("times")), "near-groups")
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "text_key")
+    best = found.groupBy("component").agg(F.min(place).alias("best"))
+    marked = found.join(best, "component").withColumn("loses", place != F.col("best")).filter("loses or times > 1")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_key"))
-    loses = (F.col("row_key") == F.col("text_key")) & F.col("row_id").eqNullSafe(F.col("id"))
-    return rows.join(losers, loses, "left_anti").select("row.*")
+    same = (F.col("row_key") == F.col("text_key")) & F.col("row_id").eqNullSafe(F.col("id"))
+    repeated = rows.join(marked.filter("not loses"), same, "left_semi")
+    first = F.row_number().over(Window.partitionBy("row_id", "row_key").orderBy(F.lit(0)))
+    return (rows.join(marked, same, "left_anti").select("row")
+            .unionByName(repeated.withColumn("nth", first).filter("nth = 1").select("row")).select("row.*"))

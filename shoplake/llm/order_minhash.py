@@ -1,9 +1,13 @@
 """Order MinHash fingerprints, in DataFrame functions only.
 
-Words repeat, so the k-th occurrence of a word is told from the others by its number.
-The ``SIZE`` numbered words with the smallest hashes are a random but repeatable pick
+A text is a row of symbols: its words or, in runs of more than ``LONGEST`` characters without a space, single
+characters.  So scripts written without spaces work too.  ``GRAM`` neighbouring symbols make a k-mer; the
+last ones of a text are shorter.
+
+K-mers repeat, so the n-th occurrence of one is told from the others by its number.
+The ``SIZE`` numbered k-mers with the smallest hashes are a random but repeatable pick
 from the text.  They are put back into text order, and each pair of neighbours is
-hashed to one signature.  A signature survives an edit only if both words and their
+hashed to one signature.  A signature survives an edit only if both k-mers and their
 order do, so the share of common signatures falls with the edit distance, also where
 two texts use the same words in another order.
 
@@ -15,9 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SIZE = 32
-#: Bits for a word's place in the text, and for its hash above them.
-PLACE_BITS, HASH_BITS = 24, 39
+SIZE, GRAM = 32, 3
+#: Characters of the longest word that is one symbol.
+LONGEST = 32
+_SYMBOL = rf"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{{1,{LONGEST}}}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
+#: Bits for a k-mer's place in the text, which any array has room for, and for its hash above them.
+PLACE_BITS, HASH_BITS = 31, 32
 _PLACES, _HASHES = (1 << PLACE_BITS) - 1, (1 << HASH_BITS) - 1
 
 
@@ -28,26 +35,26 @@ def _packed(high: Column, low: Column) -> Column:
 def add_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the signatures of column ``text`` in text order, and drop the text.
 
-    A running fold over the words sorted by hash numbers their occurrences and keeps
-    those under a limit that lets about twice ``SIZE`` words pass.
+    A running fold over the k-mers sorted by hash numbers their occurrences and keeps
+    those under a limit that lets about twice ``SIZE`` of them pass.
     """
-    words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    placed = F.sort_array(F.transform(words, lambda w, i: _packed(
-        F.xxhash64(w).bitwiseAND(F.lit(_HASHES)), i.cast("long").bitwiseAND(F.lit(_PLACES)))))
+    symbols = F.transform(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_SYMBOL), F.lit(0)), lambda s: F.xxhash64(s))
+    placed = F.sort_array(F.transform("symbols", lambda s, i: _packed(
+        F.xxhash64(s, *[F.get("symbols", i + k) for k in range(1, GRAM)]).bitwiseAND(F.lit(_HASHES)), i.cast("long"))))
     limit = F.least(F.lit(1.0), F.lit(2.0 * SIZE) / F.greatest(F.size("placed"), F.lit(1))) * _HASHES
 
     def number(state: Column, x: Column) -> Column:
-        word = F.shiftright(x, PLACE_BITS)
-        return F.struct(word.alias("word"), F.when(word == state["word"], state["nth"] + 1).otherwise(0).alias("nth"),
+        gram = F.shiftright(x, PLACE_BITS)
+        return F.struct(gram.alias("gram"), F.when(gram == state["gram"], state["nth"] + 1).otherwise(0).alias("nth"),
                         state["kept"].alias("kept"))
 
     def keep(state: Column, x: Column) -> Column:
-        numbered = F.xxhash64(state["word"], state["nth"]).bitwiseAND(F.lit(_HASHES))
-        return F.struct(state["word"].alias("word"), state["nth"].alias("nth"), F.when(
+        numbered = F.xxhash64(state["gram"], state["nth"]).bitwiseAND(F.lit(_HASHES))
+        return F.struct(state["gram"].alias("gram"), state["nth"].alias("nth"), F.when(
             numbered <= F.col("limit"), F.concat(state["kept"], F.array(_packed(numbered, x.bitwiseAND(F.lit(_PLACES))))))
             .otherwise(state["kept"]).alias("kept"))
 
-    start = F.struct(F.lit(-1).cast("long").alias("word"), F.lit(0).alias("nth"),
+    start = F.struct(F.lit(-1).cast("long").alias("gram"), F.lit(0).alias("nth"),
                      F.array().cast("array<long>").alias("kept"))
     picked = F.aggregate("placed", start, lambda s, x: keep(number(s, x), x), lambda s: s["kept"])
     in_order = F.sort_array(F.transform(F.slice(F.sort_array("picked"), 1, SIZE), lambda x: F.shiftleft(
@@ -56,14 +63,14 @@ def add_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
         x.bitwiseAND(F.lit(_HASHES)), F.get("in_order", i + 1).bitwiseAND(F.lit(_HASHES))))
     pairs = F.when(F.size("in_order") > 1, F.slice(neighbours, 1, F.greatest(F.size("in_order") - 1, F.lit(1)))
                    ).otherwise(neighbours)
-    return (rows.withColumn("placed", placed).drop(text).withColumn("limit", limit)
+    return (rows.withColumn("symbols", symbols).drop(text).withColumn("placed", placed).drop("symbols").withColumn("limit", limit)
             .withColumn("picked", picked).drop("placed", "limit").withColumn("in_order", in_order).drop("picked")
             .withColumn(name, pairs).drop("in_order"))
 
 
 def as_text(signatures: str) -> Column:
-    """Signatures as one text: eight hexadecimal digits each."""
-    return F.array_join(F.transform(F.col(signatures), lambda s: F.lower(F.right(F.lpad(F.hex(s), 8, "0"), F.lit(8)))), "")
+    """Signatures as one text: 16 hexadecimal digits each."""
+    return F.array_join(F.transform(F.col(signatures), lambda s: F.lower(F.lpad(F.hex(s), 16, "0"))), "")
 
 
 def likeness(a: str, b: str) -> Column:

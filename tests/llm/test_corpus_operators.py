@@ -1,7 +1,10 @@
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -144,6 +147,44 @@ def test_signatures_feel_order_and_edits(spark):
     assert alike[1] > alike[2] > alike[3] and alike[2] > alike[4]
 
 
+def signatures(text, size=32, gram=3):
+    """The signatures of a text, step by step, with the hash function that Spark uses."""
+    def hashed(*values):
+        seed = 42
+        for value in values:
+            seed = xxhash.xxh64_intdigest(value, seed)
+        return seed
+
+    def whole(number, size=8):
+        return number.to_bytes(size, "little")
+    runs = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    symbols = [hashed(s.encode()) for run in runs for s in ([run] if len(run) <= 32 else run)]
+    seen, picked = Counter(), []
+    for at in range(len(symbols)):
+        key = hashed(*map(whole, symbols[at:at + gram])) % 2**32
+        picked.append((hashed(whole(key), whole(seen[key], 4)) % 2**32, at))
+        seen[key] += 1
+    chosen = [h for _, h in sorted((at, h) for h, at in sorted(picked)[:size])]
+    return {hashed(*map(whole, pair)) for pair in zip(chosen, chosen[1:] if len(chosen) > 1 else [])} or {hashed(whole(h)) for h in chosen}
+
+
+def test_signatures_match_a_plain_version(spark):
+    rows = [r for r in odd_rows() if len(r[1] or "") < 10_000] + [(50, "日本語の文章" * 20, *[None] * 9), (51, prose(4, 600), *[None] * 9)]
+    got = add_signatures(table(spark, rows).select("doc_id", "text", F.col("text").alias("copy")), "text", "own").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert {s % 2**64 for s in r.own} == signatures(r.copy), r.copy
+
+
+def test_texts_without_spaces_are_told_apart(spark):
+    chosen = random.Random(3)
+    text = "".join(chosen.choices("日本語文章字典山川田中", k=900))
+    pairs = spark.createDataFrame([(1, text, text[:450] + text[:450][::-1]), (2, text, text[::-1])], "k int, a string, b string")
+    both = add_signatures(add_signatures(pairs, "a", "left"), "b", "right")
+    alike = {r.k: r.alike for r in both.select("k", likeness("left", "right").alias("alike")).collect()}
+    assert alike[1] > 0.1 > alike[2]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     docs, labels = labelled(spark)
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")

@@ -66,6 +66,17 @@ def test_near_copies_take_odd_rows(spark):
     assert near_dedup.near_copies(table(spark)).count() == len(odd_rows())
 
 
+def test_one_row_of_a_group_stays_whatever_its_ids(spark):
+    copy, other = prose(1), prose(9)
+    near = [copy, copy + " end", copy + " last"]
+    for ids in ([None] * 3, [5] * 3, [5, None, 5], [7, 6, 6]):
+        rows = [*zip(ids, near), (ids[0], near[0]), (ids[0], near[0]), (1, other), (1, other), (2, ""), (2, ""), (None, None)]
+        left = near_dedup.drop_near_copies(table(spark, rows)).collect()
+        assert sum((r.text or "") in near for r in left) == 1, ids
+        assert sum(r.text == other for r in left) == 1 and sum(not r.text for r in left) == 3
+    assert left[0].doc_id is None or 7 not in [r.doc_id for r in left]
+
+
 def test_strings_are_sorted_with_their_common_prefixes():
     chosen = random.Random(2)
     starts = [bytes(chosen.choices(b"ab", k=40)) for _ in range(5)]
