@@ -27,22 +27,24 @@ def by_range(key: str, span: int) -> Column:
 class BucketTable:
     """A table under ``path`` with columns ``schema``; ``bucket`` gives a row's bucket and is never null.
 
-    Buckets may gain and change rows but never lose all of them.
+    Buckets may gain and change rows but never lose all of them.  The index is read once, so an object
+    serves one batch or one query.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column):
         self.spark, self.path, self.schema, self.bucket = spark, path, schema, bucket
+        self._indexes: dict[int, tuple[int, dict[int, int]]] | None = None
 
     def _index(self, before: int | None = None) -> tuple[int, dict[int, int]]:
         """The newest index's slot, and the slot of each bucket; optionally of a version ``before`` another."""
-        try:
-            rows = self.spark.read.schema(INDEX).parquet(f"{self.path}/index").collect()
-        except AnalysisException:
-            return -1, {}
-        rows = [r for r in rows if before is None or r.version < before]
-        newest = max((r.version for r in rows), default=None)
-        parts = {r.bucket: r.part for r in rows if r.version == newest}
-        return next((r.slot for r in rows if r.version == newest), -1), parts
+        if self._indexes is None:
+            self._indexes = {}
+            try:
+                for version, bucket, part, slot in self.spark.read.schema(INDEX).parquet(f"{self.path}/index").collect():
+                    self._indexes.setdefault(version, (slot, {}))[1][bucket] = part
+            except AnalysisException:
+                pass  # nothing written yet
+        return self._indexes.get(max((v for v in self._indexes if before is None or v < before), default=None), (-1, {}))
 
     def numbers(self) -> set[int]:
         """The buckets that have rows."""
@@ -70,21 +72,32 @@ class BucketTable:
         for k in range(1, SLOTS):
             slots = F.when(F.col("bucket").isin([b for b, s in new.items() if s == k]), k).otherwise(slots)
         self._write(rows.withColumn("bucket", self.bucket).repartition("bucket").withColumn("slot", slots), "rows", "bucket", "slot")
-        index = [(version, b, s, (slot + 1) % SLOTS) for b, s in (parts | new).items()]
+        parts, slot = parts | new, (slot + 1) % SLOTS
+        index = [(version, b, s, slot) for b, s in parts.items()]
         self._write(self.spark.createDataFrame(index, INDEX).coalesce(1), "index", "slot")
+        self._indexes = {v: x for v, x in self._indexes.items() if x[0] != slot} | {version: (slot, parts)}
 
     def _write(self, rows: DataFrame, part: str, *partitions: str) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
          .parquet(f"{self.path}/{part}"))
 
 
+def upsert(table: BucketTable, rows: DataFrame, key: str, order: str, version: int) -> None:
+    """Add ``rows`` to the table; of rows with equal ``key`` the one with the highest ``order`` stays."""
+    touched = table.touched(rows)
+    both = table.read(touched, before=version).unionByName(rows)
+    last = F.max_by(F.struct(*[c for c in both.columns if c != key]), order).alias("last")
+    table.replace(both.groupBy(key).agg(last).select(key, "last.*"), touched, version)
+
+
 def add_up(table: BucketTable, changes: DataFrame, keys: list[str], version: int) -> DataFrame:
     """Add ``changes`` to the totals that ``table`` keeps for each key, and return the changed rows with their new totals."""
     changes = changes.persist()
     touched = table.touched(changes)
-    kinds = {f.name: f.dataType for f in table.spark.createDataFrame([], table.schema).schema}
+    stored = table.read(touched, before=version)
+    kinds = {f.name: f.dataType for f in stored.schema}
     sums = [F.sum(c).cast(kind).alias(c) for c, kind in kinds.items() if c not in keys]
-    table.replace(table.read(touched, before=version).unionByName(changes.select(*kinds)).groupBy(*keys).agg(*sums), touched, version)
+    table.replace(stored.unionByName(changes.select(*kinds)).groupBy(*keys).agg(*sums), touched, version)
     changed = changes.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
     same = F.lit(True)
     for k in keys:

@@ -1,7 +1,8 @@
 """Dimension tables kept current by streams of their own.
 
 Each batch of changes is reduced to the last change per key and merged into one
-snapshot table per dimension, by source position.  Fact streams read the newest
+table per dimension, by source position.  Tables are kept in buckets of neighbouring ids, of which
+a batch rewrites those with changed rows.  Fact streams read the newest
 snapshots in every batch, so they never parse dimension changes themselves.
 """
 
@@ -16,7 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import cdc, dimensions
 from shoplake.schemas import DIMENSION_TABLES
-from shoplake.sinks.snapshots import merge_keyed, read_snapshot
+from shoplake.sinks.buckets import BucketTable, by_range, upsert
+
+
+def dimension_table(spark: SparkSession, path: str, name: str) -> BucketTable:
+    return BucketTable(spark, f"{path}/{name}", DIMENSION_TABLES[name], by_range("id", 100_000))
 
 
 def _start(changes: DataFrame, order: list[str], tables: dict[str, str],
@@ -29,8 +34,7 @@ def _start(changes: DataFrame, order: list[str], tables: dict[str, str],
         changed = {r.table_name for r in versions.select("table_name").distinct().collect()}
         for name, table in tables.items():
             if table in changed:
-                merge_keyed(batch.sparkSession, decode(versions, table), f"{path}/{name}", ["id"], ["last_pos"],
-                            version=batch_id)
+                upsert(dimension_table(batch.sparkSession, path, name), decode(versions, table), "id", "last_pos", batch_id)
         versions.unpersist()
 
     writer = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -60,5 +64,5 @@ def read_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dimension(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The newest snapshot of one dimension; empty before its first change arrives."""
-    return read_snapshot(spark, f"{path}/{name}", DIMENSION_TABLES[name]).drop("last_pos")
+    """The current rows of one dimension; empty before its first change arrives."""
+    return dimension_table(spark, path, name).read().drop("last_pos")

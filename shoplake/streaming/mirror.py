@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import cdc
-from shoplake.sinks.buckets import BucketTable, by_range
+from shoplake.sinks.buckets import BucketTable, by_range, upsert
 from shoplake.sinks.tables import read_batches, write_batch
 
 #: Neighbouring keys in one bucket.
@@ -21,11 +21,6 @@ SPAN = 100_000
 MIRROR = "pk long, row string, deleted boolean, changed_at timestamp, pos struct<partition: int, offset: long>"
 
 
-def _latest(rows: DataFrame, *keys: str) -> DataFrame:
-    columns = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "pos").alias("last")).select(*keys, "last.*")
-
-
 def mirror_table(spark: SparkSession, path: str, table: str, span: int = SPAN) -> BucketTable:
     return BucketTable(spark, f"{path}/table-{quote(table, safe='')}", MIRROR, by_range("pk", span))
 
@@ -43,15 +38,13 @@ def start_trade_mirror(messages: DataFrame, path: str, checkpoint: str, span: in
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last = _latest(batch, "table_name", "pk").persist()
-        names = last.select("table_name").distinct().persist()
+        batch = batch.persist()
+        names = batch.select("table_name").distinct().persist()
         for name, in names.collect():
-            new = last.filter(F.col("table_name") == name).drop("table_name")
-            table = mirror_table(spark, path, name, span)
-            touched = table.touched(new)
-            table.replace(_latest(table.read(touched, before=batch_id).unionByName(new), "pk"), touched, batch_id)
+            new = batch.filter(F.col("table_name") == name).drop("table_name")
+            upsert(mirror_table(spark, path, name, span), new, "pk", "pos", batch_id)
         write_batch(names, f"{path}/tables", batch_id)
-        last.unpersist()
+        batch.unpersist()
         names.unpersist()
 
     writer = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -48,8 +48,7 @@ class OrderBook:
         Returns all joined lines of the orders that gained lines by this batch, with ``joined_in`` and
         the columns of the order.  Lines without an order id can't meet one and are left out.
         """
-        spark = self.orders.spark
-        order_names, line_names = (spark.createDataFrame([], s).columns for s in (ORDERS, LINES))
+        order_names, line_names = ([c.split()[0] for c in s.split(", ")] for s in (ORDERS, LINES))
         new_lines = new_lines.filter("order_id is not null").select(
             F.col("id").alias("order_detail_id"), "order_id", "sku_id", F.col("order_price").alias("sku_price"), "sku_num",
             "sku_name", F.lit(None).cast("long").alias("joined_in"))
