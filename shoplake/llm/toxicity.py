@@ -43,7 +43,7 @@ LOOKALIKES = str.maketrans(
 #: Digits and signs that stand for the letters below them, where a letter follows.
 STAND_INS = str.maketrans(
     "013457@$",
-    "oieasta" "s")
+    "oieastas")
 _STANDING_IN = re.compile(r"[013457@$]+(?=[^\W\d_])")
 _WORD = re.compile(r"[^\W\d_]+")
 
