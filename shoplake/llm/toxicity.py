@@ -3,7 +3,7 @@
 Texts are folded first: lower case, look-alike letters of other scripts and digits
 or signs that stand for letters become the plain letter.  The lexicon holds word
 beginnings that labelled toxic texts use far more often than clean ones, weighted by
-the cautious (lower) bound of their log odds.  An Aho-Corasick automaton finds them
+the cautious (lower) bound of their log odds.  Words too short for that are terms as a whole.  An Aho-Corasick automaton finds them
 all in one pass over a text, whatever the lexicon's size; a term inside an
 exception phrase doesn't count.  A logistic curve turns the summed weight and the
 text's length into a probability.
@@ -31,7 +31,7 @@ from shoplake.llm.ordering import shuffled
 
 PER_LABEL = 4000
 TERMS = 2000
-#: Lengths of the word beginnings that may become terms.
+#: Lengths of the word beginnings that may become terms.  A shorter term is a whole word.
 PREFIXES = range(4, 9)
 LEAST_WEIGHT = 1.0
 THRESHOLD = 0.3
@@ -82,7 +82,8 @@ def features(text: str | None, terms: ahocorasick.Automaton) -> tuple[float, flo
     hits, harmless = [], []
     for end, (length, weight) in terms.iter(text) if len(terms) else ():
         start = end - length + 1
-        if start == 0 or not text[start - 1].isalpha():
+        inside = length < PREFIXES.start and text[end + 1:end + 2].isalpha()
+        if not inside and (start == 0 or not text[start - 1].isalpha()):
             (harmless.append((start, end)) if weight is None else hits.append((start, weight)))
     total = sum(w for at, w in hits if not any(a <= at <= b for a, b in harmless))
     return math.log1p(total), math.log1p(len(text) / 100)
@@ -94,7 +95,7 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = set(_WORD.findall(fold(text)))
-            counts[toxic].update({w[:n] for w in words for n in PREFIXES if len(w) >= n})
+            counts[toxic].update({w[:n] for w in words for n in PREFIXES if len(w) >= n} | {w for w in words if len(w) < PREFIXES.start})
     names = list(counts[0].keys() | counts[1].keys())
     for a in range(0, len(names), 10_000):
         part = names[a:a + 10_000]
@@ -115,7 +116,7 @@ def lexicon(sample: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     kept: dict[str, float] = {}
     shorter: set[str] = set()
     for term, weight in ranked:
-        starts = {term[:n] for n in range(1, len(term) + 1)}
+        starts = {term[:n] for n in range(min(len(term), PREFIXES.start), len(term) + 1)}
         if term not in shorter and not starts & kept.keys():
             kept[term] = weight
             shorter |= starts

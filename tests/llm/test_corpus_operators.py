@@ -134,6 +134,16 @@ def test_toxic_texts_are_found_in_disguise(spark):
     assert toxicity.drop_toxic(table(spark), labels.limit(0)).count() == len(odd_rows())
 
 
+def test_short_insults_are_whole_words(spark):
+    # "zug" is a made-up insult; longer words that begin with it are harmless.
+    rows = [(k, prose(k) + (" you zug " if k % 3 == 0 else " zugspitze ") + prose(k + 1000, 9)) for k in range(300)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(200)], "doc_id long, toxic int")
+    model = toxicity.train(table(spark, rows), labels)
+    found = {r.row.doc_id: r.score for r in toxicity.score(table(spark, rows), model).collect()}
+    assert "zug" in model.terms and all((found[k] >= toxicity.THRESHOLD) == (k % 3 == 0) for k in range(200, 300))
+    assert toxicity.features("a zugspitze", toxicity.automaton({"zug": 3.0}))[0] == 0 < toxicity.features("ZUG!", toxicity.automaton({"zug": 3.0}))[0]
+
+
 def test_signatures_feel_order_and_edits(spark):
     words = [f"{word}{k * 7919 % 300}" for k, word in enumerate(prose(1, 400).split())]
     text = " ".join(words)
