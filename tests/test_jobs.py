@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shoplake.operators import leaderboards
 from shoplake.plans import batch, jobs
 from shoplake.session import run_dir
 from shoplake.sinks.snapshots import read_snapshot
@@ -34,6 +35,29 @@ def test_batch_jobs_are_idempotent(spark):
         batch.dau_daily(spark, root), "td", "mid", "ts")
 
 
+def test_summary_jobs_are_idempotent(spark):
+    root, target = data_dir("sf0.001"), run_dir(spark, "summary-jobs-test")
+    jobs.write_dau(spark, root, target, group=None)
+    for days in (None, ["2026-11-16"]):
+        jobs.write_day_summaries(spark, target, days)
+        jobs.write_spu_sums(spark, root, target)
+        jobs.write_order_channels(spark, root, target)
+        jobs.write_order_facts(spark, root, target)
+        jobs.write_order_wide_as_of(spark, root, target)
+    dau = spark.read.parquet(f"{target}/dau").groupBy("td").count()
+    assert rows(spark.read.parquet(f"{target}/device_days"), "td", "dau") == rows(dau, "td", "count")
+    sums = leaderboards.stored_sums(spark, f"{target}/spu_sums").read().groupBy("grain").agg(F.sum("amount").alias("amount"))
+    total = batch.spu_amount_deltas(spark, root).agg(F.sum("amount")).first()[0]
+    assert total > 0 and rows(sums, "grain", "amount") == [(grain, total) for grain in ("day", "hour", "month", "week")]
+    credited = batch.order_channel(spark, root).agg(F.count("*"), F.sum("amount")).first()
+    assert tuple(spark.read.parquet(f"{target}/order_channels").agg(F.sum("orders"), F.sum("amount")).first()) == tuple(credited)
+    for table, facts in (("dwd_order_info", batch.order_info_enrich), ("dwd_order_detail", batch.order_detail_enrich)):
+        assert rows(read_snapshot(spark, f"{target}/{table}"), "id") == rows(facts(spark, root), "id")
+    assert rows(spark.read.parquet(f"{target}/order_wide_as_of"), "order_detail_id") == rows(batch.order_wide(spark, root), "order_detail_id")
+    skus = spark.read.parquet(f"{target}/history_sku").select("id").distinct()
+    assert rows(skus, "id") == rows(batch.dim_sku(spark, root), "id")
+
+
 def test_log_split_and_cdc_topics(spark):
     root, target = data_dir("sf0.001"), run_dir(spark, "split-test")
     for _ in range(2):
