@@ -101,7 +101,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each text without later copies of line runs that occur more than once in the corpus."""
     return line_runs.drop_repeated_runs(documents(spark, root).select("doc_id", "text")).select(
-        "row.doc_id", "n_lines", "n_removed", "n_runs", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
+        "row.doc_id", "n_lines", "n_removed", "n_runs", "longest_run", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -136,6 +136,26 @@ def test_later_copies_of_line_runs_go(spark):
     assert line_runs.drop_repeated_runs(table(spark), 3).count() == len(odd_rows())
 
 
+@pytest.mark.parametrize("run", [2, 3])
+def test_line_runs_equal_a_search_of_every_run(spark, run):
+    pick = random.Random(run)
+    texts = ["\n".join(pick.choices("abcd", [6, 3, 2, 1], k=pick.randint(1, 14))) for _ in range(24)]
+    texts += [texts[3], "\n".join("xyzuvw" * 3), "q\n" + "\n".join("xyzuvw" * 2) + "\nr", "a\n" * 9 + "a", "only here"]
+    lines, seen, wanted = [t.split("\n") for t in texts], set(), {}
+    places = Counter(tuple(x[a:b]) for x in lines for a in range(len(x)) for b in range(a + 1, len(x) + 1))
+    for doc_id, own in enumerate(lines):
+        gone = set(range(len(own))) if texts[doc_id] in texts[:doc_id] or len(own) == 1 and own[0] in seen else set()
+        for k in range(len(own)):
+            gone |= set(range(k, k + run)) if len(own) >= k + run and tuple(own[k:k + run]) in seen else set()
+            seen |= {own[k], tuple(own[k:k + run])}
+        longest = max([b - a for a in range(len(own)) for b in range(a + 1, len(own) + 1) if places[tuple(own[a:b])] > 1], default=0)
+        wanted[doc_id] = ("\n".join(x for k, x in enumerate(own) if k not in gone), len(gone),
+                          sum(k - 1 not in gone for k in gone), longest)
+    rows = table(spark, [(k, text, *[None] * 9) for k, text in enumerate(texts)])
+    found = line_runs.drop_repeated_runs(rows, run).collect()
+    assert {r.row.doc_id: (r.kept, r.n_removed, r.n_runs, r.longest_run) for r in found} == wanted
+
+
 def test_empty_tables(spark):
     nothing = table(spark, [])
     assert exact_dedup.copy_groups(nothing).count() == exact_dedup.drop_copies(nothing).count() == 0
