@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.ordering import running_total
-from shoplake.session import stage
+from shoplake.session import run_dir, stage
 
 #: Lines that must repeat together.
 RUN = 2
@@ -74,7 +74,7 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     place = F.struct(F.col("id").isNull().alias("last"), "id")
     return (rows.filter("text IS NOT NULL")
             .select("key", place.alias("place"), F.transform(lines, lambda x: _name(x.cast("binary"))).alias("names"),
-                    F.transform(lines, lambda x: long(x) | (F.size(lines) == 1)).alias("alone"))
+                    F.transform(lines, long).alias("alone"))
             .groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("final"),
                                 F.any_value("names").alias("names"), F.any_value("alone").alias("alone"))
             .select("key", "first", (F.col("first") != F.col("final")).alias("copies"), F.arrays_zip("names", "alone").alias("lines")))
@@ -89,7 +89,7 @@ def number_lines(texts: DataFrame) -> DataFrame:
                  .select(F.struct("key", "first.id", "copies", F.size("lines").alias("n_lines")).alias("text"),
                          F.size("lines").alias("n"), F.posexplode("lines").alias("line", "its"))
                  .select(F.monotonically_increasing_id().alias("pos"), (F.col("n") - F.col("line")).alias("left"),
-                         "its.names", "its.alone", F.when(F.col("line") == 0, F.col("text")).alias("text"))
+                         "its.names", (F.col("its.alone") | (F.col("n") == 1)).alias("alone"), F.when(F.col("line") == 0, F.col("text")).alias("text"))
                  .withColumnRenamed("names", "name"), "lines")
 
 
@@ -103,12 +103,15 @@ def line_classes(lines: DataFrame) -> DataFrame:
 
 def suffix_array(classes: DataFrame) -> SuffixArray:
     """Order all suffixes that begin with a repeated line, by prefix doubling."""
-    known = classes.select("pos", "left", "rank", "members", F.lit(0).alias("agreed"))
-    settled, levels, shared = known.limit(0), {}, 1
+    spark, path = classes.sparkSession, run_dir(classes.sparkSession, "suffixes")
+    known, levels, shared = classes.select("pos", "left", "rank", "members", F.lit(0).alias("agreed")), {}, 1
     while True:
-        may_split = (F.col("members") > 1) & (F.col("left") >= shared)
-        unsettled, settled = known.filter(may_split), settled.unionByName(known.filter(~may_split))
-        levels[shared] = settled.unionByName(unsettled).select("pos", "rank")
+        # One table holds all rounds; a suffix is written again only until its class is settled.
+        known = known.withColumns({"shared": F.lit(shared), "settled": (F.col("members") == 1) | (F.col("left") < shared)})
+        known.write.mode("append").partitionBy("shared", "settled").parquet(path)
+        table = spark.read.schema(known.schema).parquet(path)
+        levels[shared] = table.filter((F.col("shared") == shared) | (F.col("settled") & (F.col("shared") < shared))).select("pos", "rank")
+        unsettled = table.filter((F.col("shared") == shared) & ~F.col("settled")).select("pos", "left", "rank", "agreed")
         if unsettled.isEmpty():
             break
         follower = levels[shared].select((F.col("pos") - shared).alias("pos"), F.col("rank").alias("after"))
@@ -117,10 +120,11 @@ def suffix_array(classes: DataFrame) -> SuffixArray:
         pairs = stage(unsettled.join(follower, "pos", "left").withColumn("after", after), "suffix-pairs")
         split = running_total(pairs.groupBy("rank", "after").agg(F.count(F.lit(1)).alias("size")).withColumn("cell", _cell("after")),
                               ["rank"], ["cell"], ["after"], "size", "before")
-        known = stage(pairs.join(split, ["rank", "after"]).select(
+        known = pairs.join(split, ["rank", "after"]).select(
             "pos", "left", (F.col("rank") + F.col("before")).alias("rank"), F.col("size").alias("members"),
-            F.when(F.col("before") > 0, shared).otherwise(F.col("agreed")).alias("agreed")), "suffixes")
+            F.when(F.col("before") > 0, shared).otherwise(F.col("agreed")).alias("agreed"))
         shared *= 2
+    settled = table.filter("settled")
     # Equal suffixes follow each other by place.
     ties = running_total(settled.filter("members > 1").withColumns({"cell": _cell("pos"), "one": F.lit(1).cast("long")}),
                          ["rank"], ["cell"], ["pos"], "one", "before")
@@ -148,11 +152,11 @@ def common_prefixes(array: SuffixArray) -> DataFrame:
     for step in sorted(array.levels, reverse=True):
         here, there = (array.levels[step].select(F.col("pos").alias(f"{side}_at"), F.col("rank").alias(f"{side}_rank"))
                        for side in ("here", "there"))
-        inside = (F.col("agreed") > step) & (F.least("left", "other_left") >= F.col("shared") + step)
-        compared = (still.filter(inside).withColumns({"here_at": F.col("pos") + F.col("shared"), "there_at": F.col("other") + F.col("shared")})
-                    .join(here, "here_at").join(there, "there_at").filter("here_rank = there_rank").select("pos", F.lit(step).alias("more")))
-        still = stage(still.join(compared, "pos", "left").withColumn("shared", F.col("shared") + F.coalesce("more", F.lit(0))).drop("more"),
-                      "common-prefixes")
+        same = ((F.col("agreed") > step) & (F.least("left", "other_left") >= F.col("shared") + step)
+                & F.coalesce(F.col("here_rank") == F.col("there_rank"), F.lit(False)))
+        still = stage(still.withColumns({"here_at": F.col("pos") + F.col("shared"), "there_at": F.col("other") + F.col("shared")})
+                      .join(here, "here_at", "left").join(there, "there_at", "left")
+                      .withColumn("shared", F.col("shared") + F.when(same, step).otherwise(0)).select(*still.columns), "common-prefixes")
     found = found.unionByName(still.select("pos", "shared")).withColumnRenamed("shared", "known")
     latest = F.last(F.when(F.col("known").isNotNull(), F.col("pos") + F.col("known")), ignorenulls=True).over(text)
     return stage(pairs.join(found, "pos", "left").withColumn("shared", (latest - F.col("pos")).cast("int"))
