@@ -55,14 +55,15 @@ def line_stream(messages: DataFrame) -> DataFrame:
 def first_versions(messages: DataFrame, tables: list[str]) -> DataFrame:
     """The first version of each row of ``tables`` by source position, once, from a trade change stream.
 
-    Keyed state remembers which rows have passed, so the order in which
-    files or tasks deliver a batch doesn't matter.
+    State remembers which rows have passed, so the order in which files or tasks deliver a batch
+    doesn't matter.  It is kept for blocks of neighbouring ids.
     """
     changes = cdc.route_row_changes(messages).filter(F.col("table_name").isin(tables)).select(
         "table_name", cdc.primary_key(F.col("table_name"), F.col("data")).alias("id"), "partition", "offset",
         F.unix_micros("ingest_time").alias("ingest_micros"), "row")
-    return changes.filter(F.col("id").isNotNull()).groupBy("table_name", "id").applyInPandasWithState(
-        first_version_state.first_version, first_version_state.FIRST_VERSION, "passed boolean", "append",
+    keyed = changes.filter(F.col("id").isNotNull()).withColumn("block", F.shiftright("id", first_version_state.BLOCK_BITS))
+    return keyed.groupBy("table_name", "block").applyInPandasWithState(
+        first_version_state.first_version, first_version_state.FIRST_VERSION, first_version_state.PASSED, "append",
         GroupStateTimeout.NoTimeout)
 
 
@@ -148,8 +149,9 @@ def dedup_lines(order_s: DataFrame, line_s: DataFrame, within_seconds: int = JOI
 # ---------------------------------------------------------------- allocation state
 
 def allocate_stream(lines: DataFrame) -> DataFrame:
-    """Allocate streamed wide lines with per-order state (``applyInPandasWithState``)."""
-    return lines.groupBy("order_id").applyInPandasWithState(
+    """Allocate streamed wide lines with running sums per order, kept for blocks of neighbouring orders."""
+    keyed = lines.withColumn("block", F.shiftright("order_id", allocation_state.BLOCK_BITS))
+    return keyed.groupBy("block").applyInPandasWithState(
         allocation_state.allocate_group, allocation_state.ALLOCATED_SCHEMA,
         allocation_state.ALLOCATION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
