@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.operators import cdc, dimensions
 from shoplake.schemas import DIMENSION_TABLES
 from shoplake.sinks.buckets import BucketTable, by_range, upsert
+from shoplake.streaming.running import start
 
 
 def dimension_table(spark: SparkSession, path: str, name: str) -> BucketTable:
@@ -38,7 +39,7 @@ def _start(changes: DataFrame, order: list[str], tables: dict[str, str],
         versions.unpersist()
 
     writer = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
+    return start(writer, changes.sparkSession, available_now, every)
 
 
 def start_catalog_dimensions(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -52,7 +53,7 @@ def start_catalog_dimensions(messages: DataFrame, path: str, checkpoint: str, av
 def start_user_dimension(messages: DataFrame, path: str, checkpoint: str, as_of: dt.date | str,
                          available_now: bool = True, every: str = "5 seconds") -> StreamingQuery:
     """Keep the user table, with age bands as of a day, from trade changes."""
-    return _start(cdc.route_row_changes(messages), dimensions.TRADE_ORDER, {"user": "user_info"},
+    return _start(cdc.route_row_changes(cdc.naming(messages, ["user_info"])), dimensions.TRADE_ORDER, {"user": "user_info"},
                   lambda versions, table: dimensions.dim_user(versions, as_of, with_position=True),
                   path, checkpoint, available_now, every)
 

@@ -23,7 +23,8 @@ from shoplake.schemas import ORDER_WIDE
 from shoplake.sinks.buckets import BucketTable, add_up, by_range
 from shoplake.sinks.tables import write_batch, write_topics
 from shoplake.streaming.dimensions import read_dimension
-from shoplake.streaming.orders import _trigger, first_versions, record_first_orders, row_images
+from shoplake.streaming.orders import first_versions, record_first_orders, row_images
+from shoplake.streaming.running import start
 
 WIDE_TOPIC = "DWD_ORDER_WIDE_WITHSHARE"
 #: Neighbouring order ids in one bucket.
@@ -77,7 +78,7 @@ def _start(messages: DataFrame, per_batch: Callable[[DataFrame, DataFrame, int],
 
     writer = (first_versions(messages, ["order_info", "order_detail"]).writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, every).start()
+    return start(writer, messages.sparkSession, available_now, every)
 
 
 def start_order_wide(messages: DataFrame, dimensions_path: str, output: str, checkpoint: str, span: int = SPAN,

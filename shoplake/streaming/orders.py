@@ -22,6 +22,7 @@ from shoplake.sinks.buckets import BucketTable, by_range
 from shoplake.sinks.tables import read_batches, resolve, write_batch, write_topics
 from shoplake.streaming import allocation_state, first_version_state
 from shoplake.streaming.dimensions import read_dimension, read_products
+from shoplake.streaming.running import start
 
 # The per-order state functions run in Python workers; ship their modules'
 # code with the task so executors need no installed copy of this package.
@@ -38,10 +39,6 @@ WIDE_STREAM_COLUMNS = [
     "final_total_amount", "spu_id", "spu_name"]
 
 
-def _trigger(writer, available_now: bool, every: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-
-
 def order_stream(messages: DataFrame) -> DataFrame:
     """Decoded order versions from a trade change stream."""
     return orders.order_rows(cdc.route_row_changes(messages))
@@ -58,7 +55,7 @@ def first_versions(messages: DataFrame, tables: list[str]) -> DataFrame:
     State remembers which rows have passed, so the order in which files or tasks deliver a batch
     doesn't matter.  It is kept for blocks of neighbouring ids.
     """
-    changes = cdc.route_row_changes(messages).filter(F.col("table_name").isin(tables)).select(
+    changes = cdc.route_row_changes(cdc.naming(messages, tables)).filter(F.col("table_name").isin(tables)).select(
         "table_name", cdc.primary_key(F.col("table_name"), F.col("data")).alias("id"), "partition", "offset",
         F.unix_micros("ingest_time").alias("ingest_micros"), "row")
     keyed = changes.filter(F.col("id").isNotNull()).withColumn("block", F.shiftright("id", first_version_state.BLOCK_BITS))
@@ -78,7 +75,7 @@ def start_first_versions(messages: DataFrame, path: str, checkpoint: str, availa
     """Log each order and order line once, in its first version; the join streams read this log."""
     writer = (first_versions(messages, ["order_info", "order_detail"]).writeStream.format("parquet")
               .partitionBy("table_name").option("path", path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, every).start()
+    return start(writer, messages.sparkSession, available_now, every)
 
 
 def read_first_versions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -176,7 +173,7 @@ def start_allocation(order_s: DataFrame, line_s: DataFrame, allocated_path: str,
         batch.unpersist()
 
     writer = allocated.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, every).start()
+    return start(writer, order_s.sparkSession, available_now, every)
 
 
 # ---------------------------------------------------------------- first orders
@@ -223,7 +220,7 @@ def start_first_orders(order_s: DataFrame, output_path: str, state_path: str, ch
         batch.unpersist()
 
     writer = order_s.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, every).start()
+    return start(writer, order_s.sparkSession, available_now, every)
 
 
 def read_first_orders(spark: SparkSession, output_path: str) -> DataFrame:
@@ -260,7 +257,7 @@ def start_order_facts(messages: DataFrame, dimensions_path: str, output: str, ch
         new.unpersist()
 
     writer = firsts.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, every).start()
+    return start(writer, messages.sparkSession, available_now, every)
 
 
 # ---------------------------------------------------------------- dimension refresh
@@ -278,7 +275,7 @@ def start_dim_refresh(line_s: DataFrame, output_path: str, checkpoint: str, dime
         write_batch(orders.enrich_lines(batch, *tables), output_path, batch_id)
 
     writer = line_s.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, every).start()
+    return start(writer, line_s.sparkSession, available_now, every)
 
 
 def read_lines(spark: SparkSession, output_path: str) -> DataFrame:
@@ -292,7 +289,7 @@ def start_pairs(order_s: DataFrame, line_s: DataFrame, sink: str, checkpoint: st
     """Append joined (order, line) pairs to Parquet under a checkpoint."""
     writer = (joined_pairs(join_streams(order_s, line_s)).writeStream.format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now, "5 seconds").start()
+    return start(writer, order_s.sparkSession, available_now, "5 seconds")
 
 
 def start_line_dedup(order_s: DataFrame, line_s: DataFrame, sink: str, checkpoint: str, dimensions_path: str,
@@ -304,5 +301,5 @@ def start_line_dedup(order_s: DataFrame, line_s: DataFrame, sink: str, checkpoin
 
     writer = dedup_lines(order_s, line_s).writeStream.foreachBatch(per_batch) \
         .option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, "5 seconds").start()
+    return start(writer, order_s.sparkSession, available_now, "5 seconds")
 
