@@ -74,6 +74,17 @@ def log_rejects(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason", "value"))
 
 
+def launches_and_rejects(messages: DataFrame) -> DataFrame:
+    """Decoded launches, whose ``reason`` and ``value`` are null, and rejects with their text, from one parse.
+
+    Far smaller than the messages: most are neither, and a decoded launch doesn't need its text.
+    """
+    rejected = F.col("reason").isNotNull()
+    return (classify_logs(messages).filter(rejected | F.col("is_launch"))
+            .select("partition", "offset", "ingest_time", *DEVICE_FIELDS, "ts", "is_launch", "reason",
+                    F.when(rejected, F.col("value")).alias("value")))
+
+
 def split_logs(messages: DataFrame) -> DataFrame:
     """Route every message: 'start' for launches, 'common' for other JSON
     objects, 'reject' for text that is not a JSON object.

@@ -52,13 +52,13 @@ def start_dau_table(messages: DataFrame, table: str, checkpoint: str, rejects: s
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        found = logs.launches_and_rejects(batch).persist()
         if rejects:
-            write_batch(logs.log_rejects(batch), rejects, batch_id)
-        first = activity.dau_first_launch(logs.flatten_launches(logs.decode_logs(batch)))
+            write_batch(found.filter("reason is not null").select("partition", "offset", "reason", "value"), rejects, batch_id)
+        first = activity.dau_first_launch(logs.flatten_launches(found.filter("reason is null")))
         merge_days(spark, first.select(*activity.DAU_COLUMNS), table, "td", ["mid"],
                    ["ts", "th", "uid", "ar", "ba", "ch", "md", "os", "vc"])
-        batch.unpersist()
+        found.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 

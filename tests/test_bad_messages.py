@@ -27,6 +27,13 @@ def test_a_clock_in_nanoseconds_has_no_day(spark):
     assert [r.mid for r in activity.dau_first_launch(launches).collect()] == ["m0"]
 
 
+def test_launches_and_rejects_keep_text_only_of_rejects(spark):
+    values = ['{"common":{"mid":"m1"},"start":{},"ts":1}', '{"common":{"mid":"m1"},"page":{},"ts":2}', '{"common":{},"ts":3}', "text", None]
+    found = logs.launches_and_rejects(_messages(spark, values)).collect()
+    assert sorted((r.offset, r.reason, r.value) for r in found) == [
+        (0, None, None), (2, "no_mid", values[2]), (3, "bad_json", "text"), (4, "bad_json", None)]
+
+
 class _State:
     exists = hasTimedOut = False
 
