@@ -72,19 +72,21 @@ def decode_lines(trade_versions: DataFrame) -> DataFrame:
                     "partition", "offset", "ingest_time"))
 
 
+def _keyed(row_changes: DataFrame, table: str) -> DataFrame:
+    """The changes of a table with their ``id``, which is read from the row images unless it is there."""
+    rows = row_changes.filter(F.col("table_name") == table)
+    return rows if "id" in rows.columns else rows.withColumn("id", primary_key(F.col("table_name"), F.col("data")))
+
+
 def order_rows(row_changes: DataFrame) -> DataFrame:
     """Every captured order version, decoded (no deduplication; works on streams)."""
-    keyed = row_changes.filter(F.col("table_name") == "order_info").withColumn(
-        "id", primary_key(F.col("table_name"), F.col("data")))
-    return keyed.filter(F.col("id").isNotNull()).select(
+    return _keyed(row_changes, "order_info").filter(F.col("id").isNotNull()).select(
         "id", *order_fields(F.col("data")), "partition", "offset", "ingest_time")
 
 
 def line_rows(row_changes: DataFrame) -> DataFrame:
     """Every captured order-line version, decoded (no deduplication; works on streams)."""
-    keyed = row_changes.filter(F.col("table_name") == "order_detail").withColumn(
-        "id", primary_key(F.col("table_name"), F.col("data")))
-    return keyed.filter(F.col("id").isNotNull()).select(
+    return _keyed(row_changes, "order_detail").filter(F.col("id").isNotNull()).select(
         "id", *line_fields(F.col("data")), "partition", "offset", "ingest_time")
 
 

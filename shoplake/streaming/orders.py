@@ -55,10 +55,9 @@ def first_versions(messages: DataFrame, tables: list[str]) -> DataFrame:
     State remembers which rows have passed, so the order in which files or tasks deliver a batch
     doesn't matter.  It is kept for blocks of neighbouring ids.
     """
-    changes = cdc.route_row_changes(cdc.naming(messages, tables)).filter(F.col("table_name").isin(tables)).select(
-        "table_name", cdc.primary_key(F.col("table_name"), F.col("data")).alias("id"), "partition", "offset",
-        F.unix_micros("ingest_time").alias("ingest_micros"), "row")
-    keyed = changes.filter(F.col("id").isNotNull()).withColumn("block", F.shiftright("id", first_version_state.BLOCK_BITS))
+    changes = cdc.keyed_row_changes(messages, tables).select(
+        "table_name", "id", "partition", "offset", F.unix_micros("ingest_time").alias("ingest_micros"), "row")
+    keyed = changes.withColumn("block", F.shiftright("id", first_version_state.BLOCK_BITS))
     return keyed.groupBy("table_name", "block").applyInPandasWithState(
         first_version_state.first_version, first_version_state.FIRST_VERSION, first_version_state.PASSED, "append",
         GroupStateTimeout.NoTimeout)
@@ -66,7 +65,7 @@ def first_versions(messages: DataFrame, tables: list[str]) -> DataFrame:
 
 def row_images(versions: DataFrame) -> DataFrame:
     """Stored first versions as routed changes, ready for ``order_rows`` and ``line_rows``."""
-    return versions.select("table_name", "partition", "offset",
+    return versions.select("table_name", "id", "partition", "offset",
                            F.timestamp_micros("ingest_micros").alias("ingest_time"), F.parse_json("row").alias("data"))
 
 
