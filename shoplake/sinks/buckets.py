@@ -11,6 +11,8 @@ buckets, and the number of buckets grows with the table while their size doesn't
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -24,6 +26,12 @@ def by_range(key: str, span: int) -> Column:
     return F.floor(F.col(key) / F.lit(span)).cast("long")
 
 
+def _few_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows, or none, as one literal; unlike ``createDataFrame`` it starts no Python workers and no further tasks."""
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(literal))
+
+
 class BucketTable:
     """A table under ``path`` with columns ``schema``; ``bucket`` gives a row's bucket and is never null.
 
@@ -59,7 +67,7 @@ class BucketTable:
         parts = self._index(before)[1]
         paths = [f"{self.path}/rows/bucket={b}/slot={s}" for b, s in parts.items() if buckets is None or b in buckets]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return _few_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, buckets: set[int], version: int) -> None:
@@ -73,8 +81,8 @@ class BucketTable:
             slots = F.when(F.col("bucket").isin([b for b, s in new.items() if s == k]), k).otherwise(slots)
         self._write(rows.withColumn("bucket", self.bucket).repartition("bucket").withColumn("slot", slots), "rows", "bucket", "slot")
         parts, slot = parts | new, (slot + 1) % SLOTS
-        index = [(version, b, s, slot) for b, s in parts.items()]
-        self._write(self.spark.createDataFrame(index, INDEX).coalesce(1), "index", "slot")
+        index = [{"version": version, "bucket": b, "part": s, "slot": slot} for b, s in parts.items()]
+        self._write(_few_rows(self.spark, index, INDEX), "index", "slot")
         self._indexes = {v: x for v, x in self._indexes.items() if x[0] != slot} | {version: (slot, parts)}
 
     def _write(self, rows: DataFrame, part: str, *partitions: str) -> None:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +35,13 @@ def _start(changes: DataFrame, order: list[str], tables: dict[str, str],
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         versions = dimensions.key_versions(batch, order, first_for=[]).persist()
         changed = {r.table_name for r in versions.select("table_name").distinct().collect()}
-        for name, table in tables.items():
-            if table in changed:
-                upsert(dimension_table(batch.sparkSession, path, name), decode(versions, table), "id", "last_pos", batch_id)
+
+        def merge(name: str) -> None:
+            upsert(dimension_table(batch.sparkSession, path, name), decode(versions, tables[name]), "id", "last_pos", batch_id)
+
+        # The tables are small and independent; one after the other, they would mostly wait for the start of jobs.
+        with ThreadPool(len(tables)) as pool:
+            pool.map(inheritable_thread_target(batch.sparkSession)(merge), [name for name, table in tables.items() if table in changed])
         versions.unpersist()
 
     writer = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -23,7 +23,7 @@ from shoplake.schemas import ORDER_WIDE
 from shoplake.sinks.buckets import BucketTable, add_up, by_range
 from shoplake.sinks.tables import write_batch, write_topics
 from shoplake.streaming.dimensions import read_dimension
-from shoplake.streaming.orders import first_versions, record_first_orders, row_images
+from shoplake.streaming.orders import first_versions, message_images, record_first_orders
 from shoplake.streaming.running import start
 
 WIDE_TOPIC = "DWD_ORDER_WIDE_WITHSHARE"
@@ -72,7 +72,7 @@ def _start(messages: DataFrame, per_batch: Callable[[DataFrame, DataFrame, int],
            available_now: bool, every: str) -> StreamingQuery:
     """Call ``per_batch`` with the new orders, the new lines and the batch id."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        new = row_images(batch).persist()
+        new = message_images(batch).persist()
         per_batch(orders.order_rows(new), orders.line_rows(new), batch_id)
         new.unpersist()
 

@@ -12,11 +12,12 @@ the batch id, so a replay writes them once.
 from __future__ import annotations
 
 import pyspark.cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from shoplake.functions import jsonpath as J
 from shoplake.operators import cdc, orders, products
 from shoplake.sinks.buckets import BucketTable, by_range
 from shoplake.sinks.tables import read_batches, resolve, write_batch, write_topics
@@ -53,26 +54,37 @@ def first_versions(messages: DataFrame, tables: list[str]) -> DataFrame:
     """The first version of each row of ``tables`` by source position, once, from a trade change stream.
 
     State remembers which rows have passed, so the order in which files or tasks deliver a batch
-    doesn't matter.  It is kept for blocks of neighbouring ids.
+    doesn't matter.  It is kept for blocks of neighbouring ids.  ``row`` is the whole message; ``message_images`` reads
+    the row images, so those of later versions are never read.
     """
     changes = cdc.keyed_row_changes(messages, tables).select(
-        "table_name", "id", "partition", "offset", F.unix_micros("ingest_time").alias("ingest_micros"), "row")
+        "table_name", "id", "partition", "offset", F.unix_micros("ingest_time").alias("ingest_micros"), F.col("value").alias("row"))
     keyed = changes.withColumn("block", F.shiftright("id", first_version_state.BLOCK_BITS))
     return keyed.groupBy("table_name", "block").applyInPandasWithState(
         first_version_state.first_version, first_version_state.FIRST_VERSION, first_version_state.PASSED, "append",
         GroupStateTimeout.NoTimeout)
 
 
-def row_images(versions: DataFrame) -> DataFrame:
-    """Stored first versions as routed changes, ready for ``order_rows`` and ``line_rows``."""
+def _routed(versions: DataFrame, data: Column) -> DataFrame:
     return versions.select("table_name", "id", "partition", "offset",
-                           F.timestamp_micros("ingest_micros").alias("ingest_time"), F.parse_json("row").alias("data"))
+                           F.timestamp_micros("ingest_micros").alias("ingest_time"), data.alias("data"))
+
+
+def message_images(versions: DataFrame) -> DataFrame:
+    """The rows of ``first_versions`` as routed changes, ready for ``order_rows`` and ``line_rows``."""
+    return _routed(versions, J.node(F.parse_json("row"), "$.data"))
+
+
+def row_images(versions: DataFrame) -> DataFrame:
+    """Logged first versions, whose ``row`` is the row image alone, as routed changes."""
+    return _routed(versions, F.parse_json("row"))
 
 
 def start_first_versions(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                          every: str = "4 seconds") -> StreamingQuery:
     """Log each order and order line once, in its first version; the join streams read this log."""
-    writer = (first_versions(messages, ["order_info", "order_detail"]).writeStream.format("parquet")
+    firsts = first_versions(messages, ["order_info", "order_detail"])
+    writer = (firsts.withColumn("row", J.text(F.parse_json("row"), "$.data")).writeStream.format("parquet")
               .partitionBy("table_name").option("path", path).option("checkpointLocation", checkpoint))
     return start(writer, messages.sparkSession, available_now, every)
 
@@ -244,7 +256,7 @@ def start_order_facts(messages: DataFrame, dimensions_path: str, output: str, ch
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = orders.order_rows(row_images(batch)).persist()
+        new = orders.order_rows(message_images(batch)).persist()
         flagged = record_first_orders(new, f"{output}/consumed_users", batch_id)
         facts = orders.enrich_orders(flagged, read_dimension(spark, dimensions_path, "province"),
                                      read_dimension(spark, dimensions_path, "user"))

@@ -51,3 +51,9 @@ def test_an_empty_table_and_an_empty_batch(spark, tmp_path):
     table = _table(spark, tmp_path)
     assert table.read().count() == 0
     assert add_up(table, spark.createDataFrame([], "id long, n long"), ["id"], 0).count() == 0
+
+
+def test_an_empty_table_starts_no_python_workers(spark, tmp_path):
+    table = _table(spark, tmp_path)
+    assert "ExistingRDD" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert [(f.name, f.dataType.simpleString()) for f in table.read().schema] == [("id", "bigint"), ("n", "bigint")]

@@ -2,7 +2,7 @@
 
 from shoplake.operators import cdc, orders
 from shoplake.streaming.first_version_state import FIRST_VERSION
-from shoplake.streaming.orders import row_images
+from shoplake.streaming.orders import message_images, row_images
 
 TABLES = ["order_info", "order_detail"]
 
@@ -36,3 +36,12 @@ def test_stored_first_versions_are_parsed_once(spark):
     assert [[r.id for r in rows.collect()] for rows in found] == [[7], [8]]
     for rows in found:
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_row_images_are_written_as_text_only_where_they_are_read(spark):
+    messages = spark.createDataFrame([(0, 1, None, _message('{"id":7,"user_id":3}'))], "partition int, offset long, ingest_time timestamp, value string")
+    changes = cdc.keyed_row_changes(messages, TABLES)
+    plans = [changes.select("id", *more)._jdf.queryExecution().optimizedPlan().toString() for more in (["value"], ["value", "row"])]
+    assert " AS row#" not in plans[0] and " AS row#" in plans[1]
+    firsts = changes.selectExpr("table_name", "id", "partition", "offset", "0L AS ingest_micros", "value AS row")
+    assert [(r.id, r.user_id) for r in orders.order_rows(message_images(firsts)).collect()] == [(7, 3)]
