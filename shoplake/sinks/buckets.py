stream_trade_mirror: find the touched buckets of all tables in one pass

Symptom: Each batch of stream_trade_mirror was read from the cache twice for every trade table, and once more for the table names.
Evidence: On 403,352 messages in three batches, the plans held 42 scans of cached batches; 135 stages with 2,346 tasks read 1,479 MB, nearly all of it cached rows.
Fix: One pass over a batch finds the tables and their touched buckets. Table names are written from that list, not from a cached table with 200 partitions.
Effect: at 1 GB of input CPU 671 -> 644 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 17.01 -> 10.13 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2298 -> 2184 s, shuffle 13.88 -> 13.88 GB, spill 0.00 -> 0.00 GB, read 103.08 -> 61.39 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 695 -> 689 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 17.01 -> 10.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -26,12 +26,17 @@ def by_range(key: str, span: int) -> Column:
     return F.floor(F.col(key) / F.lit(span)).cast("long")
 
 
-def _few_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+def few_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows, or none, as one literal; unlike ``createDataFrame`` it starts no Python workers and no further tasks."""
     literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(literal))
 
 
+def buckets_of(changes: DataFrame, bucket: Column, *by: str) -> list[Row]:
+    """The distinct buckets of some rows, for each value of the columns ``by``, found in one pass."""
+    return changes.select(*by, bucket.alias("bucket")).distinct().collect()
+
+
 class BucketTable:
     """A table under ``path`` with columns ``schema``; ``bucket`` gives a row's bucket and is never null.
 
@@ -60,14 +65,14 @@ class BucketTable:
 
     def touched(self, changes: DataFrame) -> set[int]:
         """The buckets of some rows; at most as many as the table has."""
-        return {r.bucket for r in changes.select(self.bucket.alias("bucket")).distinct().collect()}
+        return {r.bucket for r in buckets_of(changes, self.bucket)}
 
     def read(self, buckets: set[int] | None = None, before: int | None = None) -> DataFrame:
         """The newest rows of all or some buckets.  Files of other buckets aren't even listed."""
         parts = self._index(before)[1]
         paths = [f"{self.path}/rows/bucket={b}/slot={s}" for b, s in parts.items() if buckets is None or b in buckets]
         if not paths:
-            return _few_rows(self.spark, [], self.schema)
+            return few_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, buckets: set[int], version: int) -> None:
@@ -82,7 +87,7 @@ class BucketTable:
         self._write(rows.withColumn("bucket", self.bucket).repartition("bucket").withColumn("slot", slots), "rows", "bucket", "slot")
         parts, slot = parts | new, (slot + 1) % SLOTS
         index = [{"version": version, "bucket": b, "part": s, "slot": slot} for b, s in parts.items()]
-        self._write(_few_rows(self.spark, index, INDEX), "index", "slot")
+        self._write(few_rows(self.spark, index, INDEX), "index", "slot")
         self._indexes = {v: x for v, x in self._indexes.items() if x[0] != slot} | {version: (slot, parts)}
 
     def _write(self, rows: DataFrame, part: str, *partitions: str) -> None:
@@ -90,9 +95,12 @@ class BucketTable:
          .parquet(f"{self.path}/{part}"))
 
 
-def upsert(table: BucketTable, rows: DataFrame, key: str, order: str, version: int) -> None:
-    """Add ``rows`` to the table; of rows with equal ``key`` the one with the highest ``order`` stays."""
-    touched = table.touched(rows)
+def upsert(table: BucketTable, rows: DataFrame, key: str, order: str, version: int, touched: set[int] | None = None) -> None:
+    """Add ``rows`` to the table; of rows with equal ``key`` the one with the highest ``order`` stays.
+
+    Callers that know which buckets the rows lie in can give them as ``touched``.
+    """
+    touched = table.touched(rows) if touched is None else touched
     both = table.read(touched, before=version).unionByName(rows)
     last = F.max_by(F.struct(*[c for c in both.columns if c != key]), order).alias("last")
     table.replace(both.groupBy(key).agg(last).select(key, "last.*"), touched, version)

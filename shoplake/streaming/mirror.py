@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import cdc
-from shoplake.sinks.buckets import BucketTable, by_range, upsert
+from shoplake.sinks.buckets import BucketTable, buckets_of, by_range, few_rows, upsert
 from shoplake.sinks.tables import read_batches, write_batch
 
 #: Neighbouring keys in one bucket.
@@ -39,13 +39,14 @@ def start_trade_mirror(messages: DataFrame, path: str, checkpoint: str, span: in
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        names = batch.select("table_name").distinct().persist()
-        for name, in names.collect():
+        touched: dict[str, set[int]] = {}
+        for name, bucket in buckets_of(batch, by_range("pk", span), "table_name"):
+            touched.setdefault(name, set()).add(bucket)
+        for name, buckets in touched.items():
             new = batch.filter(F.col("table_name") == name).drop("table_name")
-            upsert(mirror_table(spark, path, name, span), new, "pk", "pos", batch_id)
-        write_batch(names, f"{path}/tables", batch_id)
+            upsert(mirror_table(spark, path, name, span), new, "pk", "pos", batch_id, buckets)
+        write_batch(few_rows(spark, [{"table_name": name} for name in touched], "table_name string"), f"{path}/tables", batch_id)
         batch.unpersist()
-        names.unpersist()
 
     writer = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
